@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import crypto, news, portfolio, stocks
+from ledgerline.sources import payloads
 from ledgerline.sources.tables import read_landed
 
 
@@ -269,3 +270,22 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for df in counted[1:]:
         out = out.unionByName(df)
     return out
+
+
+# Landed bodies
+
+
+def stock_bars_from_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.bar_rows(_read(spark, data_dir, "bar_bodies"))
+
+
+def stock_body_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.bar_errors(_read(spark, data_dir, "bar_bodies"))
+
+
+def crypto_quotes_from_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.quote_rows(_read(spark, data_dir, "quote_bodies"))
+
+
+def crypto_history_from_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.history_rows(_read(spark, data_dir, "history_bodies"))
