@@ -52,16 +52,26 @@ def categorize_quotes(raw: DataFrame) -> DataFrame:
 
 
 def transform_quotes(raw: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Staged quotes to ``crypto_prices`` rows; quotes without a price are dropped."""
+    """Staged quotes (price and market cap as text) to ``crypto_prices`` rows."""
     typed = raw.select(
         "timestamp",
         "crypto_id",
         parse_number("price_usd").alias("price_usd"),
         parse_number("market_cap").alias("market_cap"),
-        _no_nan("volume_24h").alias("volume_24h"),
-        _no_nan("change_24h").alias("change_24h"),
+        "volume_24h",
+        "change_24h",
+    )
+    return transform_typed_quotes(typed, as_of)
+
+
+def transform_typed_quotes(typed: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Typed quotes to ``crypto_prices`` rows; NaN becomes NULL, quotes without a price are dropped."""
+    clean = typed.select(
+        "timestamp",
+        "crypto_id",
+        *[_no_nan(c).alias(c) for c in ("price_usd", "market_cap", "volume_24h", "change_24h")],
     ).where(F.col("price_usd").isNotNull())
-    return typed.withColumns(
+    return clean.withColumns(
         {"price_category": price_category("price_usd"), "transformed_at": as_of_column(as_of)}
     ).select(*CRYPTO_PRICE_COLUMNS)
 

@@ -138,8 +138,17 @@ def transform_bars(
     as_of: dt.datetime | str | None = None,
     segment_rows: int = DEFAULT_SEGMENT_ROWS,
 ) -> DataFrame:
-    """Staged bars to ``stock_prices`` rows, one per (symbol, date)."""
-    filled = fill_missing(coerce_bars(raw))
+    """Staged bars (prices as text) to ``stock_prices`` rows, one per (symbol, date)."""
+    return transform_typed_bars(coerce_bars(raw), as_of, segment_rows)
+
+
+def transform_typed_bars(
+    typed: DataFrame,
+    as_of: dt.datetime | str | None = None,
+    segment_rows: int = DEFAULT_SEGMENT_ROWS,
+) -> DataFrame:
+    """Typed bars (ingest_seq, symbol, date, prices, volume, extraction_timestamp) to stock_prices rows."""
+    filled = fill_missing(typed)
     indicators = with_indicators(filled, "date", segment_rows)
     first = Window.partitionBy("symbol", "_seg", "date").orderBy("ingest_seq")
     kept = (

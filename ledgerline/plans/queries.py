@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import crypto, news, portfolio, stocks
-from ledgerline.sources import payloads
+from ledgerline.plans import jobs
+from ledgerline.plans.warehouse import Warehouse
+from ledgerline.session import new_run_folder
+from ledgerline.sources import headlines, payloads, staging
+from ledgerline.sources import holdings as holdings_source
 from ledgerline.sources.tables import read_landed
 
 
@@ -289,3 +293,171 @@ def crypto_quotes_from_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crypto_history_from_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.history_rows(_read(spark, data_dir, "history_bodies"))
+
+
+# Landed news pages
+
+
+def site_a_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headlines.headlines(_read(spark, data_dir, "news_pages"), sites=("site_a",))
+
+
+def site_b_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headlines.headlines(_read(spark, data_dir, "news_pages"), sites=("site_b",))
+
+
+def site_c_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headlines.headlines(_read(spark, data_dir, "news_pages"), sites=("site_c",))
+
+
+def news_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    found = headlines.headlines(_read(spark, data_dir, "news_pages"))
+    return headlines.with_site_fallback(found)
+
+
+# Warehouse loads and composed jobs. Each run writes into a new folder under the
+# session's shared checkpoint directory and returns what the contract reports.
+
+
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, new_run_folder(spark, label))
+
+
+def warehouse_create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    wh = _warehouse(spark, "create-tables")
+    wh.create_tables()
+    return wh.create_tables()
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one daily run, then answer a parameterised question over the stored tables."""
+    wh = _warehouse(spark, "warehouse-sql")
+    jobs.daily_transform_load(
+        wh,
+        _read(spark, data_dir, "raw_bars"),
+        _read(spark, data_dir, "raw_quotes"),
+        _read(spark, data_dir, "raw_news"),
+        _read(spark, data_dir, "holdings"),
+    )
+    return wh.sql(
+        "SELECT symbol, count(*) AS bars, max(date) AS last_date, avg(close) AS avg_close "
+        "FROM stock_prices WHERE date >= :since GROUP BY symbol ORDER BY symbol",
+        {"since": stocks.ALL_TIME_FLOOR},
+    )
+
+
+def stock_prices_keyed_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "stock-append")
+    wh.create_tables()
+    rows = stock_prices(spark, data_dir)
+    wh.append_keyed("stock_prices", rows)
+    wh.append_keyed("stock_prices", rows)
+    return wh.read("stock_prices").select(
+        "date", "symbol", "close", "volume", "daily_return", "ma_7", "ma_30", "volatility_30d"
+    )
+
+
+def market_news_keyed_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "news-append")
+    wh.create_tables()
+    rows = market_news(spark, data_dir)
+    wh.append_keyed("market_news", rows)
+    wh.append_keyed("market_news", rows)
+    return wh.read("market_news").select("symbol", "title", "url", "source", "title_length", "scraped_at")
+
+
+def crypto_prices_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "crypto-append")
+    wh.create_tables()
+    loaded = wh.append_run("crypto_prices", crypto_prices(spark, data_dir), "crypto-append")
+    return spark.createDataFrame([(loaded,)], "records_loaded bigint")
+
+
+def portfolio_snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "portfolio-replace")
+    wh.create_tables()
+    lots = user_portfolio(spark, data_dir)
+    for _ in range(2):
+        wh.replace("user_portfolio", lots, jobs.rejects_folder(wh, "user_portfolio", "snapshot"))
+    wh.replace("user_portfolio", lots.limit(0))
+    return wh.read("user_portfolio").select("holding_id", "user_id", "symbol", "cost_basis", "holding_days")
+
+
+def daily_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "daily-transform-load")
+    return jobs.daily_transform_load(
+        wh,
+        _read(spark, data_dir, "raw_bars"),
+        _read(spark, data_dir, "raw_quotes"),
+        _read(spark, data_dir, "raw_news"),
+        _read(spark, data_dir, "holdings"),
+        run_id="daily",
+    )
+
+
+def daily_market_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "daily-market-etl")
+    return jobs.daily_market_etl(
+        wh,
+        _read(spark, data_dir, "bar_bodies"),
+        _read(spark, data_dir, "quote_bodies"),
+        _read(spark, data_dir, "news_pages"),
+        _read(spark, data_dir, "holdings"),
+        run_id="daily",
+    )
+
+
+def stock_news_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "backfill")
+    return jobs.stock_news_backfill(wh, _read(spark, data_dir, "raw_bars"), _read(spark, data_dir, "raw_news"))
+
+
+def news_pages_to_market_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headlines from landed pages, cleaned, flagged, de-duplicated and appended to market_news."""
+    wh = _warehouse(spark, "news-pages")
+    wh.create_tables()
+    staged = headlines.staged_headlines(_read(spark, data_dir, "news_pages"))
+    wh.append_keyed("market_news", news.transform_news(staged))
+    return wh.read("market_news")
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary = jobs.run_summary(
+        spark,
+        _read(spark, data_dir, "raw_bars"),
+        _read(spark, data_dir, "raw_quotes"),
+        _read(spark, data_dir, "raw_news"),
+        _read(spark, data_dir, "holdings"),
+    )
+    return summary.frame
+
+
+def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure one run's counts and append its pipeline_metrics row."""
+    wh = _warehouse(spark, "run-metrics")
+    summary = jobs.run_summary(
+        spark,
+        _read(spark, data_dir, "raw_bars"),
+        _read(spark, data_dir, "raw_quotes"),
+        _read(spark, data_dir, "raw_news"),
+        _read(spark, data_dir, "holdings"),
+    )
+    r = summary.frame.first()
+    extracted = r["stock_records"] + r["crypto_records"] + r["news_records"] + r["portfolio_records"]
+    jobs.log_metrics(wh, "metrics-run", None, extracted, r["total_loaded"], r["total_loaded"], summary.elapsed_seconds)
+    return wh.read("pipeline_metrics")
+
+
+def holdings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holdings_source.select_lots(_read(spark, data_dir, "holdings"), user_ids=(1,))
+
+
+def bars_csv_stage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _read(spark, data_dir, "raw_bars")
+    return staging.roundtrip(spark, raw, f"{new_run_folder(spark, 'bars-csv')}/raw_bars")
+
+
+def news_csv_stage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _read(spark, data_dir, "raw_news")
+    return staging.roundtrip(spark, raw, f"{new_run_folder(spark, 'news-csv')}/raw_news")
