@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
+from ledgerline import streaming
 from ledgerline.operators import crypto, news, portfolio, stocks
 from ledgerline.plans import jobs
 from ledgerline.plans.warehouse import Warehouse
@@ -461,3 +463,69 @@ def bars_csv_stage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_csv_stage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _read(spark, data_dir, "raw_news")
     return staging.roundtrip(spark, raw, f"{new_run_folder(spark, 'news-csv')}/raw_news")
+
+
+# Streams. Each job consumes the landed table as a file stream to its end, is
+# then started again from its checkpoint (which must find nothing new), and the
+# sink's contents are returned.
+
+
+def _stream_twice(start) -> None:
+    for _ in range(2):
+        streaming.run_to_end(start)
+
+
+def _landed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prepare(spark)
+    location = streaming.one_file_glob(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return streaming.landed_stream(spark, location, schemas.LANDED[name], max_files_per_trigger=1)
+
+
+def bar_bodies_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "bar-bodies-stream")
+    _stream_twice(
+        lambda: streaming.ingest_bar_bodies(
+            _landed_stream(spark, data_dir, "bar_bodies"), f"{root}/out", f"{root}/checkpoints"
+        )
+    )
+    return spark.read.parquet(f"{root}/out/bars")
+
+
+def quote_bodies_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "quote-bodies-stream")
+    _stream_twice(
+        lambda: streaming.ingest_quote_bodies(
+            _landed_stream(spark, data_dir, "quote_bodies"), f"{root}/out", f"{root}/checkpoints"
+        )
+    )
+    return spark.read.parquet(f"{root}/out/quotes")
+
+
+def stock_prices_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "stock-upsert-stream")
+    _stream_twice(
+        lambda: streaming.upsert_stock_prices(
+            _landed_stream(spark, data_dir, "raw_bars"), root, f"{root}/checkpoint"
+        )
+    )
+    return streaming.read_upserted_prices(spark, root).select(
+        "date", "symbol", "close", "volume", "daily_return", "ma_7", "ma_30", "volatility_30d"
+    )
+
+
+def news_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "news-stream")
+    _stream_twice(
+        lambda: streaming.dedupe_news(_landed_stream(spark, data_dir, "raw_news"), root, f"{root}/checkpoint")
+    )
+    return spark.read.parquet(f"{root}/market_news").select(
+        "symbol", "title", "title_length", "has_bullish", "has_bearish", "source", "scraped_at"
+    )
+
+
+def crypto_latest_quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "latest-quote-stream")
+    _stream_twice(
+        lambda: streaming.latest_quotes(_landed_stream(spark, data_dir, "raw_quotes"), root, f"{root}/checkpoint")
+    )
+    return spark.read.parquet(f"{root}/latest_quotes")

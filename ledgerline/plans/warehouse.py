@@ -34,7 +34,8 @@ RUN_COLUMN = "load_run"
 RUN_PARTITIONED = frozenset({"crypto_prices", "pipeline_metrics"})
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -101,7 +102,7 @@ class Warehouse:
         rows = []
         for table in schemas.WAREHOUSE:
             created = False
-            if not _exists(self.spark, self.path(table)):
+            if not path_exists(self.spark, self.path(table)):
                 empty = self.spark.createDataFrame([], self._stored_schema(table))
                 empty.write.mode("errorifexists").partitionBy(*self.partition_columns(table)).parquet(
                     self.path(table)

@@ -1 +1,25 @@
 """Structured Streaming versions of the ingest, de-duplication and upsert jobs."""
+
+from ledgerline.streaming.jobs import (
+    dedupe_news,
+    ingest_bar_bodies,
+    ingest_quote_bodies,
+    landed_stream,
+    latest_quotes,
+    one_file_glob,
+    read_upserted_prices,
+    run_to_end,
+    upsert_stock_prices,
+)
+
+__all__ = [
+    "dedupe_news",
+    "ingest_bar_bodies",
+    "ingest_quote_bodies",
+    "landed_stream",
+    "latest_quotes",
+    "one_file_glob",
+    "read_upserted_prices",
+    "run_to_end",
+    "upsert_stock_prices",
+]
