@@ -475,10 +475,23 @@ SELECT 'stock_prices' AS table_name, count(*) AS records_loaded FROM stock_price
 UNION ALL SELECT 'market_news', count(*) FROM market_news"""
 )
 
+DAILY_TRANSFORM_LOAD_SQL = (
+    _with(STOCK_CHAIN, CRYPTO_PRICES, MARKET_NEWS, USER_PORTFOLIO)
+    + """
+SELECT 'stock_prices' AS table_name, (SELECT count(*) FROM raw_bars) AS records_extracted,
+       (SELECT count(*) FROM stock_prices) AS records_loaded
+UNION ALL SELECT 'crypto_prices', (SELECT count(*) FROM raw_quotes), (SELECT count(*) FROM crypto_prices)
+UNION ALL SELECT 'market_news', (SELECT count(*) FROM raw_news), (SELECT count(*) FROM market_news)
+UNION ALL SELECT 'user_portfolio', (SELECT count(*) FROM holdings),
+       (SELECT count(*) FROM user_portfolio WHERE user_id IS NOT NULL AND symbol IS NOT NULL
+          AND quantity IS NOT NULL AND purchase_price IS NOT NULL)"""
+)
+
 STOCK_BODY_ERRORS_SQL = """
 SELECT payload_id, symbol,
-       coalesce(json_extract_string(body, '$."Note"'), json_extract_string(body, '$."Error Message"'),
-                'Unknown error') AS reason,
+       CASE WHEN json_exists(body, '$."Note"') THEN json_extract_string(body, '$."Note"')
+            WHEN json_exists(body, '$."Error Message"') THEN json_extract_string(body, '$."Error Message"')
+            ELSE 'Unknown error' END AS reason,
        fetched_at
 FROM bar_bodies
 WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'

@@ -18,8 +18,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\u2400",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "multiLine": "true",
@@ -27,14 +26,21 @@ CSV_OPTIONS = {
 }
 
 
+# NULL is written as the symbol for null (U+2400) so that it can never be confused
+# with an empty string. emptyValue is asymmetric: the text written for an empty
+# string, and the value returned when reading an empty quoted field.
+WRITE_EMPTY = '""'
+READ_EMPTY = ""
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header row; fails if the folder exists."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", WRITE_EMPTY).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a staged CSV folder with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", READ_EMPTY).csv(path)
 
 
 def roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
