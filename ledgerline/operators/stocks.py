@@ -111,15 +111,19 @@ def with_indicators(
 
     ``order='date'`` orders each symbol by (date, ingest_seq); ``order='arrival'``
     by ingest_seq alone, which on newest-first feeds runs backwards in time.
-    Frames count rows, not calendar days. The result carries ``_seg`` (and
-    ``_halo`` when ``keep_halo``) for follow-on windows in the same partitioning.
+    Frames count rows, not calendar days. The result carries ``_seg`` and the
+    row's position ``_pos`` within its segment (and ``_halo`` when ``keep_halo``)
+    for follow-on windows in the same partitioning.
     """
     order_cols, bucket = _order(order)
     lookback = max(LONG_MA - 1, VOLATILITY_ROWS)
     seg = segment_with_halo(filled, ["symbol"], bucket, lookback, segment_rows)
     w = Window.partitionBy("symbol", "_seg").orderBy(*order_cols)
-    with_return = seg.withColumn(
-        "daily_return", F.try_divide(F.col("close"), F.lag("close").over(w)) - F.lit(1.0)
+    with_return = seg.withColumns(
+        {
+            "daily_return": F.try_divide(F.col("close"), F.lag("close").over(w)) - F.lit(1.0),
+            "_pos": F.row_number().over(w),
+        }
     )
     out = with_return.withColumns(
         {
@@ -150,7 +154,9 @@ def transform_typed_bars(
     """Typed bars (ingest_seq, symbol, date, prices, volume, extraction_timestamp) to stock_prices rows."""
     filled = fill_missing(typed)
     indicators = with_indicators(filled, "date", segment_rows)
-    first = Window.partitionBy("symbol", "_seg", "date").orderBy("ingest_seq")
+    # Replayed copies share an ingest_seq; the one placed first by the window sort
+    # is the original, so its indicators are the ones kept.
+    first = Window.partitionBy("symbol", "_seg", "date").orderBy("ingest_seq", "_pos")
     kept = (
         validate(intraday_features(indicators))
         .withColumn("_rank", F.row_number().over(first))

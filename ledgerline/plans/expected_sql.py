@@ -55,20 +55,21 @@ typed_bars AS (
 
 FILLED_BARS = """
 filled_bars AS (
-  SELECT ingest_seq, symbol, date, open, high, low, close, coalesce(volume, 0) AS volume, extraction_timestamp
+  SELECT ingest_seq, symbol, date, open, high, low, close, coalesce(volume, 0) AS volume, extraction_timestamp,
+         row_number() OVER () AS rid
   FROM typed_bars WHERE close IS NOT NULL
 )"""
 
 INDICATOR_BARS = """
 return_bars AS (
-  SELECT *, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY date, ingest_seq), 0) - 1 AS daily_return
+  SELECT *, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY date, ingest_seq, rid), 0) - 1 AS daily_return
   FROM filled_bars
 ),
 indicator_bars AS (
   SELECT *,
-    avg(close) OVER (PARTITION BY symbol ORDER BY date, ingest_seq ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma_7,
-    avg(close) OVER (PARTITION BY symbol ORDER BY date, ingest_seq ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma_30,
-    stddev_samp(daily_return) OVER (PARTITION BY symbol ORDER BY date, ingest_seq ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volatility_30d
+    avg(close) OVER (PARTITION BY symbol ORDER BY date, ingest_seq, rid ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma_7,
+    avg(close) OVER (PARTITION BY symbol ORDER BY date, ingest_seq, rid ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma_30,
+    stddev_samp(daily_return) OVER (PARTITION BY symbol ORDER BY date, ingest_seq, rid ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volatility_30d
   FROM return_bars
 )"""
 
@@ -80,7 +81,7 @@ stock_prices AS (
          ma_7, ma_30, volatility_30d, extraction_timestamp, {AS_OF_TS} AS transformed_at
   FROM indicator_bars
   WHERE close > 0 AND volume >= 0
-  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY ingest_seq) = 1
+  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY ingest_seq, rid) = 1
 )"""
 
 CRYPTO_PRICES = f"""
@@ -169,7 +170,7 @@ STOCK_DAILY_RETURN_ARRIVAL_ORDER_SQL = (
     _with(TYPED_BARS, FILLED_BARS)
     + """
 SELECT ingest_seq, symbol, date, close,
-       close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY ingest_seq), 0) - 1 AS daily_return
+       close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY ingest_seq, rid), 0) - 1 AS daily_return
 FROM filled_bars"""
 )
 
