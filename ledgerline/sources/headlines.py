@@ -23,15 +23,18 @@ Only the document parsing runs in Python (one pass per page inside
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.text import strip_unicode
 from ledgerline.sources import html_tree
+from ledgerline.sources.html_tree import Node, parse
 
 # Per site: the feed label stored in market_news.source and the fallback priority.
 SITES = {
@@ -53,7 +56,7 @@ _CANDIDATE_SCHEMA = T.StructType(
 HEADLINE_COLUMNS = ("page_id", "pos", "symbol", "title", "url", "source", "scraped_at")
 
 
-def site_a_candidates(root: html_tree.Node) -> list[html_tree.Node]:
+def site_a_candidates(root: Node) -> list[Node]:
     items = root.find_all("h3", "Mb(5px)")
     if not items:
         items = root.find_all("a", "subtle-link")
@@ -64,11 +67,11 @@ def site_a_candidates(root: html_tree.Node) -> list[html_tree.Node]:
     return items[:CANDIDATES_PER_PAGE]
 
 
-def site_b_candidates(root: html_tree.Node) -> list[html_tree.Node]:
+def site_b_candidates(root: Node) -> list[Node]:
     return root.find_all("a", "link")[:CANDIDATES_PER_PAGE]
 
 
-def site_c_candidates(root: html_tree.Node) -> list[html_tree.Node | None]:
+def site_c_candidates(root: Node) -> list[Node | None]:
     table = root.find("table", "fullview-news-outer")
     if table is None:
         return []
@@ -84,7 +87,7 @@ def page_candidates(site: str, html: str | None) -> list[tuple[int, str, str]]:
     if extract is None:
         return []
     out = []
-    for pos, node in enumerate(extract(html_tree.parse(html))):
+    for pos, node in enumerate(extract(parse(html))):
         if node is not None:
             out.append((pos, node.text(), node.get("href", "")))
     return out
@@ -99,8 +102,19 @@ def _candidates_udf(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["page_id", "pos", "text", "href"])
 
 
+def _ship_by_value() -> None:
+    """Serialise the page parser with the task instead of importing it on executors.
+
+    Executors then need no copy of this package: the parsing functions and the
+    tree classes travel inside the pickled task.
+    """
+    for module in (html_tree, sys.modules[__name__]):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def candidates(pages: DataFrame) -> DataFrame:
     """Raw headline candidates per page: (page_id, pos, text, href)."""
+    _ship_by_value()
     return pages.select("page_id", "site", "html").mapInPandas(_candidates_udf, _CANDIDATE_SCHEMA)
 
 
