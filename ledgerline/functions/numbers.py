@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import WHITESPACE_CLASS
+from ledgerline.functions.text import WHITESPACE_CHARS, WHITESPACE_CLASS
 
 # Group 1 holds the bare number without the surrounding white space.
 NUMBER_PATTERN = (
@@ -25,14 +25,49 @@ def _col(c: Column | str) -> Column:
 
 
 def _bare(c: Column | str) -> Column:
-    s = _col(c)
-    return F.when(s.rlike(NUMBER_PATTERN), F.regexp_extract(s, NUMBER_PATTERN, 1))
+    """The text without surrounding white space, or NULL if it holds anything but
+    digits, signs, points and exponent marks ('NaN', 'abc', '1,234.50', '1.5d')."""
+    s = F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
+    return F.when(F.translate(s, "0123456789eE.+-", "") == "", s)
+
+
+# Spark's cast is more lenient than the number forms accepted here: it trims
+# control characters, and takes NaN/Infinity spellings, a d/f type suffix and hex
+# floats. Its result is kept only for text that starts with a digit, sign or
+# point, ends with a digit or point, and has no hex marker; the rest takes the
+# strict path.
+_FIRST = [*"0123456789", "+", "-", "."]
+_LAST = [*"0123456789", "."]
+
+
+def _strict_double(c: Column | str) -> Column:
+    return _bare(c).try_cast("double")
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text to double; anything that is not a plain number gives NULL."""
-    bare = _bare(c)
-    return bare.try_cast("double")
+    """Text to double; anything that is not a plain number gives NULL.
+
+    Fast path: Spark's own cast where it cannot differ (see above); everything
+    else (Unicode white space, NaN, suffixes, junk) goes through the strict
+    check, which accepts exactly :data:`NUMBER_PATTERN`.
+    """
+    text = _col(c)
+    fast = text.try_cast("double")
+    return F.when(_plain(text) & fast.isNotNull(), fast).otherwise(_strict_double(text))
+
+
+def _plain(text: Column) -> Column:
+    return (
+        F.substring(text, 1, 1).isin(_FIRST)
+        & F.substring(text, -1, 1).isin(_LAST)
+        & ~text.contains("x")
+        & ~text.contains("X")
+    )
+
+
+def is_number(c: Column | str) -> Column:
+    """True when the text parses as a plain number (NULL input gives NULL)."""
+    return F.when(_col(c).isNotNull(), parse_number(c).isNotNull())
 
 
 def parse_whole_number(c: Column | str) -> Column:
@@ -41,7 +76,6 @@ def parse_whole_number(c: Column | str) -> Column:
     Integer text is cast exactly; decimal and exponent forms go through double.
     Values outside the bigint range give NULL.
     """
-    bare = _bare(c)
-    return F.when(bare.rlike(_INTEGER_PATTERN), bare.try_cast("bigint")).otherwise(
-        bare.try_cast("double").try_cast("bigint")
-    )
+    text = _col(c)
+    exact = F.when(_plain(text), text.try_cast("bigint"))
+    return F.coalesce(exact, parse_number(text).try_cast("bigint"))

@@ -13,6 +13,13 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# The same set as literal characters, for btrim (no regex needed).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # The ten market keywords flagged on every headline, in stored column order.
 KEYWORDS = (
     "earnings",
@@ -31,7 +38,7 @@ KEYWORDS = (
 def strip_unicode(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner text is kept."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def keyword_flags(title: Column | str, keywords=KEYWORDS) -> list[Column]:
