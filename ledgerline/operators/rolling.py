@@ -8,9 +8,11 @@ segments of bounded size using only aggregate counts:
 1. rows are grouped into small ordered buckets per key (a trading day, an hour);
 2. per-bucket counts give every bucket its row offset within the key (a prefix
    sum over the bucket table, which is tiny next to the rows);
-3. buckets are cut into segments of about ``segment_rows`` rows;
+3. buckets are cut into segments of about ``segment_rows`` rows (a bucket is
+   never split, so it lies wholly inside one segment);
 4. for windows that look back ``lookback`` rows, the buckets that end within
-   ``lookback`` rows of a segment start are copied into that segment as halo rows.
+   ``lookback`` rows of a segment boundary are copied into the following
+   segment(s) as halo rows.
 
 A window partitioned by (key, segment) then sees every row's full look-back frame;
 halo rows are dropped afterwards. Results equal the unsegmented window exactly.
@@ -55,24 +57,18 @@ def segment_with_halo(
     if segment_rows < 1:
         raise ValueError("segment_rows must be positive")
     rows, counts = _bucket_offsets(df, keys, bucket)
-    w = Window.partitionBy(*keys).orderBy("_bucket")
-    plan = (
-        counts.withColumn("_seg", F.floor(F.col("_offset") / F.lit(segment_rows)))
-        .withColumn("_starts", F.coalesce(F.lag("_seg").over(w) != F.col("_seg"), F.lit(True)))
-        .withColumn(
-            "_ahead",
-            F.collect_list(F.when(F.col("_starts"), F.struct("_offset", "_seg"))).over(
-                w.rowsBetween(1, max(lookback, 1))
-            ),
-        )
-        .withColumn(
-            "_halo_for",
-            F.transform(
-                F.filter("_ahead", lambda s: s["_offset"] < F.col("_offset") + F.col("_n") + F.lit(lookback)),
-                lambda s: s["_seg"],
-            ),
-        )
-        .select(*keys, "_bucket", "_seg", "_halo_for")
+    size = F.lit(segment_rows)
+    seg = F.floor(F.col("_offset") / size)
+    # Segment k starts at offset >= k * segment_rows, so a bucket whose rows end
+    # within ``lookback`` rows of that point can only be needed by the segments
+    # up to ``last``. Copies sent to a segment that turns out not to need them
+    # are harmless: they precede all of its rows and lie outside every frame.
+    last = F.floor((F.col("_offset") + F.col("_n") + F.lit(max(lookback, 1) - 1)) / size)
+    plan = counts.select(
+        *keys,
+        "_bucket",
+        seg.alias("_seg"),
+        F.when(last > seg, F.sequence(seg + 1, last)).otherwise(F.array().cast("array<bigint>")).alias("_halo_for"),
     )
     targets = F.concat(
         F.array(F.struct(F.col("_seg").alias("seg"), F.lit(False).alias("halo"))),

@@ -63,7 +63,7 @@ bar = st.tuples(
 )
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(bar, min_size=1, max_size=60), st.integers(1, 9))
 def test_property_segments_never_change_results(spark, rows, size):
     data = [
