@@ -200,6 +200,14 @@ FROM stock_prices WHERE date >= {AS_OF_DATE} - INTERVAL 90 DAY
 ORDER BY date DESC, symbol"""
 )
 
+STOCK_HISTORY_FROM_WAREHOUSE_SQL = (
+    _with(STOCK_CHAIN)
+    + f"""
+SELECT date, symbol, close, volume, daily_return, ma_7, ma_30, price_change_pct
+FROM stock_prices WHERE date >= {AS_OF_DATE} - INTERVAL 30 DAY
+ORDER BY date DESC, symbol"""
+)
+
 STOCK_AVG_PRICE_CHANGE_SQL = (
     _with(STOCK_CHAIN)
     + """
@@ -504,6 +512,7 @@ ORDERED = frozenset(
     {
         "stock_history",
         "stock_history_last_90_days",
+        "stock_history_from_warehouse",
         "stock_price_series",
         "crypto_recent_quotes",
         "crypto_price_series",

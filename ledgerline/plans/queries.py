@@ -529,3 +529,15 @@ def crypto_latest_quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: streaming.latest_quotes(_landed_stream(spark, data_dir, "raw_quotes"), root, f"{root}/checkpoint")
     )
     return spark.read.parquet(f"{root}/latest_quotes")
+
+
+def stock_history_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's 30-day price history served from a loaded stock_prices table.
+
+    Bars are first loaded the way the daily job does; the read then prunes day
+    partitions and columns at the scan, as a dashboard over the warehouse would.
+    """
+    wh = _warehouse(spark, "history-read")
+    wh.create_tables()
+    wh.append_keyed("stock_prices", stock_prices(spark, data_dir))
+    return stocks.history(wh.read("stock_prices"), range_name="Last 30 Days")
