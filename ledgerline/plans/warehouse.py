@@ -22,7 +22,8 @@ counts the rows it writes with an ``Observation``, so neither costs an extra pas
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def _listing_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """List a table's day folders with one task per core rather than one per folder.
+
+    Spark lists many partition folders with a distributed job whose task count
+    defaults to the number of folders (up to 10,000); for tables with thousands
+    of small day partitions that job costs more than the read. A setting made by
+    the caller is left alone.
+    """
+    if spark.conf.get(_LISTING_PARALLELISM, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_PARALLELISM)
+
+
 def _observed_rows(obs: Observation) -> int:
     """Rows counted by ``obs``; 0 when the optimiser proved the input empty and skipped it."""
     try:
@@ -126,7 +149,8 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The stored rows of ``table`` with its declared columns."""
-        df = self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
+        with _listing_sized_to_cluster(self.spark):
+            df = self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
         return df.select(*schemas.WAREHOUSE[table].fieldNames())
 
     def register_views(self) -> None:

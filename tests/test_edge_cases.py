@@ -292,3 +292,16 @@ def test_history_filter_after_indicators(spark):
     assert [r["date"] for r in recent] == sorted([d for d in days if d >= dt.date(2024, 2, 3)], reverse=True)
     assert recent[0]["ma_30"] == pytest.approx(sum(range(110, 140)) / 30)
     assert stocks.history(prices, [], "All Time").count() == 0
+
+
+def test_batches_read_as_one_scan(spark, small_dir, odd_dir):
+    from ledgerline.sources.tables import read_landed, read_landed_batches, union_feeds
+
+    both = read_landed_batches(spark, [small_dir, odd_dir], "raw_quotes")
+    assert both.count() == read_landed(spark, small_dir, "raw_quotes").count() + read_landed(
+        spark, odd_dir, "raw_quotes"
+    ).count()
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    stacked = union_feeds([both.select("crypto_id"), both.select("crypto_id", "price_usd")])
+    assert stacked.columns == ["crypto_id", "price_usd"]
