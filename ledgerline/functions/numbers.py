@@ -35,15 +35,22 @@ def _bare(c: Column | str) -> Column:
 # control characters, and takes NaN/Infinity spellings, a d/f type suffix and hex
 # floats. Its result is kept only for text that starts with a digit, sign or
 # point, ends with a digit or point, and has no hex marker; the rest takes the
-# strict path.
-_FIRST = [*"0123456789", "+", "-", "."]
-_LAST = [*"0123456789", "."]
+# strict path. The checks use code points, which is cheaper than a regex.
+_DIGIT_0, _DIGIT_9, _PLUS, _MINUS, _POINT = 48, 57, 43, 45, 46
 
 
 def _strict_double(c: Column | str) -> Column:
     return _bare(c).try_cast("double")
 
 
+def _plain(text: Column) -> Column:
+    first = F.ascii(text)
+    last = F.ascii(F.substring(text, -1, 1))
+    first_ok = first.between(_DIGIT_0, _DIGIT_9) | first.isin(_PLUS, _MINUS, _POINT)
+    last_ok = last.between(_DIGIT_0, _DIGIT_9) | (last == _POINT)
+    return first_ok & last_ok & ~text.contains("x") & ~text.contains("X")
+
+
 def parse_number(c: Column | str) -> Column:
     """Text to double; anything that is not a plain number gives NULL.
 
@@ -52,17 +59,7 @@ def parse_number(c: Column | str) -> Column:
     check, which accepts exactly :data:`NUMBER_PATTERN`.
     """
     text = _col(c)
-    fast = text.try_cast("double")
-    return F.when(_plain(text) & fast.isNotNull(), fast).otherwise(_strict_double(text))
-
-
-def _plain(text: Column) -> Column:
-    return (
-        F.substring(text, 1, 1).isin(_FIRST)
-        & F.substring(text, -1, 1).isin(_LAST)
-        & ~text.contains("x")
-        & ~text.contains("X")
-    )
+    return F.coalesce(F.when(_plain(text), text.try_cast("double")), _strict_double(text))
 
 
 def is_number(c: Column | str) -> Column:
