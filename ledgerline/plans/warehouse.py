@@ -197,10 +197,20 @@ class Warehouse:
         return self._write(table, self._with_partitions(table, self._checked(table, df)), "append")
 
     def append_keyed(self, table: str, df: DataFrame) -> int:
-        """Append only rows whose business key is not stored yet; returns rows written."""
+        """Append only rows whose business key is not stored yet; returns rows written.
+
+        When the key includes the day partition column (stock_prices), stored keys
+        are first narrowed to the incoming days with a semi-join, which Spark
+        turns into dynamic partition pruning: a daily append reads only the day
+        partitions it touches, not the whole history.
+        """
         keys = list(schemas.KEYS[table])
+        incoming = self._checked(table, df)
         stored = self.read(table).select(*keys)
-        fresh = self._checked(table, df).join(stored, keys, "left_anti")
+        day = schemas.PARTITION_DAY[table]
+        if day and day[0] == day[1] and day[0] in keys:
+            stored = stored.join(incoming.select(day[0]).distinct(), day[0], "left_semi")
+        fresh = incoming.join(stored, keys, "left_anti")
         return self._write(table, self._with_partitions(table, fresh), "append")
 
     def append_run(self, table: str, df: DataFrame, run_id: str) -> int:

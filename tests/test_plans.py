@@ -51,3 +51,20 @@ def test_python_runs_only_for_html(spark, small_dir):
 def test_dedupe_aggregates_before_shuffle(spark, small_dir):
     plan = _plan(news.transform_news(read_landed(spark, small_dir, "raw_news")))
     assert "partial_min" in plan
+
+
+def test_keyed_append_reads_only_incoming_days(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create_tables()
+    rows = stocks.transform_bars(read_landed(spark, small_dir, "raw_bars"))
+    wh.append_keyed("stock_prices", rows.where(F.col("date") < "2025-01-01"))
+    late = rows.where(F.col("date") >= "2025-01-01")
+    stored = wh.read("stock_prices").select("symbol", "date").join(late.select("date").distinct(), "date", "left_semi")
+    fresh = late.join(stored, ["symbol", "date"], "left_anti")
+    fresh.write.format("noop").mode("overwrite").save()
+    plan = _plan(fresh)
+    assert re.search(r"stock_prices\], PartitionFilters: \[[^\]]*dynamicpruningexpression\(date", plan)
+    assert wh.append_keyed("stock_prices", late) == late.count()
+    assert wh.read("stock_prices").count() == rows.count()
