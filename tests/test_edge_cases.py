@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import Row
 
 from ledgerline.functions import parse_number, parse_whole_number
 from ledgerline.operators import crypto, news, portfolio, stocks

@@ -63,8 +63,9 @@ def test_keyed_append_reads_only_incoming_days(spark, small_dir, tmp_path):
     late = rows.where(F.col("date") >= "2025-01-01")
     stored = wh.read("stock_prices").select("symbol", "date").join(late.select("date").distinct(), "date", "left_semi")
     fresh = late.join(stored, ["symbol", "date"], "left_anti")
-    fresh.write.format("noop").mode("overwrite").save()
+    fresh.collect()
     plan = _plan(fresh)
-    assert re.search(r"stock_prices\], PartitionFilters: \[[^\]]*dynamicpruningexpression\(date", plan)
+    stored_scan = re.search(r"FileScan parquet \[symbol#\d+,date#\d+\][^\n]*", plan).group(0)
+    assert "dynamicpruningexpression(date" in stored_scan
     assert wh.append_keyed("stock_prices", late) == late.count()
     assert wh.read("stock_prices").count() == rows.count()
