@@ -318,7 +318,7 @@ def news_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Warehouse loads and composed jobs. Each run writes into a new folder under the
-# session's shared checkpoint directory and returns what the contract reports.
+# session's shared checkpoint directory and returns what the job reports.
 
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:

@@ -36,7 +36,8 @@ from ledgerline.functions.text import strip_unicode
 from ledgerline.sources import html_tree
 from ledgerline.sources.html_tree import Node, parse
 
-# Per site: the feed label stored in market_news.source and the fallback priority.
+# Per site: the source label stored in market_news.source (the same labels the staged
+# headline rows carry) and the fallback priority.
 SITES = {
     "site_a": ("Yahoo Finance", 1),
     "site_b": ("MarketWatch", 2),
