@@ -135,6 +135,8 @@ def daily_transform_load(
         "user_portfolio": holdings,
     }
     extracted = {t: (_count(df) if df is not None else 0) for t, df in inputs.items()}
+    if raw_news is not None:
+        news.rejected_headlines(raw_news).write.parquet(rejects_folder(warehouse, "raw_news", run_id))
     loaded = load_tables(
         warehouse,
         stocks.transform_bars(raw_bars, as_of),
@@ -233,12 +235,16 @@ def stock_news_backfill(
     raw_news: DataFrame | None,
     as_of: dt.datetime | str | None = None,
 ) -> DataFrame:
-    """Load bars and headlines of every symbol; no metrics row. Either feed may be empty."""
+    """Load bars and headlines of every symbol; no metrics row. Either feed may be empty.
+
+    Headlines without a title are written to a rejects folder, not stored.
+    """
     warehouse.create_tables()
     rows = []
     if raw_bars is not None:
         rows.append(("stock_prices", warehouse.append_keyed("stock_prices", stocks.transform_bars(raw_bars, as_of))))
     if raw_news is not None:
+        news.rejected_headlines(raw_news).write.parquet(rejects_folder(warehouse, "raw_news", "backfill"))
         rows.append(("market_news", warehouse.append_keyed("market_news", news.transform_news(raw_news, as_of))))
     return warehouse.spark.createDataFrame(rows, "table_name string, records_loaded bigint")
 
