@@ -304,3 +304,25 @@ def test_batches_read_as_one_scan(spark, small_dir, odd_dir):
     assert plan.count("FileScan") == 1
     stacked = union_feeds([both.select("crypto_id"), both.select("crypto_id", "price_usd")])
     assert stacked.columns == ["crypto_id", "price_usd"]
+
+
+def test_approximate_quartiles_stay_within_rank_bound(spark, odd_dir):
+    from ledgerline.sources.tables import read_landed
+
+    prices = stocks.transform_bars(read_landed(spark, odd_dir, "raw_bars"))
+    returns = {}
+    for r in prices.select("symbol", "daily_return").collect():
+        if r["daily_return"] is not None:
+            returns.setdefault(r["symbol"], []).append(r["daily_return"])
+    for row in stocks.return_quartiles_approx(prices).collect():
+        values = sorted(returns.get(row["symbol"], []))
+        n = len(values)
+        assert row["n"] == n
+        if n == 0:
+            assert row["q1"] is None and row["median"] is None and row["q3"] is None
+            continue
+        for q, p in ((row["q1"], 0.25), (row["median"], 0.5), (row["q3"], 0.75)):
+            assert q in values
+            low = sum(v < q for v in values)
+            high = sum(v <= q for v in values)
+            assert low - 0.01 * n - 1 <= p * n <= high + 0.01 * n + 1
