@@ -1,0 +1,19 @@
+"""Keeping costly per-row work spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give a costly per-row step (text, JSON or HTML parsing) one split per core.
+
+    When the input arrives in fewer splits than the cluster has cores (a few
+    large files or single-row-group files), its rows are spread round-robin
+    first; input that is already well split is returned unchanged, so large
+    landing folders never pay for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

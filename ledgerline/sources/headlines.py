@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.text import strip_unicode
+from ledgerline.operators.parallel import spread_for_parsing
 from ledgerline.sources import html_tree
 from ledgerline.sources.html_tree import Node, parse
 
@@ -113,23 +114,10 @@ def _ship_by_value() -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Give the Python parsing step at least one input partition per core.
-
-    Parsing is the costly per-row step here. When the landed pages arrive in
-    fewer splits than the cluster has cores (a few large files), they are
-    spread round-robin first; well-split input is left as it is.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def candidates(pages: DataFrame) -> DataFrame:
     """Raw headline candidates per page: (page_id, pos, text, href)."""
     _ship_by_value()
-    return _spread(pages.select("page_id", "site", "html")).mapInPandas(_candidates_udf, _CANDIDATE_SCHEMA)
+    return spread_for_parsing(pages.select("page_id", "site", "html")).mapInPandas(_candidates_udf, _CANDIDATE_SCHEMA)
 
 
 def headlines(pages: DataFrame, sites=("site_a", "site_b", "site_c")) -> DataFrame:
