@@ -119,6 +119,11 @@ def with_indicators(
     order_cols, bucket = _order(order)
     lookback = max(LONG_MA - 1, VOLATILITY_ROWS)
     seg = segment_with_halo(filled, ["symbol"], bucket, lookback, segment_rows)
+    # Segments are balanced by construction, so the window stage keeps the full
+    # configured parallelism instead of letting adaptive execution merge it into
+    # a few tasks (the windows are CPU-bound; small input does not mean cheap).
+    tasks = int(filled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seg = seg.repartition(tasks, "symbol", "_seg")
     w = Window.partitionBy("symbol", "_seg").orderBy(*order_cols)
     with_return = seg.withColumns(
         {
