@@ -11,8 +11,11 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     When the input arrives in fewer splits than the cluster has cores (a few
     large files or single-row-group files), its rows are spread round-robin
     first; input that is already well split is returned unchanged, so large
-    landing folders never pay for an extra shuffle.
+    landing folders never pay for an extra shuffle. Streams are left alone:
+    each micro-batch is already split by the source.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
