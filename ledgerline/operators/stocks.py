@@ -105,20 +105,28 @@ def _order(order: str) -> tuple[list[str], F.Column]:
 def with_indicators(
     filled: DataFrame,
     order: str = "date",
-    segment_rows: int = DEFAULT_SEGMENT_ROWS,
+    segment_rows: int | None = DEFAULT_SEGMENT_ROWS,
     keep_halo: bool = False,
 ) -> DataFrame:
     """Add daily_return, ma_7, ma_30 and volatility_30d per symbol.
 
     ``order='date'`` orders each symbol by (date, ingest_seq); ``order='arrival'``
     by ingest_seq alone, which on newest-first feeds runs backwards in time.
-    Frames count rows, not calendar days. The result carries ``_seg`` and the
+    Frames count rows, not calendar days. ``segment_rows`` bounds the rows one
+    task sorts for a symbol (see :mod:`ledgerline.operators.rolling`); it costs a
+    per-day count pass and a join that, at full scale, shuffles the rows once
+    more. ``segment_rows=None`` uses one plain window per symbol instead, for
+    feeds known to have no dominant ticker. The result carries ``_seg`` and the
     row's position ``_pos`` within its segment (and ``_halo`` when ``keep_halo``)
     for follow-on windows in the same partitioning.
     """
     order_cols, bucket = _order(order)
     lookback = max(LONG_MA - 1, VOLATILITY_ROWS)
-    seg = segment_with_halo(filled, ["symbol"], bucket, lookback, segment_rows)
+    if segment_rows is None:
+        # No hot ticker expected: one segment per symbol, one shuffle of the rows.
+        seg = filled.withColumns({"_seg": F.lit(0).cast("bigint"), "_halo": F.lit(False)})
+    else:
+        seg = segment_with_halo(filled, ["symbol"], bucket, lookback, segment_rows)
     # Segments are balanced by construction, so the window stage keeps the full
     # configured parallelism instead of letting adaptive execution merge it into
     # a few tasks (the windows are CPU-bound; small input does not mean cheap).
@@ -146,7 +154,7 @@ def with_indicators(
 def transform_bars(
     raw: DataFrame,
     as_of: dt.datetime | str | None = None,
-    segment_rows: int = DEFAULT_SEGMENT_ROWS,
+    segment_rows: int | None = DEFAULT_SEGMENT_ROWS,
 ) -> DataFrame:
     """Staged bars (prices as text) to ``stock_prices`` rows, one per (symbol, date)."""
     return transform_typed_bars(coerce_bars(raw), as_of, segment_rows)
@@ -155,7 +163,7 @@ def transform_bars(
 def transform_typed_bars(
     typed: DataFrame,
     as_of: dt.datetime | str | None = None,
-    segment_rows: int = DEFAULT_SEGMENT_ROWS,
+    segment_rows: int | None = DEFAULT_SEGMENT_ROWS,
 ) -> DataFrame:
     """Typed bars (ingest_seq, symbol, date, prices, volume, extraction_timestamp) to stock_prices rows."""
     filled = fill_missing(typed)

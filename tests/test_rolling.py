@@ -42,7 +42,7 @@ def test_tiny_segments_match_plain_windows(spark, medium_dir):
 def test_transform_independent_of_segment_size(spark, odd_dir):
     raw = read_landed(spark, odd_dir, "raw_bars")
     base = stocks.transform_bars(raw).collect()
-    for size in (3, 64):
+    for size in (3, 64, None):
         assert not diff_rows(stocks.transform_bars(raw, segment_rows=size).collect(), base)
 
 
