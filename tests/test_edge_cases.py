@@ -117,6 +117,7 @@ def test_mean_of_symbol_means(spark):
 
 
 def test_latest_quote_takes_each_column_from_its_newest_value(spark):
+    # Made-up quotes for the test.
     rows = [
         (dt.datetime(2024, 1, 1), "btc", 10.0, 500.0, 1.0, 0.5, "low"),
         (dt.datetime(2024, 1, 2), "btc", 11.0, None, 2.0, -0.5, "low"),
@@ -142,6 +143,7 @@ def test_money_text_rounds_like_python(spark):
 
 
 def test_five_lots(spark):
+    # Made-up portfolio lots for the test; tickers and coin ids are sample values.
     lots = [
         (1, 1, "AAPL", 10, 150, "2024-01-15", "stock"),
         (2, 1, "GOOGL", 5, 140, "2024-02-01", "stock"),
