@@ -216,13 +216,23 @@ class Warehouse:
     def append_run(self, table: str, df: DataFrame, run_id: str) -> int:
         """Store ``df`` as run ``run_id``'s rows, replacing whatever that run stored before.
 
-        A dynamic partition overwrite: only the (day, run) partitions this run
-        writes are replaced, so other runs' rows are never touched.
+        A re-run is a dynamic partition overwrite: only the (day, run) partitions
+        this run writes are replaced, so other runs' rows are never touched.
         """
         if table not in RUN_PARTITIONED:
             raise ValueError(f"{table} is not partitioned by run")
         staged = self._with_partitions(table, self._checked(table, df), run_id)
-        return self._write(table, staged, "overwrite")
+        # A first attempt has nothing to replace; a plain append avoids staging
+        # and renaming every day folder, which is much slower on many small days.
+        mode = "overwrite" if self._run_stored(table, run_id) else "append"
+        return self._write(table, staged, mode)
+
+    def _run_stored(self, table: str, run_id: str) -> bool:
+        jvm = self.spark._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/*/{RUN_COLUMN}={run_id}")
+        fs = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern)
+        return found is not None and len(found) > 0
 
     def replace(self, table: str, df: DataFrame, rejects_to: str | None = None) -> int:
         """Replace the whole table with the rows of ``df`` that have all required values.
