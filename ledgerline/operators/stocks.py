@@ -168,13 +168,16 @@ def transform_typed_bars(
     """Typed bars (ingest_seq, symbol, date, prices, volume, extraction_timestamp) to stock_prices rows."""
     filled = fill_missing(typed)
     indicators = with_indicators(filled, "date", segment_rows)
-    # Replayed copies share an ingest_seq; the one placed first by the window sort
-    # is the original, so its indicators are the ones kept.
-    first = Window.partitionBy("symbol", "_seg", "date").orderBy("ingest_seq", "_pos")
+    # The first valid arrival of a (symbol, date) is its valid row with the lowest
+    # window position: positions follow (date, ingest_seq), and among replayed
+    # copies the one placed first is the original whose indicators are kept. The
+    # group is a prefix of the window's sort order, so no new sort is needed.
+    day = Window.partitionBy("symbol", "_seg", "date")
+    valid = (F.col("close") > 0) & (F.col("volume") >= 0)
     kept = (
-        validate(intraday_features(indicators))
-        .withColumn("_rank", F.row_number().over(first))
-        .where(F.col("_rank") == 1)
+        intraday_features(indicators)
+        .withColumn("_first", F.min(F.when(valid, F.col("_pos"))).over(day))
+        .where(valid & (F.col("_pos") == F.col("_first")))
     )
     return kept.withColumn("transformed_at", as_of_column(as_of)).select(
         *STOCK_PRICE_COLUMNS
