@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -43,11 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under the shared checkpoint root for one run's tables."""
-    path = f"{checkpoint_root(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """Path of a new folder under the shared checkpoint root; Spark's writers create it."""
+    return f"{checkpoint_root(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def as_of_column(as_of: dt.datetime | str | None):
