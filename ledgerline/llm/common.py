@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: As LOWER, with every ASCII character that is no letter turned into a space.
 LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in LOWER)
 
+#: An odd 64-bit multiplier (the golden ratio's fraction) that spreads bits upwards.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """Each text as UTF-8; null counts as empty."""
@@ -47,6 +51,26 @@ class Memo(dict):
             self.clear()
 
 
-def word_hashes(limit: int = 1_000_000) -> Memo:
-    """Word (bytes) to its unsigned 64-bit hash."""
-    return Memo(xxhash.xxh3_64_intdigest, limit)
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """An unsigned 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every `size` consecutive words, given their hashes."""
+    n = len(words) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    out = np.zeros(n, np.uint64)
+    for i in range(size):
+        out = out * MIX + words[i : i + n]
+    out ^= out >> np.uint64(32)
+    return out * MIX
+
+
+def batch_of(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """The given columns as a batch of the schema; the others are null."""
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema
+    )
