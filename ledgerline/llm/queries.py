@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerline.llm import bpe, exact_dedup, simhash, token_files
+from ledgerline.llm import bpe, decontaminate, exact_dedup, language_id, simhash, substring_dedup, suffix_dedup, token_files
 from ledgerline.llm.common import WHITE_SPACE, utf8
 from ledgerline.session import new_run_folder
 
@@ -18,6 +18,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learnt from three quarters of the documents."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    network = language_id.train(docs.where(~held_out))
+    found = language_id.predict(spark, network, F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = table(spark, data_dir, "documents")
@@ -59,3 +68,27 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the equal one that stays, and whether it is the document itself."""
     docs = table(spark, data_dir, "documents").withColumn("text_sha256", squeezed_sha256("text"))
     return exact_dedup.duplicates(docs, carry=("text_sha256",))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of 50 words or more that a document shares with another."""
+    return suffix_dedup.shared_passages(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 13-word runs that earlier ones have."""
+    left = substring_dedup.without_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items every document has passages of."""
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return decontaminate.contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
