@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerline.llm import bpe, decontaminate, exact_dedup, language_id, simhash, substring_dedup, suffix_dedup, token_files
+from ledgerline.llm import bpe, decontaminate, exact_dedup, language_id, quality, simhash, substring_dedup, suffix_dedup, token_files
 from ledgerline.llm.common import WHITE_SPACE, utf8
 from ledgerline.session import new_run_folder
 
@@ -92,3 +92,12 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document how likely it is of low quality or toxic, and whether it is kept."""
+    docs = table(spark, data_dir, "documents")
+    model = quality.train(docs, table(spark, data_dir, "labels"))
+    scores = quality.score(spark, model, F.col("text"), F.col("lang"), F.col("source"))
+    found = docs.select("doc_id", scores.alias("scores"))
+    return found.select("doc_id", "scores.*", quality.good(F.col("scores")).alias("keep"))
