@@ -40,12 +40,22 @@ SCHEMA = pa.schema([
 COLUMNS = "doc_id long, at int, suffix binary, before binary, part int, first int, last int, other_id long"
 
 
+def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """pick (minimum or maximum) over every `size` consecutive values."""
+    span = 1
+    while 2 * span <= size:
+        values, span = pick(values[:-span], values[span:]), 2 * span
+    rest = size - span
+    return pick(values[:-rest], values[rest:]) if rest else values
+
+
 def minimisers(runs: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
-    """Positions of the smallest hash in every `stretch` consecutive ones."""
+    """Positions that hold the smallest hash of any `stretch` consecutive ones, ties included."""
     if len(runs) < stretch:
         return np.zeros(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(runs, stretch)
-    return np.unique(views.argmin(axis=1) + np.arange(len(views)))
+    edge = np.zeros(stretch - 1, runs.dtype)
+    smallest = np.concatenate([edge, sliding(runs, stretch, np.minimum), edge])
+    return np.flatnonzero(sliding(smallest, stretch, np.maximum) == runs)
 
 
 def heads(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,7 +136,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                 texts = {"suffix": [x.tobytes() for x in right], "before": [x.tobytes() for x in left]}
                 yield batch_of(SCHEMA, doc_id=np.full(len(at), doc_id), at=at, **texts)
 
-    found = docs.mapInArrow(suffixes, COLUMNS)
+    # dealing rows out by range reads them twice
+    found = written(docs.mapInArrow(suffixes, COLUMNS), "suffixes")
     ordered = found.repartitionByRange("suffix", "doc_id").sortWithinPartitions("suffix", "doc_id", "at")
     compared = written(ordered.mapInArrow(compare, COLUMNS), "suffix-matches")
     # sixteen suffixes from each partition, however many documents there are
