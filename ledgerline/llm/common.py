@@ -51,6 +51,26 @@ class Memo(dict):
             self.clear()
 
 
+class Pieces(Memo):
+    """Remembers make(piece) for runs of text without white space, for encoders that ignore
+    the case of letters and part them from a symbol at the end.
+
+    So "Word," takes what is known of "word" and ",". A piece with a "|" may be the name of a
+    special token, which counts as it is written.
+    """
+
+    def __missing__(self, piece: bytes) -> bytes:
+        plain = piece.isascii() and b"|" not in piece
+        if plain and piece[-1:] in b".,!?;:" and piece[-2:-1].isalpha():
+            value = self[piece[:-1]] + self[piece[-1:]]
+        elif plain and not piece.islower() and piece.lower() != piece:
+            value = self[piece.lower()]
+        else:
+            value = self.make(piece)
+        self[piece] = value
+        return value
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """An unsigned 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

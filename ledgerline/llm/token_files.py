@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
+from tokenizers import Tokenizer
 
 from ledgerline.llm.bpe import id_lists, vocabulary_text
-from ledgerline.llm.common import Memo, utf8
+from ledgerline.llm.common import Pieces, utf8
 
 #: Ids in a block, and in a chunk (a longer document has a chunk of its own).
 BLOCK = 1 << 16
@@ -46,6 +48,18 @@ def ids_of(planes: list[bytes]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
+@lru_cache(maxsize=1)
+def worker_pieces(vocabulary: str) -> Pieces:
+    """Ids of text without white space, by the tokenizers library.
+
+    White space separates tokens and leaves none, so each piece between is encoded once in a
+    process, and kept from task to task.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    library = Tokenizer.from_str(vocabulary)
+    return Pieces(lambda p: np.array(library.encode(p.decode(), add_special_tokens=False).ids, "<u4").tobytes())
+
+
 def write(docs: DataFrame, path: str, end_id: int = 1, vocabulary: str | None = None) -> None:
     """Encode every whole text with the tokenizers library and write the files under path.
 
@@ -55,16 +69,7 @@ def write(docs: DataFrame, path: str, end_id: int = 1, vocabulary: str | None =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_str(shared.value)
-
-        def encode(piece: bytes) -> bytes:
-            return np.array(library.encode(piece.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-        # white space separates tokens and leaves none, so each piece between is encoded once
-        pieces, end = Memo(encode), np.array([end_id], "<u4").tobytes()
+        pieces, end = worker_pieces(shared.value), np.array([end_id], "<u4").tobytes()
         part, seq = TaskContext.get().partitionId(), 0
         held: list[tuple[int, bytes]] = []
 
