@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import Memo, utf8
+from ledgerline.llm.common import Memo, Pieces, utf8
 
 WORD_END = "</w>"
 #: Ranks after every merge: two parts that no merge joins.
@@ -74,9 +74,8 @@ class WordBpe:
         bare = (t.removesuffix(WORD_END) for t in model["vocab"])
         self.joined = {pair for t in bare for pair in zip(t, t[1:])}
         self.letters = dict(enumerate(printable_bytes()))
-        self.fragments = Memo(self.merge)
-        self.words = Memo(self.encode_word)
-        self.chunks = Memo(self.encode_chunk)
+        self.fragments = Memo(self.merge, 300_000)
+        self.chunks = Pieces(self.encode_chunk)
 
     def merge(self, fragment: tuple[str, bool]) -> bytes:
         """Ids of one fragment, as encode() gives them; the flag says that a word ends with it."""
@@ -126,7 +125,7 @@ class WordBpe:
         if not text.isascii():
             # letter by letter: str.lower() would turn a final capital sigma into another letter
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return b"".join([self.words[w] for w in self.word.findall(text.lower())])
+        return b"".join([self.encode_word(w) for w in self.word.findall(text.lower())])
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a whole text in UTF-8, as the bytes of 32-bit integers."""
@@ -136,8 +135,8 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, ids))
 
     def trim(self) -> None:
-        for memo in (self.fragments, self.words, self.chunks):
-            memo.trim()
+        self.fragments.trim()
+        self.chunks.trim()
 
 
 @lru_cache(maxsize=1)
@@ -146,6 +145,13 @@ def worker_bpe(vocabulary: str) -> WordBpe:
     return WordBpe(vocabulary)
 
 
+def slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The same values in arrays of few rows, as results are larger than the texts."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """A list of ids for each result of WordBpe.encode()."""
     ends = np.cumsum([0, *map(len, encoded)]) // 4
@@ -159,12 +165,9 @@ def encode(spark: SparkSession, text: Column, vocabulary: str | None = None) ->
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = worker_bpe(shared.value)
-        for texts in batches:
-            out = []
-            for t in utf8(texts):
-                out.append(bpe.encode(t))
-                bpe.trim()
-            yield id_lists(out)
+        for texts in slices(batches):
+            yield id_lists([bpe.encode(t) for t in utf8(texts)])
+            bpe.trim()
 
     return ids(text)
 
@@ -176,7 +179,7 @@ def decode(spark: SparkSession, ids: Column, vocabulary: str | None = None) -> C
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = worker_bpe(shared.value)
-        for lists in batches:
+        for lists in slices(batches):
             yield pa.array([None if x is None else bpe.decode(x) for x in (v.as_py() for v in lists)], pa.string())
 
     return text(ids)
