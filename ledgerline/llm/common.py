@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import punctuation
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -53,7 +55,7 @@ class Memo(dict):
 
 class Pieces(Memo):
     """Remembers make(piece) for runs of text without white space, for encoders that ignore
-    the case of letters and part them from a symbol at the end.
+    the case of letters and part them from symbols at the end.
 
     So "Word," takes what is known of "word" and ",". A piece with a "|" may be the name of a
     special token, which counts as it is written.
@@ -61,8 +63,9 @@ class Pieces(Memo):
 
     def __missing__(self, piece: bytes) -> bytes:
         plain = piece.isascii() and b"|" not in piece
-        if plain and piece[-1:] in b".,!?;:" and piece[-2:-1].isalpha():
-            value = self[piece[:-1]] + self[piece[-1:]]
+        head = piece.rstrip(punctuation.encode()) if plain else piece
+        if head != piece and head[-1:].isalnum():
+            value = self[head] + self[piece[len(head) :]]
         elif plain and not piece.islower() and piece.lower() != piece:
             value = self[piece.lower()]
         else:
