@@ -41,6 +41,14 @@ def _bucket_offsets(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple
     return rows, counts
 
 
+def _join_buckets(rows: DataFrame, buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """rows with the columns of their bucket; null keys and buckets match each other."""
+    on = [*keys, "_bucket"]
+    buckets = buckets.withColumnsRenamed({c: f"_of_{c}" for c in on})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in on]
+    return rows.join(buckets, same).drop(*(f"_of_{c}" for c in on))
+
+
 def segment_with_halo(
     df: DataFrame,
     keys: Sequence[str],
@@ -59,23 +67,20 @@ def segment_with_halo(
     rows, counts = _bucket_offsets(df, keys, bucket)
     size = F.lit(segment_rows)
     seg = F.floor(F.col("_offset") / size)
-    # Segment k starts at offset >= k * segment_rows, so a bucket whose rows end
-    # within ``lookback`` rows of that point can only be needed by the segments
-    # up to ``last``. Copies sent to a segment that turns out not to need them
-    # are harmless: they precede all of its rows and lie outside every frame.
-    last = F.floor((F.col("_offset") + F.col("_n") + F.lit(max(lookback, 1) - 1)) / size)
-    plan = counts.select(
-        *keys,
-        "_bucket",
-        seg.alias("_seg"),
-        F.when(last > seg, F.sequence(seg + 1, last)).otherwise(F.array().cast("array<bigint>")).alias("_halo_for"),
+    # A later segment needs this bucket if it starts within ``lookback`` rows of the bucket's
+    # end. Every bucket has a row, so such a segment starts within as many buckets.
+    following = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(1, max(lookback, 1))
+    near = F.filter(
+        F.collect_list(F.struct(F.col("_offset").alias("start"), seg.alias("seg"))).over(following),
+        lambda s: (s["seg"] > seg) & (s["start"] < F.col("_offset") + F.col("_n") + lookback),
     )
+    plan = counts.select(*keys, "_bucket", seg.alias("_seg"), F.array_distinct(near["seg"]).alias("_halo_for"))
     targets = F.concat(
         F.array(F.struct(F.col("_seg").alias("seg"), F.lit(False).alias("halo"))),
         F.transform("_halo_for", lambda s: F.struct(s.alias("seg"), F.lit(True).alias("halo"))),
     )
     return (
-        rows.join(plan, [*keys, "_bucket"])
+        _join_buckets(rows, plan, keys)
         .withColumn("_t", F.explode(targets))
         .withColumn("_seg", F.col("_t.seg"))
         .withColumn("_halo", F.col("_t.halo"))
@@ -99,7 +104,7 @@ def ordered_position(
     rows, counts = _bucket_offsets(df, keys, bucket)
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     return (
-        rows.join(counts.select(*keys, "_bucket", "_offset"), [*keys, "_bucket"])
+        _join_buckets(rows, counts.select(*keys, "_bucket", "_offset"), keys)
         .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
         .drop("_offset", "_bucket")
     )

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_number, parse_whole_number
-from ledgerline.operators.parallel import spread_for_parsing
 from ledgerline.operators.rolling import DEFAULT_SEGMENT_ROWS, ordered_position, segment_with_halo
 from ledgerline.session import as_of_column, as_of_value
 
@@ -60,7 +59,7 @@ STOCK_PRICE_COLUMNS = (
 
 def coerce_bars(raw: DataFrame) -> DataFrame:
     """Prices to double and volume to bigint; text that is not a number becomes NULL."""
-    return spread_for_parsing(raw).select(
+    return raw.select(
         "ingest_seq",
         "symbol",
         "date",

@@ -228,24 +228,22 @@ class Warehouse:
         return self._write(table, staged, mode)
 
     def _run_stored(self, table: str, run_id: str) -> bool:
-        jvm = self.spark._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/*/{RUN_COLUMN}={run_id}")
-        fs = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = fs.globStatus(pattern)
-        return found is not None and len(found) > 0
+        # only the partition column is read, so Spark compares run ids as it stored them
+        runs = self.spark.read.schema(f"{RUN_COLUMN} string").parquet(self.path(table))
+        return not runs.where(F.col(RUN_COLUMN) == run_id).isEmpty()
 
     def replace(self, table: str, df: DataFrame, rejects_to: str | None = None) -> int:
         """Replace the whole table with the rows of ``df`` that have all required values.
 
-        An empty input leaves the stored snapshot untouched and returns 0. Rows
+        An input without such rows leaves the stored snapshot untouched and returns 0. Rows
         lacking required values are written to ``rejects_to`` when given.
         """
-        if df.isEmpty():
-            return 0
         bad = missing_required(table)
         if rejects_to:
             df.where(bad).write.mode("append").parquet(rejects_to)
         good = df.where(~bad)
+        if good.isEmpty():
+            return 0
         staged = self._with_partitions(table, good)
         return self._write(table, staged, "overwrite")
 

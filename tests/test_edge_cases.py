@@ -7,8 +7,11 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerline.functions import parse_number, parse_whole_number
 from ledgerline.operators import crypto, news, portfolio, stocks
+from ledgerline.operators.rolling import segment_with_halo
 from ledgerline.sources import headlines, payloads
 from ledgerline import schemas
 
@@ -328,3 +331,22 @@ def test_approximate_quartiles_stay_within_rank_bound(spark, odd_dir):
             low = sum(v < q for v in values)
             high = sum(v <= q for v in values)
             assert low - 0.01 * n - 1 <= p * n <= high + 0.01 * n + 1
+
+
+def test_only_strict_json_bodies_count(spark):
+    bar = '{"Time Series (Daily)": {"2025-01-02": {"1": "1", "2": "2", "3": "1", "4": "2", "5": "9"}}}'
+    note = '{"Note": "wait"}'
+    # bodies corrupted on purpose for this test
+    bodies = [bar, bar.replace('"', "'"), bar + " x", bar + ", {}", note, note.replace('"', "'"), note + " }"]
+    rows = [(i, "AAA", b, dt.datetime(2025, 1, 3)) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "payload_id long, symbol string, body string, fetched_at timestamp")
+    assert [r.payload_id for r in payloads.bar_rows(df).collect()] == [0]
+    assert [r.payload_id for r in payloads.bar_errors(df).collect()] == [4]
+
+
+def test_segments_keep_null_keys_and_add_few_copies(spark):
+    rows = [("A", "2025-01-02")] * 1000 + [("A", "2025-01-03")] * 5 + [(None, "2025-01-02"), ("B", None)]
+    df = spark.createDataFrame(rows, "symbol string, day string")
+    cut = segment_with_halo(df, ["symbol"], F.col("day"), 30, segment_rows=10)
+    assert cut.where("not _halo").count() == len(rows)
+    assert cut.where("_halo").count() <= 1000

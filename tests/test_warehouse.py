@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerline.plans import jobs
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.tables import read_landed
@@ -84,3 +86,19 @@ def test_sql_with_bound_parameters(spark, warehouse, small_dir):
         "SELECT count(*) AS n FROM stock_prices WHERE symbol = :sym", {"sym": "VRZ"}
     ).first()["n"]
     assert out == warehouse.read("stock_prices").where("symbol = 'VRZ'").count()
+
+
+@pytest.mark.parametrize("run_id", ["scheduled__2026-01-01T06:00:00+00:00", "run#1", "a/b%c=d"])
+def test_any_run_id_can_run_again(spark, warehouse, small_dir, run_id):
+    quotes = crypto.transform_quotes(read_landed(spark, small_dir, "raw_quotes"))
+    for _ in range(2):
+        warehouse.append_run("crypto_prices", quotes, run_id)
+    assert warehouse.read("crypto_prices").count() == quotes.count()
+
+
+def test_input_without_storable_rows_keeps_the_snapshot(spark, warehouse, small_dir):
+    lots = portfolio.transform_portfolio(read_landed(spark, small_dir, "holdings"))
+    warehouse.replace("user_portfolio", lots)
+    before = warehouse.read("user_portfolio").count()
+    assert before and warehouse.replace("user_portfolio", lots.withColumn("user_id", F.lit(None).cast("bigint"))) == 0
+    assert warehouse.read("user_portfolio").count() == before
