@@ -326,10 +326,12 @@ def _warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 
 def warehouse_create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepare(spark)
+    """Create the tables, load the bars, and create them again: stored rows must stay."""
+    bars = stock_prices(spark, data_dir)
     wh = _warehouse(spark, "create-tables")
     wh.create_tables()
-    return wh.create_tables()
+    wh.append("stock_prices", bars)
+    return wh.create_tables().join(wh.row_counts(), "table_name")
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
