@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_number, parse_whole_number
-from ledgerline.operators.rolling import DEFAULT_SEGMENT_ROWS, ordered_position, segment_with_halo
+from ledgerline.operators.rolling import DEFAULT_SEGMENT_ROWS, segment_with_halo
 from ledgerline.session import as_of_column, as_of_value
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -190,6 +190,16 @@ def dedupe_bars(valid: DataFrame) -> DataFrame:
     return valid.groupBy("symbol", "date").agg(first).select("symbol", "date", "_first.*")
 
 
+def stored_bars(raw: DataFrame, *columns: str) -> DataFrame:
+    """symbol, date and the named bar values of the ``stock_prices`` rows that staged bars yield.
+
+    For figures that need no indicators: the bars are those of :func:`transform_bars`, found
+    by one aggregation instead of the ordered windows.
+    """
+    valid = validate(fill_missing(coerce_bars(raw)))
+    return dedupe_bars(intraday_features(valid).select("symbol", "date", "ingest_seq", *columns))
+
+
 # Dashboard queries over stock_prices rows
 
 
@@ -315,11 +325,10 @@ def return_quartiles_approx(prices: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def price_series(prices: DataFrame) -> DataFrame:
-    """Per-symbol oldest-first series of close and both averages, with 1-based pos."""
-    ranked = ordered_position(
-        prices.select("symbol", "date", "close", "ma_7", "ma_30"),
-        ["symbol"],
-        F.year("date"),
-        ["date"],
-    )
-    return ranked.select("symbol", "pos", "date", "close", "ma_7", "ma_30").orderBy("symbol", "pos")
+    """Per-symbol oldest-first series of close and both averages, with 1-based pos.
+
+    Stored rows are one per symbol and trading day, so the calendar bounds each window.
+    """
+    pos = F.row_number().over(Window.partitionBy("symbol").orderBy("date")).cast("bigint")
+    series = prices.select("symbol", pos.alias("pos"), "date", "close", "ma_7", "ma_30")
+    return series.orderBy("symbol", "pos")

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators import crypto, news, portfolio, stocks
-from ledgerline.plans.warehouse import Warehouse, missing_required
-from ledgerline.session import as_of_value
+from ledgerline.plans.warehouse import Warehouse, path_exists, run_folder_name
+from ledgerline.session import as_of_value, new_run_folder
 from ledgerline.sources import headlines, payloads
 
 log = logging.getLogger(__name__)
@@ -36,50 +36,74 @@ class EmptyFeedError(RuntimeError):
     """A feed the daily run cannot do without (stocks or crypto) has no rows."""
 
 
-@dataclass
-class LoadResult:
-    table_name: str
-    records_extracted: int
-    records_loaded: int
-
-
 def _count(df: DataFrame) -> int:
     return int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"])
 
 
+def _staged(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a table in the shared scratch folder, so that they are computed only once."""
+    path = new_run_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def rejects_folder(warehouse: Warehouse, feed: str, run_id: str) -> str:
     """A new folder for one attempt's rejected rows of ``feed``."""
-    return f"{warehouse.root}/_rejects/{feed}/run={run_id}/attempt={uuid.uuid4().hex[:12]}"
+    run = run_folder_name(warehouse.spark, run_id)
+    return f"{warehouse.root}/_rejects/{feed}/run={run}/attempt={uuid.uuid4().hex[:12]}"
 
 
-def _results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
-    return spark.createDataFrame(
-        [(r.table_name, r.records_extracted, r.records_loaded) for r in results],
-        "table_name string, records_extracted bigint, records_loaded bigint",
-    )
+def first_attempt(warehouse: Warehouse, run_id: str) -> bool:
+    """Whether run ``run_id`` starts for the first time; notes that it has started."""
+    path = f"{warehouse.root}/_runs/run={run_folder_name(warehouse.spark, run_id)}"
+    if path_exists(warehouse.spark, path):
+        return False
+    warehouse.spark.range(1).write.parquet(path)
+    return True
 
 
 def load_tables(
     warehouse: Warehouse,
-    stock_rows: DataFrame | None,
-    crypto_rows: DataFrame | None,
-    news_rows: DataFrame | None,
-    portfolio_rows: DataFrame | None,
+    transformed: dict[str, DataFrame],
+    extracted: dict[str, int],
     run_id: str,
-) -> dict[str, int]:
-    """Write the transformed datasets that are given; returns rows written per table."""
+    as_of: dt.datetime | str | None,
+    started: float,
+) -> DataFrame:
+    """Write the transformed datasets and the run's metrics row; returns rows read and written per table.
+
+    Each dataset is computed once, into a staged table that is counted and loaded from. The
+    metrics row counts what the run stored over all its attempts, so a run that was stopped and
+    run again leaves the row that one complete run would.
+    """
     warehouse.create_tables()
-    loaded: dict[str, int] = {}
-    if stock_rows is not None:
-        loaded["stock_prices"] = warehouse.append_keyed("stock_prices", stock_rows)
-    if crypto_rows is not None:
-        loaded["crypto_prices"] = warehouse.append_run("crypto_prices", crypto_rows, run_id)
-    if news_rows is not None:
-        loaded["market_news"] = warehouse.append_keyed("market_news", news_rows)
-    if portfolio_rows is not None:
-        rejects = rejects_folder(warehouse, "user_portfolio", run_id)
-        loaded["user_portfolio"] = warehouse.replace("user_portfolio", portfolio_rows, rejects)
-    return loaded
+    first = first_attempt(warehouse, run_id)
+    loaded, yielded = dict.fromkeys(TABLE_ORDER, 0), 0
+    for table, rows in transformed.items():
+        rows = _staged(rows, table)
+        yielded += _count(rows)
+        if table == "user_portfolio":
+            loaded[table] = warehouse.replace(table, rows, rejects_folder(warehouse, table, run_id))
+        elif table in schemas.KEYS:
+            loaded[table] = warehouse.append_keyed(table, rows, run_id, days=rows)
+        else:
+            loaded[table] = warehouse.append_run(table, rows, run_id)
+    stored = dict(loaded)
+    if not first:
+        stored |= {t: warehouse.run_rows(t, run_id) for t in transformed if t in schemas.KEYS}
+    log_metrics(
+        warehouse,
+        run_id,
+        as_of,
+        sum(extracted.values()),
+        yielded,
+        sum(stored.values()),
+        time.monotonic() - started,
+    )
+    return warehouse.spark.createDataFrame(
+        [(t, extracted.get(t, 0), loaded[t]) for t in TABLE_ORDER],
+        "table_name string, records_extracted bigint, records_loaded bigint",
+    )
 
 
 def log_metrics(
@@ -137,26 +161,15 @@ def daily_transform_load(
     extracted = {t: (_count(df) if df is not None else 0) for t, df in inputs.items()}
     if raw_news is not None:
         news.rejected_headlines(raw_news).write.parquet(rejects_folder(warehouse, "raw_news", run_id))
-    loaded = load_tables(
-        warehouse,
-        stocks.transform_bars(raw_bars, as_of),
-        crypto.transform_quotes(raw_quotes, as_of),
-        news.transform_news(raw_news, as_of) if raw_news is not None else None,
-        portfolio.transform_portfolio(holdings, as_of) if holdings is not None else None,
-        run_id,
-    )
-    results = [LoadResult(t, extracted[t], loaded.get(t, 0)) for t in TABLE_ORDER]
-    total_loaded = sum(r.records_loaded for r in results)
-    log_metrics(
-        warehouse,
-        run_id,
-        as_of,
-        sum(extracted.values()),
-        total_loaded,
-        total_loaded,
-        time.monotonic() - started,
-    )
-    return _results_frame(warehouse.spark, results)
+    transformed = {
+        "stock_prices": stocks.transform_bars(raw_bars, as_of),
+        "crypto_prices": crypto.transform_quotes(raw_quotes, as_of),
+    }
+    if raw_news is not None:
+        transformed["market_news"] = news.transform_news(raw_news, as_of)
+    if holdings is not None:
+        transformed["user_portfolio"] = portfolio.transform_portfolio(holdings, as_of)
+    return load_tables(warehouse, transformed, extracted, run_id, as_of, started)
 
 
 def typed_bars_from_bodies(bar_bodies: DataFrame) -> DataFrame:
@@ -192,41 +205,27 @@ def daily_market_etl(
     """
     started = time.monotonic()
     run_id = run_id or uuid.uuid4().hex
-    bars = typed_bars_from_bodies(bar_bodies)
-    quotes = payloads.quote_rows(quote_bodies).drop("payload_id")
-    staged_news = headlines.staged_headlines(news_pages) if news_pages is not None else None
-    if bars.isEmpty():
+    bars = _staged(typed_bars_from_bodies(bar_bodies), "parsed-bars")
+    quotes = _staged(payloads.quote_rows(quote_bodies).drop("payload_id"), "parsed-quotes")
+    extracted = {"stock_prices": _count(bars), "crypto_prices": _count(quotes)}
+    if not extracted["stock_prices"]:
         raise EmptyFeedError("no stock bars extracted")
-    if quotes.isEmpty():
+    if not extracted["crypto_prices"]:
         raise EmptyFeedError("no crypto quotes extracted")
     payloads.bar_rejects(bar_bodies).write.parquet(rejects_folder(warehouse, "bar_bodies", run_id))
     payloads.quote_rejects(quote_bodies).write.parquet(rejects_folder(warehouse, "quote_bodies", run_id))
-    extracted = {
-        "stock_prices": _count(bars),
-        "crypto_prices": _count(quotes),
-        "market_news": _count(staged_news) if staged_news is not None else 0,
-        "user_portfolio": _count(holdings) if holdings is not None else 0,
+    transformed = {
+        "stock_prices": stocks.transform_typed_bars(bars, as_of),
+        "crypto_prices": crypto.transform_typed_quotes(quotes, as_of),
     }
-    loaded = load_tables(
-        warehouse,
-        stocks.transform_typed_bars(bars, as_of),
-        crypto.transform_typed_quotes(quotes, as_of),
-        news.transform_news(staged_news, as_of) if staged_news is not None else None,
-        portfolio.transform_portfolio(holdings, as_of) if holdings is not None else None,
-        run_id,
-    )
-    results = [LoadResult(t, extracted[t], loaded.get(t, 0)) for t in TABLE_ORDER]
-    total_loaded = sum(r.records_loaded for r in results)
-    log_metrics(
-        warehouse,
-        run_id,
-        as_of,
-        sum(extracted.values()),
-        total_loaded,
-        total_loaded,
-        time.monotonic() - started,
-    )
-    return _results_frame(warehouse.spark, results)
+    if news_pages is not None:
+        found = _staged(headlines.staged_headlines(news_pages), "parsed-headlines")
+        extracted["market_news"] = _count(found)
+        transformed["market_news"] = news.transform_news(found, as_of)
+    if holdings is not None:
+        extracted["user_portfolio"] = _count(holdings)
+        transformed["user_portfolio"] = portfolio.transform_portfolio(holdings, as_of)
+    return load_tables(warehouse, transformed, extracted, run_id, as_of, started)
 
 
 def stock_news_backfill(
@@ -242,7 +241,8 @@ def stock_news_backfill(
     warehouse.create_tables()
     rows = []
     if raw_bars is not None:
-        rows.append(("stock_prices", warehouse.append_keyed("stock_prices", stocks.transform_bars(raw_bars, as_of))))
+        bars = stocks.transform_bars(raw_bars, as_of)
+        rows.append(("stock_prices", warehouse.append_keyed("stock_prices", bars, days=raw_bars)))
     if raw_news is not None:
         news.rejected_headlines(raw_news).write.parquet(rejects_folder(warehouse, "raw_news", "backfill"))
         rows.append(("market_news", warehouse.append_keyed("market_news", news.transform_news(raw_news, as_of))))
@@ -277,7 +277,7 @@ def run_summary(
         F.array_join(F.sort_array(F.collect_set("symbol")), ", ").alias("s")
     ).scalar()
     transformed = [
-        stocks.transform_bars(raw_bars, as_of),
+        stocks.stored_bars(raw_bars),
         crypto.transform_quotes(raw_quotes, as_of),
         news.transform_news(raw_news, as_of),
         portfolio.transform_portfolio(holdings, as_of),
@@ -302,8 +302,3 @@ def run_summary(
     elapsed = time.monotonic() - started
     log.info("run summary computed in %.2f s", elapsed)
     return RunSummary(frame, elapsed)
-
-
-def portfolio_rejects(lots: DataFrame) -> DataFrame:
-    """Transformed lots that user_portfolio cannot store (a required value is missing)."""
-    return lots.where(missing_required("user_portfolio"))

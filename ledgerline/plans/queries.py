@@ -123,19 +123,19 @@ def stock_history_last_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_avg_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stocks.avg_price_change(stock_prices(spark, data_dir))
+    return stocks.avg_price_change(stocks.stored_bars(_read(spark, data_dir, "raw_bars"), "price_change_pct"))
 
 
 def stock_total_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stocks.total_volume(stock_prices(spark, data_dir))
+    return stocks.total_volume(stocks.stored_bars(_read(spark, data_dir, "raw_bars"), "volume"))
 
 
 def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stocks.coverage(stock_prices(spark, data_dir))
+    return stocks.coverage(stocks.stored_bars(_read(spark, data_dir, "raw_bars")))
 
 
 def stock_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stocks.daily_volume(stock_prices(spark, data_dir))
+    return stocks.daily_volume(stocks.stored_bars(_read(spark, data_dir, "raw_bars"), "volume"))
 
 
 def stock_return_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +261,7 @@ def portfolio_allocation_by_user(spark: SparkSession, data_dir: str) -> DataFram
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each stored table as the transforms produce it."""
     parts = [
-        ("stock_prices", stock_prices(spark, data_dir)),
+        ("stock_prices", stocks.stored_bars(_read(spark, data_dir, "raw_bars"))),
         ("crypto_prices", crypto_prices(spark, data_dir)),
         ("market_news", market_news(spark, data_dir)),
         ("user_portfolio", user_portfolio(spark, data_dir)),
@@ -354,9 +354,9 @@ def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_prices_keyed_append(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "stock-append")
     wh.create_tables()
-    rows = stock_prices(spark, data_dir)
-    wh.append_keyed("stock_prices", rows)
-    wh.append_keyed("stock_prices", rows)
+    raw = _read(spark, data_dir, "raw_bars")
+    for _ in range(2):
+        wh.append_keyed("stock_prices", stocks.transform_bars(raw), days=raw)
     return wh.read("stock_prices").select(
         "date", "symbol", "close", "volume", "daily_return", "ma_7", "ma_30", "volatility_30d"
     )

@@ -1,17 +1,22 @@
 """The five warehouse tables as Parquet folders under one root, and their writers.
 
 Layout: ``<root>/<table>/`` holds one Parquet table per warehouse table, with
-the day partitioning of :data:`ledgerline.schemas.PARTITION_DAY`. Two tables get
-a second partition level naming the run that loaded them (``load_run``):
+the day partitioning of :data:`ledgerline.schemas.PARTITION_DAY`. Two tables have
+an outer partition level naming the run that loaded them (``load_run``):
 ``crypto_prices``, whose appends are plain (a quote delivered twice is stored
 twice), and ``pipeline_metrics``. Re-running a run then replaces exactly what
-that run wrote, so a job stopped half-way can simply be run again.
+that run wrote, so a job stopped half-way can simply be run again. Tables with a
+business key keep the run beside each row, to tell how many rows a run stored.
+
+An append may bring columns that the table lacks. The table gains them: their
+names and types are listed in ``<root>/_added_columns``, and rows stored before
+show null there.
 
 Writers:
 
 * :meth:`Warehouse.append_keyed` skips rows whose business key is already stored
   (stock_prices by (symbol, date), market_news by (symbol, title));
-* :meth:`Warehouse.append_run` replaces the rows of one run, adding nothing else;
+* :meth:`Warehouse.append_run` replaces all rows of one run, whatever their days;
 * :meth:`Warehouse.replace` swaps the whole user_portfolio snapshot, but keeps the
   old one when the input is empty.
 
@@ -33,6 +38,7 @@ from ledgerline import schemas
 
 RUN_COLUMN = "load_run"
 RUN_PARTITIONED = frozenset({"crypto_prices", "pipeline_metrics"})
+ADDED_COLUMNS = "table_name string, name string, type string"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -43,34 +49,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
 @contextmanager
-def _listing_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """List a table's day folders with one task per core rather than one per folder.
-
-    Spark lists many partition folders with a distributed job whose task count
-    defaults to the number of folders (up to 10,000); for tables with thousands
-    of small day partitions that job costs more than the read. A setting made by
-    the caller is left alone.
-    """
-    if spark.conf.get(_LISTING_PARALLELISM, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold the session's setting ``name`` at ``value`` for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_PARALLELISM)
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def run_folder_name(spark: SparkSession, run_id: str) -> str:
+    """``run_id`` as Spark writes it in the names of partition folders."""
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(run_id)
 
 
 def _observed_rows(obs: Observation) -> int:
     """Rows counted by ``obs``; 0 when the optimiser proved the input empty and skipped it."""
-    try:
-        return int(obs.get.get("rows", 0) or 0)
-    except Exception:  # the metrics row is absent when the plan was pruned to nothing
-        return 0
+    row = obs._jo.getRow()  # Observation.get fails on the row without fields of an empty plan
+    return row.getLong(0) if row.length() else 0
 
 
 def missing_required(table: str) -> Column:
@@ -95,18 +93,39 @@ class Warehouse:
 
     def partition_columns(self, table: str) -> list[str]:
         day = schemas.PARTITION_DAY[table]
-        cols = [day[0]] if day else []
-        if table in RUN_PARTITIONED:
-            cols.append(RUN_COLUMN)
-        return cols
+        runs = [RUN_COLUMN] if table in RUN_PARTITIONED else []
+        return runs + ([day[0]] if day else [])
+
+    def added_columns(self, table: str) -> dict[str, str]:
+        """Columns that appends have added to ``table``, with their types, in order of their names."""
+        path = f"{self.root}/_added_columns"
+        if not path_exists(self.spark, path):
+            return {}
+        rows = self.spark.read.schema(ADDED_COLUMNS).parquet(path).where(F.col("table_name") == table)
+        return {r["name"]: r["type"] for r in rows.distinct().orderBy("name").collect()}
+
+    def _add_columns(self, table: str, df: DataFrame) -> dict[str, str]:
+        """List the columns of ``df`` that ``table`` lacks; returns all added ones."""
+        known = {*schemas.WAREHOUSE[table].fieldNames(), *self.partition_columns(table), RUN_COLUMN}
+        extra = {f.name: f.dataType.simpleString() for f in df.schema if f.name not in known}
+        if not extra:
+            return self.added_columns(table)
+        added = self.added_columns(table)
+        new = [(table, name, kind) for name, kind in extra.items() if name not in added]
+        if new:
+            rows = self.spark.createDataFrame(new, ADDED_COLUMNS).coalesce(1)
+            rows.write.mode("append").parquet(f"{self.root}/_added_columns")
+        return extra | added
 
     def _stored_schema(self, table: str):
         schema = schemas.WAREHOUSE[table]
         fields = list(schema.fields)
+        for name, kind in self.added_columns(table).items():
+            fields += T.StructType.fromDDL(f"`{name}` {kind}").fields
         day = schemas.PARTITION_DAY[table]
         if day and day[0] not in schema.fieldNames():
             fields.append(T.StructField(day[0], T.DateType()))
-        if table in RUN_PARTITIONED:
+        if table in RUN_PARTITIONED or table in schemas.KEYS:
             fields.append(T.StructField(RUN_COLUMN, T.StringType()))
         return T.StructType(fields)
 
@@ -114,7 +133,7 @@ class Warehouse:
         day = schemas.PARTITION_DAY[table]
         if day and day[0] != day[1]:
             df = df.withColumn(day[0], F.to_date(F.col(day[1])))
-        if table in RUN_PARTITIONED:
+        if table in RUN_PARTITIONED or table in schemas.KEYS:
             df = df.withColumn(RUN_COLUMN, F.lit(run_id or uuid.uuid4().hex))
         return df
 
@@ -148,10 +167,19 @@ class Warehouse:
         )
 
     def read(self, table: str) -> DataFrame:
-        """The stored rows of ``table`` with its declared columns."""
-        with _listing_sized_to_cluster(self.spark):
-            df = self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
-        return df.select(*schemas.WAREHOUSE[table].fieldNames())
+        """The stored rows of ``table`` with its declared columns, then those that appends added."""
+        hidden = {*self.partition_columns(table), RUN_COLUMN} - {*schemas.WAREHOUSE[table].fieldNames()}
+        return self._stored(table).drop(*hidden)
+
+    def _stored(self, table: str) -> DataFrame:
+        # Many day folders are listed by a job of one task per folder, unless told otherwise.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with _setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            return self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
+
+    def run_rows(self, table: str, run_id: str) -> int:
+        """Rows of ``table`` that run ``run_id`` stored, over all its attempts."""
+        return self._stored(table).where(F.col(RUN_COLUMN) == run_id).count()
 
     def register_views(self) -> None:
         """Expose the five tables to SQL under their own names (session-scoped views)."""
@@ -172,65 +200,68 @@ class Warehouse:
         guard = F.when(missing_required(table), F.raise_error(F.lit(msg))).otherwise(F.col(first))
         return df.withColumn(first, guard.cast(df.schema[first].dataType))
 
-    def _write(self, table: str, df: DataFrame, mode: str) -> int:
+    def _write(self, table: str, df: DataFrame, mode: str, run_id: str | None = None) -> int:
+        """Write ``df``, or with ``run_id`` that run's part of the table; returns the rows written."""
         obs = Observation(f"{table}_{uuid.uuid4().hex[:8]}")
-        cols = schemas.WAREHOUSE[table].fieldNames() + [
-            c for c in self.partition_columns(table) if c not in schemas.WAREHOUSE[table].fieldNames()
-        ]
-        counted = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
         parts = self.partition_columns(table)
+        cols = dict.fromkeys([*schemas.WAREHOUSE[table].fieldNames(), *parts])
+        if table in schemas.KEYS:
+            cols[RUN_COLUMN] = None
+        if mode == "append" or run_id:
+            added = {c: t for c, t in self._add_columns(table, df).items() if c in df.columns}
+            df = df.withColumns({c: F.col(c).cast(t) for c, t in added.items()}) if added else df
+            cols |= dict.fromkeys(added)
+        counted = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
+        path = self.path(table)
+        if run_id:
+            path = f"{path}/{RUN_COLUMN}={run_folder_name(self.spark, run_id)}"
+            parts, counted = [p for p in parts if p != RUN_COLUMN], counted.drop(RUN_COLUMN)
         if parts:
-            # Each day goes to exactly one writing task, so it becomes one file rather
-            # than one per task; a fixed task count keeps the many small days parallel.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            counted = counted.repartition(tasks, *[F.col(p) for p in parts])
+            # A day's rows meet in one task, so a day becomes one file; adaptive execution
+            # splits days that are too large for one.
+            counted = counted.hint("rebalance", *parts)
         writer = counted.write.mode(mode)
         if parts:
             writer = writer.partitionBy(*parts)
-        if mode == "overwrite" and table in RUN_PARTITIONED:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
+        # Many small days take long to write in few tasks, however few bytes they hold.
+        with _setting(self.spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            writer.parquet(path)
         return _observed_rows(obs)
 
     def append(self, table: str, df: DataFrame) -> int:
         """Plain append; returns the rows written."""
         return self._write(table, self._with_partitions(table, self._checked(table, df)), "append")
 
-    def append_keyed(self, table: str, df: DataFrame) -> int:
+    def append_keyed(
+        self, table: str, df: DataFrame, run_id: str | None = None, days: DataFrame | None = None
+    ) -> int:
         """Append only rows whose business key is not stored yet; returns rows written.
 
-        When the key includes the day partition column (stock_prices), stored keys
-        are first narrowed to the incoming days with a semi-join, which Spark
-        turns into dynamic partition pruning: a daily append reads only the day
-        partitions it touches, not the whole history.
+        When the key includes the day partition column (stock_prices), ``days`` may
+        name the incoming days, or more than those. Stored keys are then narrowed to
+        them with a semi-join, which Spark turns into dynamic partition pruning: a
+        daily append reads only the day partitions it touches, not the whole history.
+        Take ``days`` from the raw input or a staged table, so that ``df`` is computed only once.
         """
         keys = list(schemas.KEYS[table])
         incoming = self._checked(table, df)
         stored = self.read(table).select(*keys)
         day = schemas.PARTITION_DAY[table]
-        if day and day[0] == day[1] and day[0] in keys:
-            stored = stored.join(incoming.select(day[0]).distinct(), day[0], "left_semi")
+        if days is not None and day[0] in keys:
+            stored = stored.join(days.select(day[0]).distinct(), day[0], "left_semi")
         fresh = incoming.join(stored, keys, "left_anti")
-        return self._write(table, self._with_partitions(table, fresh), "append")
+        return self._write(table, self._with_partitions(table, fresh, run_id), "append")
 
     def append_run(self, table: str, df: DataFrame, run_id: str) -> int:
         """Store ``df`` as run ``run_id``'s rows, replacing whatever that run stored before.
 
-        A re-run is a dynamic partition overwrite: only the (day, run) partitions
-        this run writes are replaced, so other runs' rows are never touched.
+        A run's rows lie in a folder of their own, which Spark overwrites: days that the
+        run no longer has go too, and other runs' rows are never touched.
         """
         if table not in RUN_PARTITIONED:
             raise ValueError(f"{table} is not partitioned by run")
         staged = self._with_partitions(table, self._checked(table, df), run_id)
-        # A first attempt has nothing to replace; a plain append avoids staging
-        # and renaming every day folder, which is much slower on many small days.
-        mode = "overwrite" if self._run_stored(table, run_id) else "append"
-        return self._write(table, staged, mode)
-
-    def _run_stored(self, table: str, run_id: str) -> bool:
-        # only the partition column is read, so Spark compares run ids as it stored them
-        runs = self.spark.read.schema(f"{RUN_COLUMN} string").parquet(self.path(table))
-        return not runs.where(F.col(RUN_COLUMN) == run_id).isEmpty()
+        return self._write(table, staged, "overwrite", run_id)
 
     def replace(self, table: str, df: DataFrame, rejects_to: str | None = None) -> int:
         """Replace the whole table with the rows of ``df`` that have all required values.

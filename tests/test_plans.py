@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from ledgerline.operators import crypto, news, portfolio, stocks
+from ledgerline.plans import queries as Q
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources import headlines
 from ledgerline.sources.tables import read_landed
@@ -69,3 +70,8 @@ def test_keyed_append_reads_only_incoming_days(spark, small_dir, tmp_path):
     assert "dynamicpruningexpression(date" in stored_scan
     assert wh.append_keyed("stock_prices", late) == late.count()
     assert wh.read("stock_prices").count() == rows.count()
+
+
+def test_counts_and_sums_plan_no_window(spark, small_dir):
+    for query in (Q.stock_avg_price_change, Q.stock_total_volume, Q.stock_coverage, Q.stock_daily_volume):
+        assert "Window" not in _plan(query(spark, small_dir))

@@ -102,3 +102,38 @@ def test_input_without_storable_rows_keeps_the_snapshot(spark, warehouse, small_
     before = warehouse.read("user_portfolio").count()
     assert before and warehouse.replace("user_portfolio", lots.withColumn("user_id", F.lit(None).cast("bigint"))) == 0
     assert warehouse.read("user_portfolio").count() == before
+
+
+def test_rerun_with_fewer_days_leaves_no_stale_rows(spark, warehouse, small_dir):
+    quotes = crypto.transform_quotes(read_landed(spark, small_dir, "raw_quotes"))
+    warehouse.append_run("crypto_prices", quotes, "r:1")
+    last = quotes.agg(F.max(F.to_date("timestamp"))).first()[0]
+    fewer = quotes.where(F.to_date("timestamp") < F.lit(last))
+    warehouse.append_run("crypto_prices", fewer, "r:1")
+    assert 0 < warehouse.read("crypto_prices").count() == fewer.count()
+
+
+def test_append_adds_new_columns(spark, warehouse, small_dir):
+    quotes = crypto.transform_quotes(read_landed(spark, small_dir, "raw_quotes"))
+    n = quotes.count()
+    for df in (quotes, quotes.withColumn("fee", F.lit(1)), quotes):
+        assert warehouse.append("crypto_prices", df) == n
+    stored = warehouse.read("crypto_prices")
+    assert stored.columns == [*quotes.columns, "fee"]
+    assert stored.groupBy("fee").count().orderBy("fee").collect() == [(None, 2 * n), (1, n)]
+
+
+def test_run_stopped_half_way_ends_as_one_run_would(spark, tmp_path, small_dir, monkeypatch):
+    feeds = [read_landed(spark, small_dir, t) for t in ("raw_bars", "raw_quotes", "raw_news", "holdings")]
+    whole, stopped = Warehouse(spark, str(tmp_path / "whole")), Warehouse(spark, str(tmp_path / "stopped"))
+    jobs.daily_transform_load(whole, *feeds, run_id="a:b#1")
+    with monkeypatch.context() as m:
+        m.setattr(stopped, "replace", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.daily_transform_load(stopped, *feeds, run_id="a:b#1")
+    jobs.daily_transform_load(stopped, *feeds, run_id="a:b#1")
+    one, two = (w.read("pipeline_metrics").drop("execution_time_seconds").collect() for w in (whole, stopped))
+    assert one == two and len(one) == 1 and one[0]["records_loaded"] > 0
+    for table in ("stock_prices", "crypto_prices", "market_news", "user_portfolio"):
+        assert whole.read(table).exceptAll(stopped.read(table)).isEmpty()
+        assert whole.read(table).count() == stopped.read(table).count() > 0
