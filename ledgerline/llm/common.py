@@ -13,6 +13,8 @@ from ledgerline.session import new_run_folder
 
 #: The white space that separates words: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+#: ASCII punctuation.
+SYMBOLS = punctuation.encode()
 #: Lower-cases A-Z and leaves every other byte.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: As LOWER, with every ASCII character that is no letter turned into a space.
@@ -39,17 +41,28 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 class Memo(dict):
-    """Remembers make(key) for up to about `limit` keys; trim() forgets them beyond that."""
+    """Remembers make(key); trim() forgets keys not met lately, beyond about twice `limit`.
 
-    def __init__(self, make, limit: int = 700_000):
-        self.make, self.limit = make, limit
+    Full, it sets its entries aside and starts anew, taking back those that are asked for
+    again: frequent keys stay, and keys met once go.
+    """
+
+    def __init__(self, make, limit: int = 120_000):
+        self.make, self.limit, self.older = make, limit, {}
 
     def __missing__(self, key):
-        value = self[key] = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.find(key)
+        self[key] = value
         return value
 
+    def find(self, key):
+        return self.make(key)
+
     def trim(self) -> None:
         if len(self) > self.limit:
+            self.older = dict(self)
             self.clear()
 
 
@@ -61,17 +74,15 @@ class Pieces(Memo):
     special token, which counts as it is written.
     """
 
-    def __missing__(self, piece: bytes) -> bytes:
-        plain = piece.isascii() and b"|" not in piece
-        head = piece.rstrip(punctuation.encode()) if plain else piece
+    def find(self, piece: bytes) -> bytes:
+        if b"|" in piece:
+            return self.make(piece)
+        head = piece.rstrip(SYMBOLS)
         if head != piece and head[-1:].isalnum():
-            value = self[head] + self[piece[len(head) :]]
-        elif plain and not piece.islower() and piece.lower() != piece:
-            value = self[piece.lower()]
-        else:
-            value = self.make(piece)
-        self[piece] = value
-        return value
+            return self[head] + self[piece[len(head) :]]
+        if piece.isascii() and not piece.islower() and piece.lower() != piece:
+            return self[piece.lower()]
+        return self.make(piece)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
