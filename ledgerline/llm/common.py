@@ -95,9 +95,15 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     n = len(words) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for i in range(size):
-        out = out * MIX + words[i : i + n]
+    # hashes of 1, 2, 4, ... words, put together to `size` words
+    out, done, part, span, factor = np.zeros(n, np.uint64), 0, words, 1, int(MIX)
+    while True:
+        if size & span:
+            out, done = out * np.uint64(factor) + part[done : done + n], done + span
+        if 2 * span > size:
+            break
+        part = part[:-span] * np.uint64(factor) + part[span:]
+        span, factor = 2 * span, factor * factor % 2**64
     out ^= out >> np.uint64(32)
     return out * MIX
 

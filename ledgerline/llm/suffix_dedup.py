@@ -8,7 +8,9 @@ it. Every match of at least MIN_WORDS words has such a suffix within its first S
 words, and from there the words on either side decide its whole extent.
 
 A count-min sketch of suffix heads first drops suffixes that occur in a single document.
-Sorting by whole suffixes spreads even a very common passage over many tasks.
+Sorting by whole suffixes spreads even a very common passage over many tasks. Where a passage
+is too common to compare all its suffixes, their windows are grouped by hash as well, so that
+none is missed.
 """
 
 from __future__ import annotations
@@ -17,27 +19,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import batch_of, utf8, window_hashes, word_hashes, written
+from ledgerline.llm.common import MIX, batch_of, utf8, window_hashes, word_hashes, written
 from ledgerline.llm.sketch import Repeats, repeats
 
 #: Shortest shared passage, words in a hashed run, and runs in a stretch.
 MIN_WORDS, RUN, STRETCH = 50, 5, 25
-#: A suffix's first words that any match of MIN_WORDS shares, its words in all, and those before it.
-HEAD = MIN_WORDS - STRETCH + 1
-RIGHT, LEFT = HEAD + STRETCH, STRETCH - 1
+#: A suffix's first words that any match of MIN_WORDS shares, and words kept on either side of them.
+HEAD, BESIDE = MIN_WORDS - STRETCH + 1, STRETCH - 1
 #: Neighbours on either side in the sorted order that a suffix is compared with.
 NEIGHBOURS = 8
 
-#: A suffix, or (with first and last) a match of one document with another.
-SCHEMA = pa.schema([
-    ("doc_id", pa.int64()), ("at", pa.int32()), ("suffix", pa.binary()), ("before", pa.binary()),
-    ("part", pa.int32()), ("first", pa.int32()), ("last", pa.int32()), ("other_id", pa.int64()),
+SUFFIX = pa.schema([
+    ("doc_id", pa.int64()), ("at", pa.int32()), ("head", pa.int64()), ("after", pa.binary()), ("before", pa.binary()),
+])
+#: What a suffix shares with its neighbours (null: nothing), and, where more suffixes than
+#: these share its head, the hashes of its windows.
+MATCH = pa.schema([
+    ("doc_id", pa.int64()), ("at", pa.int32()), ("first", pa.int32()), ("last", pa.int32()), ("other_id", pa.int64()),
+    ("windows", pa.list_(pa.int64())),
 ])
-COLUMNS = "doc_id long, at int, suffix binary, before binary, part int, first int, last int, other_id long"
 
 
 def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -67,12 +70,12 @@ def heads(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def around(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of the words from each position on, and of those before it, nearest
-    first; 0 beyond the text."""
-    short = np.maximum((words >> np.uint64(32)).astype(">u4"), 1)
-    padded = np.r_[np.zeros(LEFT, ">u4"), short, np.zeros(RIGHT, ">u4")].astype(">u4")
-    at = at[:, None] + LEFT
-    return padded[at + np.arange(RIGHT)], padded[at - 1 - np.arange(LEFT)]
+    """32-bit hashes of the words that follow the head at each position, and of those before
+    it, nearest first; 0 beyond the text."""
+    edge = np.zeros(BESIDE, ">u4")
+    padded = np.concatenate([edge, np.maximum((words >> np.uint64(32)).astype(">u4"), 1), edge])
+    at = at[:, None] + BESIDE
+    return padded[at + HEAD + np.arange(BESIDE)], padded[at - 1 - np.arange(BESIDE)]
 
 
 def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -81,38 +84,63 @@ def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
 
 
-def matches(doc: np.ndarray, at: np.ndarray, suffix: np.ndarray, before: np.ndarray) -> list[np.ndarray]:
-    """doc_id, first, last and other_id of matches between near neighbours in sorted order."""
-    found = [np.zeros((4, 0), np.int64)]
-    for step in range(1, min(NEIGHBOURS, len(doc) - 1) + 1):
-        i = np.flatnonzero(doc[step:] != doc[:-step])
-        i = i[(suffix[i, :HEAD] == suffix[i + step, :HEAD]).all(axis=1)]
-        right, left = common(suffix[i], suffix[i + step]), common(before[i], before[i + step])
-        long = right + left >= MIN_WORDS
-        i, right, left = i[long], right[long], left[long]
-        for own, other in ((i, i + step), (i + step, i)):
-            found.append(np.stack([doc[own], at[own] - left, at[own] + right - 1, doc[other]]))
-    return list(np.concatenate(found, axis=1))
+def windows(head: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ma.MaskedArray:
+    """A hash of each window of MIN_WORDS words that has the head in it, by the number of its
+    words before the head; masked where the text ends earlier."""
+
+    def leading(words: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(words), BESIDE + 1), np.uint64)
+        for i in range(BESIDE):
+            out[:, i + 1] = out[:, i] * MIX + words[:, i]
+        return out
 
+    def inside(words: np.ndarray) -> np.ndarray:
+        return np.c_[np.ones(len(words), bool), words != 0]
 
-def matched(*rows: np.ndarray) -> pa.RecordBatch:
-    return batch_of(SCHEMA, **dict(zip(("doc_id", "first", "last", "other_id"), matches(*rows))))
+    sides = leading(before) * MIX ^ leading(after)[:, ::-1]
+    hashes = ((sides ^ sides >> np.uint64(29)) * MIX ^ head.view(np.uint64)[:, None]) * MIX + np.arange(BESIDE + 1, dtype=np.uint64)
+    return np.ma.array(hashes.view(np.int64), mask=~(inside(before) & inside(after)[:, ::-1]))
 
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches within one sorted partition, then the suffixes at its two ends (with its number
-    as `part`), which have neighbours in the partitions beside it."""
-    opening = tail = None
+    """Each suffix's longest match on either side among its neighbours in sorted order.
+
+    Suffixes with one head are all compared with each other if they are few. Of more, or of
+    those that a batch may have cut in two, the windows are given as well. Between others
+    with the same words all round, a suffix needs none: the first and last of them, which
+    differ in doc_id if any do, stand for it.
+    """
     for batch in batches:
-        rows = [batch["doc_id"].to_numpy(), batch["at"].to_numpy()]
-        rows += [np.frombuffer(b"".join(batch[c].to_pylist()), ">u4").reshape(len(batch), -1) for c in ("suffix", "before")]
-        rows = rows if tail is None else [np.concatenate(x) for x in zip(tail, rows)]
-        opening = opening or [x[:NEIGHBOURS] for x in rows]
-        yield matched(*rows)
-        tail = [x[-NEIGHBOURS:] for x in rows]
-    for doc, at, suffix, before in [opening, tail] if tail else []:
-        texts = {"suffix": [x.tobytes() for x in suffix], "before": [x.tobytes() for x in before]}
-        yield batch_of(SCHEMA, doc_id=doc, at=at, part=np.full(len(doc), TaskContext.get().partitionId()), **texts)
+        doc, at, head = (batch[c].to_numpy() for c in ("doc_id", "at", "head"))
+        after, before = (np.frombuffer(b"".join(batch[c].to_pylist()), ">u4").astype("u4").reshape(len(doc), -1) for c in ("after", "before"))
+        left, right, settled = np.zeros(len(doc), int), np.zeros(len(doc), int), np.zeros(len(doc), bool)
+        other = np.full(len(doc), np.iinfo(np.int64).max)
+        for step in range(1, min(NEIGHBOURS, len(doc) - 1) + 1):
+            i = np.flatnonzero((head[step:] == head[:-step]) & (doc[step:] != doc[:-step]))
+            same = (after[i] == after[i + step]).all(axis=1) & (before[i] == before[i + step]).all(axis=1)
+            settled[i[same]] = settled[i[same] + step] = True
+            r, l = HEAD + common(after[i], after[i + step]), common(before[i], before[i + step])
+            i, r, l = (x[r + l >= MIN_WORDS] for x in (i, r, l))
+            for own, its in ((i, i + step), (i + step, i)):
+                left[own], right[own] = np.maximum(left[own], l), np.maximum(right[own], r)
+                other[own] = np.minimum(other[own], doc[its])
+
+        starts = np.flatnonzero(np.r_[True, head[1:] != head[:-1]])
+        sizes = np.diff(np.r_[starts, len(doc)])
+        crowded = sizes > NEIGHBOURS + 1
+        crowded[[0, -1]] = True
+        alike = (head[1:] == head[:-1]) & (after[1:] == after[:-1]).all(axis=1) & (before[1:] == before[:-1]).all(axis=1)
+        between = np.r_[False, alike] & np.r_[alike, False]
+        more = np.repeat(crowded, sizes) & ~(settled & between)
+
+        hashes = windows(head[more], after[more], before[more])
+        ends = np.zeros(len(doc) + 1, np.int32)
+        ends[1:][more] = hashes.shape[1]
+        lists = pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32), pa.array(hashes.data.ravel(), mask=hashes.mask.ravel()))
+        found = batch_of(
+            MATCH, doc_id=doc, at=at, first=np.ma.array(at - left, mask=right == 0), last=at + right - 1, other_id=other, windows=lists
+        )
+        yield found.filter(pa.array((right > 0) | more))
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -131,26 +159,39 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
                 words, at, head = heads(text)
-                at = at[repeated(head)]
-                right, left = around(words, at)
-                texts = {"suffix": [x.tobytes() for x in right], "before": [x.tobytes() for x in left]}
-                yield batch_of(SCHEMA, doc_id=np.full(len(at), doc_id), at=at, **texts)
+                kept = repeated(head)
+                at, head = at[kept], head[kept]
+                texts = {c: [x.tobytes() for x in side] for c, side in zip(("after", "before"), around(words, at))}
+                yield batch_of(SUFFIX, doc_id=np.full(len(at), doc_id), at=at, head=head.view(np.int64), **texts)
 
     # dealing rows out by range reads them twice
-    found = written(docs.mapInArrow(suffixes, COLUMNS), "suffixes")
-    ordered = found.repartitionByRange("suffix", "doc_id").sortWithinPartitions("suffix", "doc_id", "at")
-    compared = written(ordered.mapInArrow(compare, COLUMNS), "suffix-matches")
-    # sixteen suffixes from each partition, however many documents there are
-    ends = compared.where("part is not null").repartition(1).sortWithinPartitions("suffix", "doc_id", "at")
-    found = compared.where("first is not null").unionByName(ends.mapInArrow(compare, COLUMNS).where("first is not null"))
-    return merged(found.select("doc_id", "first", "last", "other_id"))
+    found = written(docs.mapInArrow(suffixes, "doc_id long, at int, head long, after binary, before binary"), "suffixes")
+    order = ("head", "after", "before", "doc_id")
+    ordered = found.repartitionByRange(*order).sortWithinPartitions(*order)
+    columns = "doc_id long, at int, first int, last int, other_id long, windows array<long>"
+    compared = written(ordered.mapInArrow(compare, columns), "suffix-matches")
+    near = compared.where("first is not null").select("doc_id", "first", "last", "other_id")
+    return merged(near.unionByName(equal_windows(compared)))
+
+
+def equal_windows(compared: DataFrame) -> DataFrame:
+    """Matches of suffixes that share their head with too many others to compare them all."""
+    places = compared.select("doc_id", "at", F.posexplode("windows").alias("n", "window")).where("window is not null")
+    ends = places.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    first = F.col("at") - F.col("n")
+    return places.join(ends, "window").select(
+        "doc_id",
+        first.alias("first"),
+        (first + MIN_WORDS - 1).alias("last"),
+        F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low")).alias("other_id"),
+    )
 
 
 def merged(found: DataFrame) -> DataFrame:
     """Overlapping matches of a document as one."""
     order = Window.partitionBy("doc_id").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    groups = found.distinct().withColumn("new", F.coalesce((F.col("first") > reached).cast("int"), F.lit(1)))
+    groups = found.withColumn("new", F.coalesce((F.col("first") > reached).cast("int"), F.lit(1)))
     groups = groups.withColumn("n", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return groups.groupBy("doc_id", "n").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.min("other_id").alias("other_id")

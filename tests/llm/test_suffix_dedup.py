@@ -42,3 +42,26 @@ def test_odd_rows(spark, odd_docs, no_docs):
     text = " ".join(map(str, range(99)))
     same = spark.createDataFrame([row(3, text), row(3, text), row(None, text)], SCHEMA)
     assert suffix_dedup.shared_passages(same).count() == 0
+
+
+def test_a_match_among_many_others_with_the_same_passage(spark):
+    """Few documents also share the words before or after a passage that hundreds have."""
+    rng = random.Random(5)
+    common, lead, trail = words(rng, 40), words(rng, 30), words(rng, 30)
+    texts = {d: words(rng, 30) + common + words(rng, 30) for d in range(400)}
+    for d in (3, 390):
+        texts[d] = words(rng, 9) + lead + common + words(rng, 30)
+    for d in (7, 200):
+        texts[d] = words(rng, 9) + common + trail + words(rng, 9)
+    for d in (50, 350):
+        texts[d] = words(rng, 20) + lead[-5:] + common + trail[:5] + words(rng, 9)
+    texts[100] = (words(rng, 3) + common + lead[:7]) * 12
+    docs = spark.createDataFrame([row(d, " ".join(t)) for d, t in texts.items()], SCHEMA).repartition(4)
+    seen = {}
+    for d, t in texts.items():
+        for i in range(len(t) - 49):
+            seen.setdefault(tuple(t[i : i + 50]), set()).add((d, i))
+    expected = {(d, i + n) for places in seen.values() if len({d for d, _ in places}) > 1 for d, i in places for n in range(50)}
+    found = suffix_dedup.shared_passages(docs).collect()
+    assert {(r.doc_id, n) for r in found for n in range(r.first, r.last + 1)} == expected
+    assert {r.doc_id for r in found} == {3, 390, 7, 200, 50, 350}
