@@ -35,8 +35,8 @@ NEIGHBOURS = 8
 SUFFIX = pa.schema([
     ("doc_id", pa.int64()), ("at", pa.int32()), ("head", pa.int64()), ("after", pa.binary()), ("before", pa.binary()),
 ])
-#: What a suffix shares with its neighbours (null: nothing), and, where more suffixes than
-#: these share its head, the hashes of its windows.
+#: What a suffix shares with others of its batch (null: nothing), and, where other batches may
+#: have its head as well, the hashes of its windows.
 MATCH = pa.schema([
     ("doc_id", pa.int64()), ("at", pa.int32()), ("first", pa.int32()), ("last", pa.int32()), ("other_id", pa.int64()),
     ("windows", pa.list_(pa.int64())),
@@ -105,10 +105,10 @@ def windows(head: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ma.Ma
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each suffix's longest match on either side among its neighbours in sorted order.
 
-    Suffixes with one head are all compared with each other if they are few. Of more, or of
-    those that a batch may have cut in two, the windows are given as well. Between others
-    with the same words all round, a suffix needs none: the first and last of them, which
-    differ in doc_id if any do, stand for it.
+    Suffixes with one head are all compared with each other if they are few. Of more, the
+    windows are compared by hash too, and of those at either end of a batch, which others may
+    continue, windows are given. Between others with the same words all round, a suffix needs
+    none: the first and last of them, which differ in doc_id if any do, stand for it.
     """
     for batch in batches:
         doc, at, head = (batch[c].to_numpy() for c in ("doc_id", "at", "head"))
@@ -127,13 +127,33 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         starts = np.flatnonzero(np.r_[True, head[1:] != head[:-1]])
         sizes = np.diff(np.r_[starts, len(doc)])
-        crowded = sizes > NEIGHBOURS + 1
-        crowded[[0, -1]] = True
+        cut = np.zeros(len(sizes), bool)
+        cut[[0, -1]] = True
         alike = (head[1:] == head[:-1]) & (after[1:] == after[:-1]).all(axis=1) & (before[1:] == before[:-1]).all(axis=1)
         between = np.r_[False, alike] & np.r_[alike, False]
-        more = np.repeat(crowded, sizes) & ~(settled & between)
+        more = np.repeat(cut | (sizes > NEIGHBOURS + 1), sizes) & ~(settled & between)
 
         hashes = windows(head[more], after[more], before[more])
+        places = np.flatnonzero(~hashes.mask)
+        order = np.lexsort((doc[more][places // hashes.shape[1]], hashes.data.ravel()[places]))
+        row, n = np.flatnonzero(more)[places[order] // hashes.shape[1]], places[order] % hashes.shape[1]
+        value = hashes.data.ravel()[places[order]]
+        new = np.ones(len(value), bool)
+        new[1:] = value[1:] != value[:-1]
+        begin, end = np.flatnonzero(new), np.flatnonzero(np.roll(new, -1))
+        low, high = (np.repeat(doc[row[x]], end - begin + 1) for x in (begin, end))
+        its, shared = np.where(low == doc[row], high, low), low != high
+        np.maximum.at(left, row[shared], n[shared])
+        np.maximum.at(right, row[shared], MIN_WORDS - n[shared])
+        np.minimum.at(other, row[shared], its[shared])
+        # other batches need the windows without a match here, and two documents of each other one
+        asked = ~shared
+        asked[begin] = asked[end] = True
+        asked &= np.repeat(cut, sizes)[row]
+        hashes.mask.ravel()[places[order][~asked]] = True
+        more[more] = ~hashes.mask.all(axis=1)
+        hashes = hashes[~hashes.mask.all(axis=1)]
+
         ends = np.zeros(len(doc) + 1, np.int32)
         ends[1:][more] = hashes.shape[1]
         lists = pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32), pa.array(hashes.data.ravel(), mask=hashes.mask.ravel()))
@@ -175,7 +195,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
 
 def equal_windows(compared: DataFrame) -> DataFrame:
-    """Matches of suffixes that share their head with too many others to compare them all."""
+    """Matches of suffixes with a head that is in several batches."""
     places = compared.select("doc_id", "at", F.posexplode("windows").alias("n", "window")).where("window is not null")
     ends = places.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     first = F.col("at") - F.col("n")
