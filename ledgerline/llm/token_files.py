@@ -53,11 +53,21 @@ def worker_pieces(vocabulary: str) -> Pieces:
     """Ids of text without white space, by the tokenizers library.
 
     White space separates tokens and leaves none, so each piece between is encoded once in a
-    process, and kept from task to task.
+    process, and kept from task to task. Small ASCII letters alone are one word that the
+    tokenizer would not change or split, so they go straight to its model.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     library = Tokenizer.from_str(vocabulary)
-    return Pieces(lambda p: np.array(library.encode(p.decode(), add_special_tokens=False).ids, "<u4").tobytes())
+    model = library.model
+
+    def encode(piece: bytes) -> bytes:
+        if piece.isalpha() and piece.islower():
+            ids = [token.id for token in model.tokenize(piece.decode())]
+        else:
+            ids = library.encode(piece.decode(), add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    return Pieces(encode)
 
 
 def write(docs: DataFrame, path: str, end_id: int = 1, vocabulary: str | None = None) -> None:
