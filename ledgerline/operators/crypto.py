@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money_text, parse_number, percent_text
@@ -64,16 +64,22 @@ def transform_quotes(raw: DataFrame, as_of: dt.datetime | str | None = None) ->
     return transform_typed_quotes(typed, as_of)
 
 
-def transform_typed_quotes(typed: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Typed quotes to ``crypto_prices`` rows; NaN becomes NULL, quotes without a price are dropped."""
+def transform_typed_quotes(
+    typed: DataFrame, as_of: dt.datetime | str | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Typed quotes to ``crypto_prices`` rows; NaN becomes NULL, quotes without a price are dropped.
+
+    Columns named in ``extra`` are carried along.
+    """
     clean = typed.select(
         "timestamp",
         "crypto_id",
         *[_no_nan(c).alias(c) for c in ("price_usd", "market_cap", "volume_24h", "change_24h")],
+        *extra,
     ).where(F.col("price_usd").isNotNull())
     return clean.withColumns(
         {"price_category": price_category("price_usd"), "transformed_at": as_of_column(as_of)}
-    ).select(*CRYPTO_PRICE_COLUMNS)
+    ).select(*CRYPTO_PRICE_COLUMNS, *extra)
 
 
 def latest_quote(prices: DataFrame) -> DataFrame:
@@ -133,3 +139,30 @@ def quote_cards(latest: DataFrame) -> DataFrame:
         percent_text("change_24h").alias("change_text"),
         (F.col("change_24h") >= 0).alias("up"),
     )
+
+
+def daily_bars(history: DataFrame) -> DataFrame:
+    """One bar per coin and UTC day from overlapping price histories, with stock-like indicators.
+
+    Of prices with the same coin and time, the one landed first counts. Frames count the days
+    present; a coin's days are bounded by the calendar.
+    """
+    known = history.where(F.col("timestamp").isNotNull() & F.col("price").isNotNull())
+    points = known.groupBy("crypto_id", "timestamp").agg(F.min_by("price", F.struct("payload_id", "pos")).alias("price"))
+    bars = points.groupBy("crypto_id", F.to_date("timestamp").alias("date")).agg(
+        F.min_by("price", "timestamp").alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", "timestamp").alias("close"),
+        F.count("price").alias("points"),
+    )
+    days = Window.partitionBy("crypto_id").orderBy("date")
+    month = days.rowsBetween(-29, 0)
+    with_return = bars.withColumn("daily_return", F.try_divide("close", F.lag("close").over(days)) - 1)
+    return with_return.withColumns(
+        {
+            "ma_7": F.avg("close").over(days.rowsBetween(-6, 0)),
+            "ma_30": F.avg("close").over(month),
+            "volatility_30d": F.stddev_samp("daily_return").over(month),
+        }
+    )

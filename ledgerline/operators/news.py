@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import KEYWORDS, keyword_flags, strip_unicode
@@ -129,3 +129,30 @@ def sentiment_distribution(counts: DataFrame) -> DataFrame:
         "s.count",
         F.try_divide(F.col("s.count").cast("double"), F.col("_total").cast("double")).alias("share"),
     )
+
+
+def keyword_returns(news: DataFrame, bars: DataFrame, max_days: int = 7) -> DataFrame:
+    """How a symbol's price moved on the next trading day after headlines with each keyword.
+
+    Each bar is filed under the days it is the next bar of (``max_days`` at most), so headlines
+    find theirs by an equality join.
+    """
+    previous = F.lag("date").over(Window.partitionBy("symbol").orderBy("date"))
+    earliest = F.greatest(previous, F.date_sub("date", max_days))
+    after = bars.select("symbol", "date", "daily_return", earliest.alias("_from")).select(
+        "symbol", F.explode(F.sequence("_from", F.date_sub("date", 1))).alias("_day"), F.col("daily_return").alias("_r")
+    )
+    seen = news.withColumn("_day", F.to_date("scraped_at")).join(after, ["symbol", "_day"], "left")
+    r = F.col("_r")
+
+    def figures(keyword: str, flag: Column) -> Column:
+        return F.struct(
+            F.lit(keyword).alias("keyword"),
+            F.count_if(flag).alias("headlines"),
+            F.count(F.when(flag, r)).alias("reactions"),
+            F.avg(F.when(flag, r)).alias("mean_return"),
+            F.avg(F.when(flag & r.isNotNull(), (r > 0).cast("double"))).alias("up_share"),
+        )
+
+    rows = [figures(k, F.col(f"has_{k}")) for k in KEYWORDS] + [figures("any", F.lit(True))]
+    return seen.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))

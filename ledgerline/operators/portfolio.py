@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import money_text
+from ledgerline.functions import money_text, strip_unicode
 from ledgerline.session import as_of_column, as_of_value
 
 USER_PORTFOLIO_COLUMNS = (
@@ -128,3 +128,38 @@ def allocation_by_user(portfolio: DataFrame) -> DataFrame:
     grouped = portfolio.groupBy("user_id", "symbol").agg(F.sum("cost_basis").alias("cost_basis"))
     user_total = F.sum("cost_basis").over(Window.partitionBy("user_id"))
     return grouped.select("user_id", "symbol", "cost_basis", F.try_divide(F.col("cost_basis"), user_total).alias("share"))
+
+
+def market_value(portfolio: DataFrame, bars: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Every lot at the latest stored close or coin price, and its gain over cost.
+
+    Users type symbols freely, so case and padding are ignored. A lot without a price keeps
+    its row with NULL values.
+    """
+    closes = bars.groupBy(F.lit("stock").alias("_kind"), F.col("symbol").alias("_key")).agg(
+        F.max(F.struct("date", F.col("close").alias("price"))).alias("_p")
+    )
+    coins = quotes.groupBy(F.lit("crypto").alias("_kind"), F.col("crypto_id").alias("_key")).agg(
+        F.max(F.struct("timestamp", F.col("price_usd").alias("price"))).alias("_p")
+    )
+    prices = closes.select("_kind", "_key", "_p.price", F.col("_p.date").alias("price_date")).unionByName(
+        coins.select("_kind", "_key", "_p.price", F.to_date("_p.timestamp").alias("price_date"))
+    )
+    kind, symbol = F.lower(strip_unicode("asset_type")), strip_unicode("symbol")
+    key = F.when(kind == "stock", F.upper(symbol)).when(kind == "crypto", F.lower(symbol))
+    lots = portfolio.withColumns({"_kind": kind, "_key": key}).join(prices, ["_kind", "_key"], "left")
+    valued = lots.withColumn("market_value", F.col("quantity") * F.col("price"))
+    valued = valued.withColumn("gain", F.col("market_value") - F.col("cost_basis"))
+    return valued.select(
+        "holding_id",
+        "user_id",
+        "symbol",
+        "asset_type",
+        "quantity",
+        "cost_basis",
+        "price",
+        "price_date",
+        "market_value",
+        "gain",
+        (F.try_divide("gain", "cost_basis") * 100).alias("gain_pct"),
+    )

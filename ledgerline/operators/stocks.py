@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_number, parse_whole_number
-from ledgerline.operators.rolling import DEFAULT_SEGMENT_ROWS, segment_with_halo
+from ledgerline.operators.rolling import DEFAULT_SEGMENT_ROWS, ordered_position, segment_with_halo
 from ledgerline.session import as_of_column, as_of_value
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -332,3 +332,64 @@ def price_series(prices: DataFrame) -> DataFrame:
     pos = F.row_number().over(Window.partitionBy("symbol").orderBy("date")).cast("bigint")
     series = prices.select("symbol", pos.alias("pos"), "date", "close", "ma_7", "ma_30")
     return series.orderBy("symbol", "pos")
+
+
+# Upkeep of the stored history
+
+
+def missing_ranges(bars: DataFrame) -> DataFrame:
+    """Runs of trading days on which a symbol has no bar between its first and last one.
+
+    A trading day is one on which any symbol has a bar, so the calendar comes from the bars
+    and bounds both windows.
+    """
+    calendar = Window.orderBy("date")
+    days = bars.select("date").distinct().select(
+        "date",
+        F.row_number().over(calendar).alias("_n"),
+        F.lag("date").over(calendar).alias("_before"),
+        F.lead("date").over(calendar).alias("_after"),
+    )
+    own = Window.partitionBy("symbol").orderBy("date")
+    steps = bars.select("symbol", "date").distinct().join(days, "date").select(
+        "symbol",
+        F.col("_after").alias("gap_start"),
+        F.lead("_before").over(own).alias("gap_end"),
+        (F.lead("_n").over(own) - F.col("_n") - 1).cast("bigint").alias("missing_days"),
+    )
+    return steps.where("missing_days > 0")
+
+
+def revisions(valid: DataFrame) -> DataFrame:
+    """Bars that arrived with different closes: the first one, which is stored, and the latest."""
+    seq = F.col("ingest_seq")
+    arrived = valid.groupBy("symbol", "date").agg(
+        F.min_by("close", seq).alias("stored_close"),
+        F.max_by("close", seq).alias("latest_close"),
+        F.count_distinct("close").cast("bigint").alias("closes"),
+        F.max_by("extraction_timestamp", seq).alias("latest_fetch"),
+    )
+    change = (F.col("latest_close") - F.col("stored_close")) / F.col("stored_close") * 100
+    return arrived.where("closes > 1").withColumn("change_pct", change)
+
+
+def combine_batches(bars: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Bars of the listed symbols (default: all) as one dataset, numbered from 0 without gaps.
+
+    The order is that of the list, then payload_id and pos. A symbol listed twice brings its
+    bars twice. Counts give each symbol and body its first number, so no task sorts them all.
+    """
+    spark = bars.sparkSession
+    if symbols is None:
+        place = F.row_number().over(Window.orderBy("symbol")).cast("bigint")
+        listed = bars.select("symbol").distinct().select(place.alias("_place"), "symbol")
+    else:
+        listed = spark.createDataFrame(list(enumerate(symbols)), "_place bigint, symbol string")
+    rows = bars.join(listed, "symbol")
+    earlier = Window.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_place").count().select("_place", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    numbered = ordered_position(rows, ["_place"], F.col("payload_id"), ["pos"], "_pos").join(starts, "_place")
+    return numbered.select(
+        (F.col("_start") + F.col("_pos") - 1).alias("row_no"),
+        "payload_id", "pos", "date", "symbol", *PRICE_COLUMNS, "volume", "extraction_timestamp",
+    )

@@ -507,6 +507,65 @@ WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
   AND NOT json_exists(body, '$."Time Series (Daily)"')"""
 
 
+STOCK_MISSING_RANGES_SQL = (
+    _with(STOCK_CHAIN)
+    + """, days AS (SELECT DISTINCT date FROM stock_prices),
+spans AS (SELECT symbol, min(date) AS a, max(date) AS b FROM stock_prices GROUP BY symbol),
+marked AS (
+  SELECT s.symbol, d.date, p.date IS NULL AS gap,
+         count(p.date) OVER (PARTITION BY s.symbol ORDER BY d.date) AS run
+  FROM spans s JOIN days d ON d.date BETWEEN s.a AND s.b
+  LEFT JOIN stock_prices p ON p.symbol = s.symbol AND p.date = d.date
+)
+SELECT symbol, min(date) AS gap_start, max(date) AS gap_end, count(*) AS missing_days
+FROM marked WHERE gap GROUP BY symbol, run"""
+)
+
+STOCK_BAR_REVISIONS_SQL = (
+    _with(TYPED_BARS, FILLED_BARS)
+    + """
+SELECT symbol, date, arg_min(close, ingest_seq) AS stored_close, arg_max(close, ingest_seq) AS latest_close,
+       count(DISTINCT close) AS closes, arg_max(extraction_timestamp, ingest_seq) AS latest_fetch,
+       (arg_max(close, ingest_seq) - arg_min(close, ingest_seq)) / arg_min(close, ingest_seq) * 100 AS change_pct
+FROM filled_bars WHERE close > 0 AND volume >= 0
+GROUP BY symbol, date HAVING count(DISTINCT close) > 1"""
+)
+
+PORTFOLIO_MARKET_VALUE_SQL = (
+    _with(STOCK_CHAIN, CRYPTO_PRICES, USER_PORTFOLIO)
+    + f""", latest AS (
+  SELECT 'stock' AS kind, symbol AS name, close AS price, date AS price_date FROM stock_prices
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) = 1
+  UNION ALL
+  SELECT 'crypto', crypto_id, price_usd, CAST(timestamp AS DATE) FROM crypto_prices
+  QUALIFY row_number() OVER (PARTITION BY crypto_id ORDER BY timestamp DESC, price_usd DESC) = 1
+)
+SELECT holding_id, user_id, symbol, asset_type, quantity, cost_basis, price, price_date,
+       quantity * price AS market_value, quantity * price - cost_basis AS gain,
+       (quantity * price - cost_basis) / nullif(cost_basis, 0) * 100 AS gain_pct
+FROM user_portfolio LEFT JOIN latest ON kind = lower({_strip('asset_type')})
+  AND name = CASE kind WHEN 'stock' THEN upper({_strip('symbol')}) ELSE lower({_strip('symbol')}) END"""
+)
+
+NEWS_KEYWORD_RETURNS_SQL = (
+    _with(STOCK_CHAIN, MARKET_NEWS)
+    + """, reactions AS (
+  SELECT n.*, CASE WHEN p.date <= CAST(n.scraped_at AS DATE) + 7 THEN p.daily_return END AS r
+  FROM (SELECT *, CAST(scraped_at AS DATE) + 1 AS next_day FROM market_news) n
+  LEFT JOIN LATERAL (
+    SELECT date, daily_return FROM stock_prices s
+    WHERE s.symbol = n.symbol AND s.date >= n.next_day ORDER BY date LIMIT 1
+  ) p ON true
+)
+"""
+    + " UNION ALL ".join(
+        f"SELECT '{k}' AS keyword, count(*) AS headlines, count(r) AS reactions, avg(r) AS mean_return, "
+        f"avg(CASE WHEN r > 0 THEN 1.0 WHEN r IS NOT NULL THEN 0.0 END) AS up_share FROM reactions WHERE {flag}"
+        for k, flag in [*((k, f"has_{k}") for k in KEYWORDS), ("any", "true")]
+    )
+)
+
+
 # Queries whose row order is part of the result.
 ORDERED = frozenset(
     {

@@ -40,7 +40,7 @@ def _count(df: DataFrame) -> int:
     return int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"])
 
 
-def _staged(rows: DataFrame, label: str) -> DataFrame:
+def staged(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` as a table in the shared scratch folder, so that they are computed only once."""
     path = new_run_folder(rows.sparkSession, label)
     rows.write.parquet(path)
@@ -80,7 +80,7 @@ def load_tables(
     first = first_attempt(warehouse, run_id)
     loaded, yielded = dict.fromkeys(TABLE_ORDER, 0), 0
     for table, rows in transformed.items():
-        rows = _staged(rows, table)
+        rows = staged(rows, table)
         yielded += _count(rows)
         if table == "user_portfolio":
             loaded[table] = warehouse.replace(table, rows, rejects_folder(warehouse, table, run_id))
@@ -205,8 +205,8 @@ def daily_market_etl(
     """
     started = time.monotonic()
     run_id = run_id or uuid.uuid4().hex
-    bars = _staged(typed_bars_from_bodies(bar_bodies), "parsed-bars")
-    quotes = _staged(payloads.quote_rows(quote_bodies).drop("payload_id"), "parsed-quotes")
+    bars = staged(typed_bars_from_bodies(bar_bodies), "parsed-bars")
+    quotes = staged(payloads.quote_rows(quote_bodies).drop("payload_id"), "parsed-quotes")
     extracted = {"stock_prices": _count(bars), "crypto_prices": _count(quotes)}
     if not extracted["stock_prices"]:
         raise EmptyFeedError("no stock bars extracted")
@@ -219,7 +219,7 @@ def daily_market_etl(
         "crypto_prices": crypto.transform_typed_quotes(quotes, as_of),
     }
     if news_pages is not None:
-        found = _staged(headlines.staged_headlines(news_pages), "parsed-headlines")
+        found = staged(headlines.staged_headlines(news_pages), "parsed-headlines")
         extracted["market_news"] = _count(found)
         transformed["market_news"] = news.transform_news(found, as_of)
     if holdings is not None:

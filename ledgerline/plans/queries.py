@@ -543,3 +543,53 @@ def stock_history_from_warehouse(spark: SparkSession, data_dir: str) -> DataFram
     wh.create_tables()
     wh.append_keyed("stock_prices", stock_prices(spark, data_dir))
     return stocks.history(wh.read("stock_prices"), range_name="Last 30 Days")
+
+
+# Figures across feeds, and upkeep of the stored history
+
+
+def _stored_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stocks.stored_bars(_read(spark, data_dir, "raw_bars"), "close")
+
+
+def stock_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days that a backfill should fetch again, as ranges per symbol."""
+    return stocks.missing_ranges(_stored_closes(spark, data_dir))
+
+
+def stock_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars whose close the feed has changed since."""
+    filled = stocks.fill_missing(stocks.coerce_bars(_read(spark, data_dir, "raw_bars")))
+    return stocks.revisions(stocks.validate(filled))
+
+
+def stock_batches_union(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """All landed bar batches as one numbered dataset; each body is parsed once."""
+    bars = jobs.staged(payloads.bar_rows(_read(spark, data_dir, "bar_bodies")), "bar-batches")
+    return stocks.combine_batches(bars, symbols)
+
+
+def crypto_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crypto.daily_bars(payloads.history_rows(_read(spark, data_dir, "history_bodies")))
+
+
+def crypto_prices_append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged quotes, then quotes from landed bodies that also name their body."""
+    wh = _warehouse(spark, "crypto-columns")
+    wh.create_tables()
+    wh.append_run("crypto_prices", crypto_prices(spark, data_dir), "staged")
+    landed = payloads.quote_rows(_read(spark, data_dir, "quote_bodies"))
+    wh.append_run("crypto_prices", crypto.transform_typed_quotes(landed, extra=("payload_id",)), "landed")
+    return wh.read("crypto_prices").select(*crypto.CRYPTO_PRICE_COLUMNS, "payload_id")
+
+
+def portfolio_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lot at the latest stored price."""
+    return portfolio.market_value(
+        user_portfolio(spark, data_dir), _stored_closes(spark, data_dir), crypto_prices(spark, data_dir)
+    )
+
+
+def news_keyword_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next trading day's return after headlines with each market keyword."""
+    return news.keyword_returns(market_news(spark, data_dir), stock_prices(spark, data_dir))
