@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from ledgerline.llm.bpe import id_lists, vocabulary_text
+from ledgerline.llm.bpe import id_lists, printable_bytes, vocabulary_text
 from ledgerline.llm.common import Pieces, utf8
 
 #: Ids in a block, and in a chunk (a longer document has a chunk of its own).
 BLOCK = 1 << 16
 CHUNK = 1 << 20
 
+#: The first character after the blocks of Latin letters.
+LATIN_END = "\u0250"
+
 CHUNKS = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
@@ -53,18 +56,20 @@ def worker_pieces(vocabulary: str) -> Pieces:
     """Ids of text without white space, by the tokenizers library.
 
     White space separates tokens and leaves none, so each piece between is encoded once in a
-    process, and kept from task to task. Small ASCII letters alone are one word that the
-    tokenizer would not change or split, so they go straight to its model.
+    process, and kept from task to task. Latin letters alone are one word that the tokenizer
+    would only put in lower case, so they go straight to its model.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     library = Tokenizer.from_str(vocabulary)
-    model = library.model
+    model, letters = library.model, dict(enumerate(printable_bytes()))
 
     def encode(piece: bytes) -> bytes:
-        if piece.isalpha() and piece.islower():
-            ids = [token.id for token in model.tokenize(piece.decode())]
+        text = piece.decode()
+        word = text.lower()
+        if word.isalpha() and max(word) < LATIN_END:
+            ids = [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(letters))]
         else:
-            ids = library.encode(piece.decode(), add_special_tokens=False).ids
+            ids = library.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     return Pieces(encode)

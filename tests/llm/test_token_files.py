@@ -9,6 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ledgerline.llm import token_files
+from ledgerline.llm.bpe import vocabulary_text
 from tests.llm.conftest import SCHEMA, row
 
 
@@ -37,3 +38,13 @@ def test_files_hold_all_ids_in_order(spark, odd_docs, tmp_path, monkeypatch):
 def test_empty_table(spark, no_docs, tmp_path):
     token_files.write(no_docs, str(tmp_path / "t"))
     assert token_files.read(spark, str(tmp_path / "t")).count() == 0
+
+
+def test_pieces_are_encoded_as_by_the_library():
+    """Every Latin letter and symbol, alone and within made-up words."""
+    vocabulary = vocabulary_text(None)
+    library, pieces = Tokenizer.from_str(vocabulary), token_files.worker_pieces(vocabulary)
+    signs = [chr(c) for c in range(33, 0x260) if not 0x7F <= c <= 0xA0]
+    for word in signs + [f"Ab{c}" for c in signs] + [f"{c}re{c}," for c in signs] + ["ΟΔΟΣ", "ПРИВЕТ", "İstanbul", "e\u0301te"]:
+        ids = np.frombuffer(pieces[word.encode()], "<u4").tolist()
+        assert ids == library.encode(word, add_special_tokens=False).ids, word
