@@ -1,16 +1,17 @@
 """Passages that documents share, found with a sparse suffix array over words.
 
-Only suffixes that start at a minimiser are kept: the word run with the smallest hash in
-each stretch of STRETCH runs, so equal passages keep suffixes at equal places. The suffixes
-of all documents are sorted across the cluster and each is compared with its neighbours;
-matches are extended to the right along the suffix and to the left along the words before
-it. Every match of at least MIN_WORDS words has such a suffix within its first STRETCH
-words, and from there the words on either side decide its whole extent.
+Every window of MIN_WORDS words belongs to one suffix: the one that starts at the word run
+with the smallest hash among the window's first STRETCH runs. Equal windows so belong to
+suffixes that start alike, at equal places. The suffixes of all documents are sorted across
+the cluster, which brings those with equal beginnings (heads) together, each with the words
+around its head that its windows reach.
 
 A count-min sketch of suffix heads first drops suffixes that occur in a single document.
-Sorting by whole suffixes spreads even a very common passage over many tasks. Where a passage
-is too common to compare all its suffixes, their windows are grouped by hash as well, so that
-none is missed.
+Sorting by whole suffixes spreads even a very common passage over many tasks; windows of a
+head that several tasks have are settled between them afterwards.
+
+All documents with a window are tied to the smallest of them, so none of them is lost and
+a passage with many copies makes one row for each, not one for each pair.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,18 +31,23 @@ from ledgerline.llm.sketch import Repeats, repeats
 MIN_WORDS, RUN, STRETCH = 50, 5, 25
 #: A suffix's first words that any match of MIN_WORDS shares, and words kept on either side of them.
 HEAD, BESIDE = MIN_WORDS - STRETCH + 1, STRETCH - 1
-#: Neighbours on either side in the sorted order that a suffix is compared with.
-NEIGHBOURS = 8
+#: Suffixes with one head that a task compares at once.
+HELD = 50_000
 
 SUFFIX = pa.schema([
     ("doc_id", pa.int64()), ("at", pa.int32()), ("head", pa.int64()), ("after", pa.binary()), ("before", pa.binary()),
 ])
-#: What a suffix shares with others of its batch (null: nothing), and, where other batches may
-#: have its head as well, the hashes of its windows.
+#: A match; or a window that other tasks may have as well, with the words it has before the head
+#: and its smallest and largest document here; or the suffixes that have the windows of a number.
 MATCH = pa.schema([
-    ("doc_id", pa.int64()), ("at", pa.int32()), ("first", pa.int32()), ("last", pa.int32()), ("other_id", pa.int64()),
-    ("windows", pa.list_(pa.int64())),
+    ("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("other_id", pa.int64()),
+    ("number", pa.int64()), ("window", pa.int64()), ("n", pa.int32()), ("low", pa.int64()), ("high", pa.int64()),
+    ("docs", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())),
 ])
+MATCHES = (
+    "doc_id long, first int, last int, other_id long, number long, window long, n int, low long, high long, "
+    "docs array<long>, places array<int>"
+)
 
 
 def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -61,32 +68,33 @@ def minimisers(runs: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
     return np.flatnonzero(sliding(smallest, stretch, np.maximum) == runs)
 
 
-def heads(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, suffix positions, and the hash of each suffix's head."""
+def suffixes_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, suffix positions, the hash of each suffix's head, and the most and the
+    fewest words that its windows have before the head."""
     words = word_hashes(text.split())
-    at, whole = minimisers(window_hashes(words, RUN)), window_hashes(words, HEAD)
-    at = at[at < len(whole)]
-    return words, at, whole[at]
-
-
-def around(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    n = len(words) - MIN_WORDS + 1
+    if n <= 0:
+        return words, np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
+    runs, low = window_hashes(words, RUN), np.uint64(0xFFFFFFFF)
+    # of equal runs the first one counts
+    owner = (sliding(runs & ~low | np.arange(len(runs), dtype=np.uint64), STRETCH, np.minimum)[:n] & low).astype(np.int64)
+    begin = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+    at = owner[begin]
+    return words, at, window_hashes(words, HEAD)[at], np.stack([at - begin, at - np.r_[begin[1:], n] + 1])
+
+
+def around(words: np.ndarray, at: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of the words that follow the head at each position, and of those before
-    it, nearest first; 0 beyond the text."""
-    edge = np.zeros(BESIDE, ">u4")
+    it, nearest first; 0 beyond its windows."""
+    edge, step = np.zeros(BESIDE, ">u4"), np.arange(BESIDE)
     padded = np.concatenate([edge, np.maximum((words >> np.uint64(32)).astype(">u4"), 1), edge])
-    at = at[:, None] + BESIDE
-    return padded[at + HEAD + np.arange(BESIDE)], padded[at - 1 - np.arange(BESIDE)]
-
-
-def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading values each two rows share; 0 marks an end."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
+    at, (most, fewest) = at[:, None] + BESIDE, reach[:, :, None]
+    return padded[at + HEAD + step] * (step < BESIDE - fewest), padded[at - 1 - step] * (step < most)
 
 
 def windows(head: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ma.MaskedArray:
     """A hash of each window of MIN_WORDS words that has the head in it, by the number of its
-    words before the head; masked where the text ends earlier."""
+    words before the head; masked where the window belongs to another suffix."""
 
     def leading(words: np.ndarray) -> np.ndarray:
         out = np.zeros((len(words), BESIDE + 1), np.uint64)
@@ -102,117 +110,131 @@ def windows(head: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ma.Ma
     return np.ma.array(hashes.view(np.int64), mask=~(inside(before) & inside(after)[:, ::-1]))
 
 
-def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each suffix's longest match on either side among its neighbours in sorted order.
-
-    Suffixes with one head are all compared with each other if they are few. Of more, the
-    windows are compared by hash too, and of those at either end of a batch, which others may
-    continue, windows are given. Between others with the same words all round, a suffix needs
-    none: the first and last of them, which differ in doc_id if any do, stand for it.
-    """
+def whole_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """The sorted suffixes in parts that end where a head does, each with the heads that other
+    parts or tasks may have as well."""
+    held, cut = None, None
     for batch in batches:
+        if not len(batch):
+            continue
+        held = pa.concat_batches([held, batch]) if held else batch
+        head = held["head"].to_numpy()
+        cut = head[0] if cut is None else cut
+        last = int(np.searchsorted(head, head[-1]))
+        if last:
+            yield held.slice(0, last), [cut]
+            held = held.slice(last)
+        elif len(held) > HELD:
+            cut = head[0]
+            yield held, [cut]
+            held = None
+    if held:
+        yield held, [cut, held["head"][0].as_py()]
+
+
+def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Matches of suffixes with equal heads, and the windows of heads that other tasks may have."""
+    number = TaskContext.get().partitionId() << 40
+    for batch, cut in whole_heads(batches):
         doc, at, head = (batch[c].to_numpy() for c in ("doc_id", "at", "head"))
         after, before = (np.frombuffer(b"".join(batch[c].to_pylist()), ">u4").astype("u4").reshape(len(doc), -1) for c in ("after", "before"))
-        left, right, settled = np.zeros(len(doc), int), np.zeros(len(doc), int), np.zeros(len(doc), bool)
-        other = np.full(len(doc), np.iinfo(np.int64).max)
-        for step in range(1, min(NEIGHBOURS, len(doc) - 1) + 1):
-            i = np.flatnonzero((head[step:] == head[:-step]) & (doc[step:] != doc[:-step]))
-            same = (after[i] == after[i + step]).all(axis=1) & (before[i] == before[i + step]).all(axis=1)
-            settled[i[same]] = settled[i[same] + step] = True
-            r, l = HEAD + common(after[i], after[i + step]), common(before[i], before[i + step])
-            i, r, l = (x[r + l >= MIN_WORDS] for x in (i, r, l))
-            for own, its in ((i, i + step), (i + step, i)):
-                left[own], right[own] = np.maximum(left[own], l), np.maximum(right[own], r)
-                other[own] = np.minimum(other[own], doc[its])
-
-        starts = np.flatnonzero(np.r_[True, head[1:] != head[:-1]])
-        sizes = np.diff(np.r_[starts, len(doc)])
-        cut = np.zeros(len(sizes), bool)
-        cut[[0, -1]] = True
-        alike = (head[1:] == head[:-1]) & (after[1:] == after[:-1]).all(axis=1) & (before[1:] == before[:-1]).all(axis=1)
-        between = np.r_[False, alike] & np.r_[alike, False]
-        more = np.repeat(cut | (sizes > NEIGHBOURS + 1), sizes) & ~(settled & between)
-
-        hashes = windows(head[more], after[more], before[more])
-        places = np.flatnonzero(~hashes.mask)
-        order = np.lexsort((doc[more][places // hashes.shape[1]], hashes.data.ravel()[places]))
-        row, n = np.flatnonzero(more)[places[order] // hashes.shape[1]], places[order] % hashes.shape[1]
-        value = hashes.data.ravel()[places[order]]
-        new = np.ones(len(value), bool)
-        new[1:] = value[1:] != value[:-1]
-        begin, end = np.flatnonzero(new), np.flatnonzero(np.roll(new, -1))
-        low, high = (np.repeat(doc[row[x]], end - begin + 1) for x in (begin, end))
-        its, shared = np.where(low == doc[row], high, low), low != high
-        np.maximum.at(left, row[shared], n[shared])
-        np.maximum.at(right, row[shared], MIN_WORDS - n[shared])
-        np.minimum.at(other, row[shared], its[shared])
-        # other batches need the windows without a match here, and two documents of each other one
-        asked = ~shared
-        asked[begin] = asked[end] = True
-        asked &= np.repeat(cut, sizes)[row]
-        hashes.mask.ravel()[places[order][~asked]] = True
-        more[more] = ~hashes.mask.all(axis=1)
-        hashes = hashes[~hashes.mask.all(axis=1)]
-
-        ends = np.zeros(len(doc) + 1, np.int32)
-        ends[1:][more] = hashes.shape[1]
-        lists = pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32), pa.array(hashes.data.ravel(), mask=hashes.mask.ravel()))
-        found = batch_of(
-            MATCH, doc_id=doc, at=at, first=np.ma.array(at - left, mask=right == 0), last=at + right - 1, other_id=other, windows=lists
-        )
-        yield found.filter(pa.array((right > 0) | more))
+        hashes = windows(head, after, before)
+        place = np.flatnonzero(~hashes.mask)
+        value = hashes.data.ravel()[place]
+        order = np.argsort(value, kind="stable")
+        value, place = value[order], place[order]
+        row, n = np.divmod(place, hashes.shape[1])
+        begin = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
+        sizes, has = np.diff(np.r_[begin, len(value)]), doc[row]
+        low, high = (np.repeat(pick.reduceat(has, begin), sizes) for pick in (np.minimum, np.maximum))
+        elsewhere = np.isin(head, cut)[row]
+
+        # windows of a suffix that follow each other and have the same partner are one match
+        shared = np.flatnonzero((low != high) & ~elsewhere)
+        shared = shared[np.argsort(place[shared])]
+        row_, n_, other = row[shared], n[shared], np.where(low == has, high, low)[shared]
+        new = (row_[1:] != row_[:-1]) | (n_[1:] != n_[:-1] + 1) | (other[1:] != other[:-1])
+        start, end = np.flatnonzero(np.r_[True, new][: len(row_)]), np.flatnonzero(np.r_[new, True][: len(row_)])
+        own = row_[start]
+        yield batch_of(MATCH, doc_id=doc[own], first=at[own] - n_[end], last=at[own] - n_[start] + MIN_WORDS - 1, other_id=other[start])
+
+        # windows that the same suffixes have share a number
+        asked = np.flatnonzero(elsewhere[begin])
+        if len(asked):
+            marks = np.random.default_rng(0).integers(0, 1 << 63, len(doc), np.uint64)
+            _, one, group = np.unique(np.add.reduceat(marks[row], begin)[asked], return_index=True, return_inverse=True)
+            i = begin[asked]
+            yield batch_of(MATCH, number=number + group, window=value[i], n=n[i], low=low[i], high=high[i])
+            i, size = i[one], sizes[asked[one]]
+            ends = np.r_[0, np.cumsum(size)].astype(np.int32)
+            members = row[np.repeat(i - ends[:-1], size) + np.arange(ends[-1])]
+            docs, places = (pa.ListArray.from_arrays(ends, pa.array(x[members])) for x in (doc, at))
+            yield batch_of(MATCH, number=number + np.arange(len(one)), docs=docs, places=places)
+            number += len(one)
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, first, last and other_id: each stretch of words (by position, both included)
-    that lies in matches of MIN_WORDS words or more with other documents, one of which is
-    other_id.
+    """doc_id, first, last and other_id: the stretches of words (by position, both included)
+    that lie in windows of MIN_WORDS words which the document shares with other_id.
+
+    other_id is the smallest document that has the window, and for that one itself the
+    largest. So all documents with a window are linked through the smallest, and a document's
+    stretches with different partners may overlap.
 
     Null and short texts have none. Rows without a doc_id are left out; rows that repeat one
     are one document, so they do not match each other.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    shared = repeats(docs, lambda text: heads(text)[2])
+    shared = repeats(docs, lambda text: suffixes_of(text)[2])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = Repeats(shared)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
-                words, at, head = heads(text)
+                words, at, head, reach = suffixes_of(text)
                 kept = repeated(head)
                 at, head = at[kept], head[kept]
-                texts = {c: [x.tobytes() for x in side] for c, side in zip(("after", "before"), around(words, at))}
+                texts = {c: [x.tobytes() for x in side] for c, side in zip(("after", "before"), around(words, at, reach[:, kept]))}
                 yield batch_of(SUFFIX, doc_id=np.full(len(at), doc_id), at=at, head=head.view(np.int64), **texts)
 
     # dealing rows out by range reads them twice
     found = written(docs.mapInArrow(suffixes, "doc_id long, at int, head long, after binary, before binary"), "suffixes")
     order = ("head", "after", "before", "doc_id")
     ordered = found.repartitionByRange(*order).sortWithinPartitions(*order)
-    columns = "doc_id long, at int, first int, last int, other_id long, windows array<long>"
-    compared = written(ordered.mapInArrow(compare, columns), "suffix-matches")
-    near = compared.where("first is not null").select("doc_id", "first", "last", "other_id")
+    compared = written(ordered.mapInArrow(compare, MATCHES), "suffix-matches")
+    near = compared.where("doc_id is not null").select("doc_id", "first", "last", "other_id")
     return merged(near.unionByName(equal_windows(compared)))
 
 
 def equal_windows(compared: DataFrame) -> DataFrame:
-    """Matches of suffixes with a head that is in several batches."""
-    places = compared.select("doc_id", "at", F.posexplode("windows").alias("n", "window")).where("window is not null")
-    ends = places.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    first = F.col("at") - F.col("n")
-    return places.join(ends, "window").select(
+    """Matches of windows with a head that several tasks have.
+
+    The suffixes stay in the rows of the tasks that found them, so a very common window meets
+    others as one row from each task.
+    """
+    rows = compared.where("window is not null").select("window", "number", "n", "low", "high")
+    ends = rows.groupBy("window").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    # windows of a suffix that follow each other and have the same ends are one match
+    alike = ("number", "low", "high")
+    run = F.col("n") - F.row_number().over(Window.partitionBy(*alike).orderBy("n"))
+    known = rows.select("window", "number", "n").join(ends, "window").withColumn("run", run)
+    known = known.groupBy(*alike, "run").agg(F.min("n").alias("fewest"), F.max("n").alias("most"))
+    suffixes = compared.where("docs is not null").select("number", "docs", "places").join(known, "number")
+    each = suffixes.select("low", "high", "fewest", "most", F.inline(F.arrays_zip("docs", "places")).alias("doc_id", "at"))
+    return each.select(
         "doc_id",
-        first.alias("first"),
-        (first + MIN_WORDS - 1).alias("last"),
+        (F.col("at") - F.col("most")).alias("first"),
+        (F.col("at") - F.col("fewest") + MIN_WORDS - 1).alias("last"),
         F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low")).alias("other_id"),
     )
 
 
 def merged(found: DataFrame) -> DataFrame:
-    """Overlapping matches of a document as one."""
-    order = Window.partitionBy("doc_id").orderBy("first", "last")
+    """Overlapping matches of a document with the same partner as one."""
+    order = Window.partitionBy("doc_id", "other_id").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     groups = found.withColumn("new", F.coalesce((F.col("first") > reached).cast("int"), F.lit(1)))
     groups = groups.withColumn("n", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return groups.groupBy("doc_id", "n").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.min("other_id").alias("other_id")
-    ).drop("n")
+    return groups.groupBy("doc_id", "other_id", "n").agg(F.min("first").alias("first"), F.max("last").alias("last")).select(
+        "doc_id", "first", "last", "other_id"
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from ledgerline.llm import suffix_dedup
 from tests.llm.conftest import SCHEMA, row
 
@@ -65,3 +67,52 @@ def test_a_match_among_many_others_with_the_same_passage(spark):
     found = suffix_dedup.shared_passages(docs).collect()
     assert {(r.doc_id, n) for r in found for n in range(r.first, r.last + 1)} == expected
     assert {r.doc_id for r in found} == {3, 390, 7, 200, 50, 350}
+
+
+def overlapping(rng):
+    """Made-up texts: 5 and 9 share 140 words, parts of which lie in passages of 1 and 2."""
+    t, s = words(rng, 200), words(rng, 100)
+    return {5: t, 1: t[:100], 9: s + t[60:], 2: s[50:] + t[60:100]}
+
+
+def test_overlapping_passages_keep_every_partner(spark):
+    texts = overlapping(random.Random(3))
+    docs = spark.createDataFrame([row(d, " ".join(t)) for d, t in texts.items()], SCHEMA)
+    found = {tuple(r) for r in suffix_dedup.shared_passages(docs).collect()}
+    assert found == {(1, 0, 99, 5), (5, 0, 99, 1), (5, 60, 199, 9), (9, 100, 239, 5), (9, 50, 139, 2), (2, 0, 89, 9)}
+
+
+def test_every_window_is_tied_to_its_smallest_document(spark):
+    """Also where many tasks have a passage."""
+    rng = random.Random(4)
+    common = words(rng, 90)
+    texts = {d: words(rng, 5) + common[rng.randrange(30) : 60 + rng.randrange(30)] + words(rng, 5) for d in range(500)}
+    seen = {}
+    for d, t in texts.items():
+        for i in range(len(t) - 49):
+            seen.setdefault(tuple(t[i : i + 50]), []).append((d, i))
+    expected = set()
+    for places in seen.values():
+        low, high = min(places)[0], max(places)[0]
+        if low < high:
+            expected |= {(d, high if d == low else low, i + n) for d, i in places for n in range(50)}
+    docs = spark.createDataFrame([row(d, " ".join(t)) for d, t in texts.items()], SCHEMA).repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = suffix_dedup.shared_passages(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r.doc_id, r.other_id, n) for r in found for n in range(r.first, r.last + 1)} == expected
+
+
+def test_parts_end_where_a_head_does(monkeypatch):
+    """Only a head with very many suffixes is cut, and then named with each part."""
+    monkeypatch.setattr(suffix_dedup, "HELD", 5)
+    heads = [1, 1, 2, 2, 2, 3] + [4] * 17 + [5, 6, 6]
+    batches = [pa.record_batch({"head": pa.array(heads[i : i + 4], pa.int64())}) for i in range(0, len(heads), 4)]
+    parts = [(part["head"].to_pylist(), cut) for part, cut in suffix_dedup.whole_heads(iter(batches))]
+    assert sum((part for part, _ in parts), []) == heads
+    for head in range(1, 7):
+        inside = [cut for part, cut in parts if head in part]
+        assert len(inside) == 1 or all(head in cut for cut in inside)
+    assert 1 in parts[0][1] and 6 in parts[-1][1]
