@@ -71,7 +71,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stretch of 50 words or more that a document shares with another."""
+    """Every stretch of 50 words or more that a document shares with another, and whether that is an earlier one."""
     return suffix_dedup.shared_passages(table(spark, data_dir, "documents"))
 
 

@@ -16,7 +16,9 @@ a passage with many copies makes one row for each, not one for each pair.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -174,12 +176,13 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, first, last and other_id: the stretches of words (by position, both included)
-    that lie in windows of MIN_WORDS words which the document shares with other_id.
+    """doc_id, first, last, other_id and later: the stretches of words (by position, both
+    included) that lie in windows of MIN_WORDS words which the document shares with other_id.
 
     other_id is the smallest document that has the window, and for that one itself the
     largest. So all documents with a window are linked through the smallest, and a document's
-    stretches with different partners may overlap.
+    stretches with different partners may overlap. `later` says that other_id is smaller: an
+    earlier document has every window of the stretch.
 
     Null and short texts have none. Rows without a doc_id are left out; rows that repeat one
     are one document, so they do not match each other.
@@ -236,5 +239,31 @@ def merged(found: DataFrame) -> DataFrame:
     groups = found.withColumn("new", F.coalesce((F.col("first") > reached).cast("int"), F.lit(1)))
     groups = groups.withColumn("n", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return groups.groupBy("doc_id", "other_id", "n").agg(F.min("first").alias("first"), F.max("last").alias("last")).select(
-        "doc_id", "first", "last", "other_id"
+        "doc_id", "first", "last", "other_id", (F.col("other_id") < F.col("doc_id")).alias("later")
     )
+
+
+def without_later_copies(docs: DataFrame) -> DataFrame:
+    """The rows of docs, their texts without the words that lie in a window of MIN_WORDS words
+    which a document with a smaller doc_id has too.
+
+    Windows are judged on the input, so the first copy of each stays. Words keep the white
+    space before them. Rows without a doc_id are left out, and rows that repeat a doc_id should
+    repeat its text too: they are judged alike.
+    """
+    later = shared_passages(docs).where("later").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_later"))
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, later: pa.Array) -> pa.Array:
+        left = []
+        for text, stretches in zip(utf8(texts), later.to_pylist()):
+            words = re.findall(rb"\s*\S+", text)
+            stays = np.ones(len(words), bool)
+            for x in stretches or []:
+                stays[x["first"] : x["last"] + 1] = False
+            left.append(b"".join(compress(words, stays)).decode())
+        return pa.array(left, pa.string())
+
+    joined = docs.where("doc_id is not null").join(later, "doc_id", "left")
+    text = F.when(F.col("_later").isNull(), F.col("text")).otherwise(cut("text", "_later"))
+    return joined.withColumn("text", text).select(*docs.columns)

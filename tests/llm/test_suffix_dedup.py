@@ -78,7 +78,7 @@ def overlapping(rng):
 def test_overlapping_passages_keep_every_partner(spark):
     texts = overlapping(random.Random(3))
     docs = spark.createDataFrame([row(d, " ".join(t)) for d, t in texts.items()], SCHEMA)
-    found = {tuple(r) for r in suffix_dedup.shared_passages(docs).collect()}
+    found = {tuple(r)[:4] for r in suffix_dedup.shared_passages(docs).collect()}
     assert found == {(1, 0, 99, 5), (5, 0, 99, 1), (5, 60, 199, 9), (9, 100, 239, 5), (9, 50, 139, 2), (2, 0, 89, 9)}
 
 
@@ -116,3 +116,15 @@ def test_parts_end_where_a_head_does(monkeypatch):
         inside = [cut for part, cut in parts if head in part]
         assert len(inside) == 1 or all(head in cut for cut in inside)
     assert 1 in parts[0][1] and 6 in parts[-1][1]
+
+
+def test_the_first_copy_of_each_passage_stays(spark):
+    texts = overlapping(random.Random(3))
+    rows = [row(d, " ".join(t)) for d, t in texts.items()] + [row(20, None), row(21, " a\n b "), row(None, "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert all(r.later == (r.other_id < r.doc_id) for r in suffix_dedup.shared_passages(docs).collect())
+    left = suffix_dedup.without_later_copies(docs)
+    assert left.columns == docs.columns
+    found = {r.doc_id: r.text for r in left.collect()}
+    assert found.pop(20) is None and found.pop(21) == " a\n b "
+    assert {d: t.split() for d, t in found.items()} == {1: texts[1], 2: texts[2], 5: texts[5][100:], 9: texts[9][:50]}
