@@ -159,8 +159,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     order = F.xxhash64("doc_id")
     known = labels.where("doc_id is not null and quality is not null and toxic is not null")
     known = known.select("doc_id", (1 - F.col("quality")).alias("low"), "toxic").orderBy(order, "doc_id").limit(LABELLED)
-    free = docs.where("doc_id is not null").select("doc_id").orderBy(order, "doc_id").limit(UNLABELLED)
-    sample = known.unionByName(free.join(known, "doc_id", "left_anti"), allowMissingColumns=True)
+    others = docs.where("doc_id is not null").select("doc_id").join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti")
+    sample = known.unionByName(others.orderBy(order, "doc_id").limit(UNLABELLED), allowMissingColumns=True)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

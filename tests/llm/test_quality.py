@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import quality
 from tests.conftest import data_root
+from tests.llm.conftest import SCHEMA, row
 
 
 def scored(spark, docs, labels):
@@ -55,3 +56,14 @@ def test_odd_rows_and_few_labels(spark, odd_docs, no_docs, labelled):
     assert all(0 <= r.low_quality <= 1 and 0 <= r.toxic <= 1 for r in got)
     assert labelled or all(r.keep for r in got)
     assert scored(spark, no_docs, labels).count() == 0
+
+
+def test_labelled_documents_take_no_place_of_others(spark, monkeypatch):
+    """The documents that come first in the sample's order all have labels."""
+    monkeypatch.setattr(quality, "UNLABELLED", 5)
+    free, co_train = [], quality.co_train
+    monkeypatch.setattr(quality, "co_train", lambda views, y, own: free.append(int(np.isnan(y).sum())) or co_train(views, y, own))
+    docs = spark.createDataFrame([row(i, f"text {i % 7}") for i in range(60)], SCHEMA)
+    first = docs.orderBy(F.xxhash64("doc_id")).limit(40)
+    quality.train(docs, first.selectExpr("doc_id", "int(doc_id div 4 % 2) as quality", "0 as toxic"))
+    assert free == [5]
