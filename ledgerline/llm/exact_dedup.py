@@ -120,6 +120,8 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
 
     A row without a doc_id cannot be referred to and is left out.
     """
-    kept = duplicates(docs).where("kept and doc_id is not null").select("doc_id")
-    # both steps use the same partitioning: the second drops rows that repeat a doc_id
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    columns, own = docs.columns, ["doc_id", "_text_hash"]
+    docs = docs.where("doc_id is not null").withColumn("_text_hash", F.xxhash64("text"))
+    kept = duplicates(docs, carry=("_text_hash",)).where("kept").select(*own)
+    # both steps use the same partitioning: the second drops rows that repeat a doc_id and its text
+    return docs.join(kept, own, "left_semi").dropDuplicates(own).select(*columns)

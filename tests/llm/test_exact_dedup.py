@@ -34,5 +34,11 @@ def test_repeated_rows_null_ids_and_carried_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [5, 7]
 
 
+def test_rows_without_or_with_repeated_ids_lose_no_text(spark):
+    docs = spark.createDataFrame([row(None, "x  y"), row(1, "x y"), row(2, "a"), row(2, "b"), row(2, "b "), row(3, "a")], SCHEMA)
+    kept = exact_dedup.without_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, "x y"), (2, "a"), (2, "b ")]
+
+
 def test_empty_table(no_docs):
     assert exact_dedup.duplicates(no_docs).count() == 0
