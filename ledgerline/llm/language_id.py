@@ -23,6 +23,11 @@ from ledgerline.llm.common import LETTERS, utf8
 HIDDEN, SPAN, UNKNOWN = 12, 16, "und"
 
 
+def pieces(word: bytes) -> list[bytes]:
+    """The parts of a word that are run in one go each."""
+    return [word[i : i + SPAN] for i in range(0, len(word), SPAN)]
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -136,10 +141,10 @@ class Labeller:
         words.sort(key=len)
         for i in range(0, len(words), 4096):
             part = words[i : i + 4096]
-            pieces = [(k, w[j : j + SPAN]) for k, w in enumerate(part) for j in range(0, len(w), SPAN)]
-            p, mask, _ = self.network.labels([piece for _, piece in pieces])
+            parts = [(k, piece) for k, w in enumerate(part) for piece in pieces(w)]
+            p, mask, _ = self.network.labels([piece for _, piece in parts])
             summed = np.zeros((len(part), p.shape[2]), np.float32)
-            np.add.at(summed, [k for k, _ in pieces], (p * mask[:, :, None]).sum(axis=0))
+            np.add.at(summed, [k for k, _ in parts], (p * mask[:, :, None]).sum(axis=0))
             first = len(self.place)
             while first + len(part) > len(self.sums):
                 self.sums = np.concatenate([self.sums, np.zeros_like(self.sums)])
@@ -174,7 +179,7 @@ def train(docs: DataFrame, per_language: int = 300, piece: int = 600) -> Network
     rows = some.groupBy("lang", "slot").agg(F.min("text")).orderBy("lang", "slot").collect()
     languages = sorted({r[0] for r in rows})
     network = Network(languages or [UNKNOWN])
-    words = [(w[:SPAN], languages.index(r[0])) for r in rows for w in r[2].encode().translate(LETTERS).split()]
+    words = [(x, languages.index(r[0])) for r in rows for w in r[2].encode().translate(LETTERS).split() for x in pieces(w)]
     if len(languages) > 1 and words:
         network.train([w for w, _ in words], np.array([k for _, k in words]))
     return network

@@ -39,6 +39,15 @@ def test_held_out_documents(spark, medium_dir):
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
 
 
+def test_long_words_are_learnt_to_their_end(spark):
+    """Made-up languages whose words differ only after their first bytes."""
+    texts = {"x": "a" * 16 + "bcbc" * 8, "y": "a" * 16 + "dede" * 8}
+    docs = spark.createDataFrame([row(i, text, lang) for i, (lang, text) in enumerate(texts.items())], SCHEMA)
+    net = language_id.train(docs)
+    got = docs.select("lang", language_id.predict(spark, net, F.col("text")).alias("p")).select("lang", "p.*").collect()
+    assert all(r.lang_pred == r.lang and r.score > 0.7 for r in got)
+
+
 def test_odd_rows_and_empty_table(spark, odd_docs, no_docs):
     net = language_id.train(odd_docs)
     assert net.languages == ["en"]
