@@ -165,18 +165,23 @@ class Labeller:
         return out
 
 
-def train(docs: DataFrame, per_language: int = 300, piece: int = 600) -> Network:
-    """A network for the languages in docs (text, lang), from a bounded sample: for each
-    language up to `per_language` documents and of each a stretch of `piece` characters.
-
-    Rows without text or lang teach nothing; without any others the only label is UNKNOWN.
-    """
+def sample(docs: DataFrame, per_language: int, piece: int) -> DataFrame:
+    """lang, slot and text: for each language up to `per_language` documents, chosen by hash
+    whatever they begin with, and of each a stretch of `piece` characters."""
     place = F.xxhash64("text", "lang")
     start = F.pmod(place, F.greatest(F.length("text") - piece, F.lit(1))).cast("int") + 1
     some = docs.where("text is not null and lang is not null").select(
-        "lang", F.pmod(F.shiftright(place, 20), F.lit(per_language)).alias("slot"), F.substring("text", start, F.lit(piece)).alias("text")
+        "lang", place.alias("place"), F.pmod(F.shiftright(place, 20), F.lit(per_language)).alias("slot"), F.substring("text", start, F.lit(piece)).alias("text")
     )
-    rows = some.groupBy("lang", "slot").agg(F.min("text")).orderBy("lang", "slot").collect()
+    return some.groupBy("lang", "slot").agg(F.min_by("text", "place").alias("text"))
+
+
+def train(docs: DataFrame, per_language: int = 300, piece: int = 600) -> Network:
+    """A network for the languages in docs (text, lang), from a bounded sample of them.
+
+    Rows without text or lang teach nothing; without any others the only label is UNKNOWN.
+    """
+    rows = sample(docs, per_language, piece).orderBy("lang", "slot").collect()
     languages = sorted({r[0] for r in rows})
     network = Network(languages or [UNKNOWN])
     words = [(x, languages.index(r[0])) for r in rows for w in r[2].encode().translate(LETTERS).split() for x in pieces(w)]

@@ -48,6 +48,12 @@ def test_long_words_are_learnt_to_their_end(spark):
     assert all(r.lang_pred == r.lang and r.score > 0.7 for r in got)
 
 
+def test_the_sample_does_not_prefer_texts_by_their_beginning(spark):
+    docs = spark.createDataFrame([row(i, "\n" * (i % 2) + f"text {i}") for i in range(4000)], SCHEMA)
+    texts = [r.text for r in language_id.sample(docs, 100, 600).collect()]
+    assert len(texts) == 100 and 25 < sum(t.startswith("\n") for t in texts) < 75
+
+
 def test_odd_rows_and_empty_table(spark, odd_docs, no_docs):
     net = language_id.train(odd_docs)
     assert net.languages == ["en"]
