@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerline.llm import bpe, decontaminate, exact_dedup, language_id, quality, simhash, substring_dedup, suffix_dedup, token_files
+from ledgerline.llm import bpe, decontaminate, exact_dedup, language_id, quality, simhash, substring_dedup, suffix_dedup, token_files, whitening
 from ledgerline.llm.common import WHITE_SPACE, utf8
 from ledgerline.session import new_run_folder
 
@@ -101,3 +101,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality.score(spark, model, F.col("text"), F.col("lang"), F.col("source"))
     found = docs.select("doc_id", scores.alias("scores"))
     return found.select("doc_id", "scores.*", quality.good(F.col("scores")).alias("keep"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first 16 whitened components, with its squared distance from the mean.
+
+    Entries are counted in steps of 1/64 from a million up, so that sums over vectors are exact;
+    deviation is in units of those steps times the number of vectors, squared, and null where it
+    exceeds a long.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(64 * F.when(F.abs(c) < float("inf"), c.cast("double"))) + 1_000_000)
+    rows, found, error = whitening.whitened(table(spark, data_dir, "embeddings").select("vec_id", steps.alias("vector")))
+    n, sums = found.moments.n, F.lit(found.moments.sums)
+    apart = F.zip_with("vector", sums, lambda x, s: F.try_multiply(n * x - s, n * x - s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), F.try_add)
+    rows = rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("k", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("k") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(found.explained.tolist()).cast("array<double>"), F.col("k")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
