@@ -112,7 +112,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     steps = F.transform("embedding", lambda c: F.floor(64 * F.when(F.abs(c) < float("inf"), c.cast("double"))) + 1_000_000)
     rows, found, error = whitening.whitened(table(spark, data_dir, "embeddings").select("vec_id", steps.alias("vector")))
-    n, sums = found.moments.n, F.lit(found.moments.sums)
+    n, sums = found.moments.n, F.lit(found.moments.sums.tolist())
     apart = F.zip_with("vector", sums, lambda x, s: F.try_multiply(n * x - s, n * x - s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), F.try_add)
     rows = rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("k", "whitened"))
