@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerline.llm import bpe, decontaminate, exact_dedup, language_id, quality, simhash, substring_dedup, suffix_dedup, token_files, whitening
+from ledgerline.llm import bpe, decontaminate, exact_dedup, jaccard_join, language_id, quality, simhash, substring_dedup, suffix_dedup, token_files, whitening
 from ledgerline.llm.common import WHITE_SPACE, utf8
 from ledgerline.session import new_run_folder
 
@@ -46,6 +46,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the smallest doc_id of its group of similar documents."""
+    return jaccard_join.groups(table(spark, data_dir, "documents"))
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to files and check them in from there."""
     path = new_run_folder(spark, "token-files")
