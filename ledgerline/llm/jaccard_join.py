@@ -1,6 +1,6 @@
 """Similarity join of documents by the Jaccard index of their word shingles, exact and without all pairs.
 
-Every shingle is hashed into one of 64 groups, and the number of shingles in each group makes a
+Every shingle is hashed into one of 512 groups, and the number of shingles in each group makes a
 document a point. Two documents share at most the sum of the smaller of both numbers over all
 groups, so most pairs are ruled out by their points alone. The points of documents that may have
 a link lie in an R-tree, where the same bound, taken over the largest counts of two boxes, rules
@@ -11,8 +11,8 @@ has at least one that the other has too among a fixed share of its set, in one c
 each such shingle gets a tree of its own, and most are left with a single document. "Rare" is
 read off a table of fixed size; it only decides how many points a tree has, not what is found.
 
-Copies are one point. In a group of near copies every document is first compared with one other
-in each tree; the trees then skip all pairs that links have joined already.
+Copies are one point. Of a group of near copies each tree first proposes only as many pairs as
+join its points; the second search skips all pairs that links between those have joined.
 """
 
 from __future__ import annotations
@@ -26,16 +26,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import LOWER, utf8, window_hashes, word_hashes, written
-from ledgerline.llm.components import components
+from ledgerline.llm.components import components, local_roots
 
 #: Words of a shingle, and the part of the union that linked documents share, in percent.
 SHINGLE, SIMILAR = 4, 85
-#: Coordinates of a point, and entries of a box in the tree.
-GROUPS, FAN = 64, 8
+#: Coordinates of a point, how many of them count as one in the boxes, and entries of a box.
+GROUPS, MERGED, FAN = 512, 8, 8
 #: Cells of the table of how frequent shingles are, and parts that are merged apart.
 CELLS, PARTS = 1 << 21, 32
 #: Pairs of boxes that are looked at together.
-TOGETHER = 1 << 15
+TOGETHER = 1 << 13
 #: Tasks over which the copies of one text are dealt when they get their group.
 SALTS = 8
 
@@ -91,7 +91,7 @@ def described(docs: DataFrame, size: int, similar: int) -> DataFrame:
             found = shingles(text, size)
             order = np.argsort(levels.value[cells(found)], kind="stable")
             rare = found[order[: len(found) - -(-similar * len(found) // 100) + 1]].view(np.int64)
-            point = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<i4").tobytes()
+            point = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=GROUPS).astype("<i4").tobytes()
             rows.append((len(found), name_of(found), point, rare))
         columns = zip(*rows) if rows else [()] * len(kinds)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], [*kinds])
@@ -104,35 +104,72 @@ def name_of(found: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64)) if len(found) else None
 
 
-def near_pairs(points: np.ndarray, joined: np.ndarray, similar: int = SIMILAR) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of points that may be linked and are not joined yet, found in an R-tree."""
+def joining(a: np.ndarray, b: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of links a[i]-b[i] the ones that are enough to join what all of them do, and the groups then."""
+    chosen = []
+    while True:
+        left, right = group[a], group[b]
+        open_ = np.flatnonzero(left != right)
+        if not len(open_):
+            return np.concatenate([np.zeros(0, np.int64), *chosen]), group
+        best = np.full(len(group), len(a))
+        for side in (left, right):
+            np.minimum.at(best, side[open_], open_)
+        links = np.unique(best[best < len(a)])
+        chosen.append(links)
+        group = local_roots(left[links], right[links], len(group))[group]
+
+
+def near_pairs(points: np.ndarray, joined: np.ndarray, similar: int = SIMILAR, all_pairs: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of points that may be linked and are not joined yet, found in an R-tree.
+
+    joined has a number for each point, which those have in common that are joined. Without
+    all_pairs, the pairs found are just enough to join whatever all of them would.
+    """
     order = np.lexsort((points.sum(1), joined))
-    high, size, first, last = points[order], points[order].sum(1), joined[order], joined[order]
-    levels = [(high, size, first, last)]
-    while len(high) > 1:
-        starts = np.arange(0, len(high), FAN)
-        high, size = np.maximum.reduceat(high, starts), np.minimum.reduceat(size, starts)
-        first, last = np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)
-        levels.append((high, size, first, last))
-    found, todo = [], [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    points, group = points[order], np.unique(joined[order], return_inverse=True)[1]
+    group = np.flatnonzero(np.r_[True, np.diff(group) > 0])[group]  # named after its first point
+    high = [points.reshape(len(points), -1, MERGED).sum(2)]
+    size = [points.sum(1)]
+    while len(high[-1]) > 1:
+        starts = np.arange(0, len(high[-1]), FAN)
+        high.append(np.maximum.reduceat(high[-1], starts))
+        size.append(np.minimum.reduceat(size[-1], starts))
+
+    def boxed(group: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """First and last group in each box."""
+        spans = [(group, group)]
+        while len(spans) < len(high):
+            starts = np.arange(0, len(spans[-1][0]), FAN)
+            spans.append((np.minimum.reduceat(spans[-1][0], starts), np.maximum.reduceat(spans[-1][1], starts)))
+        return spans
+
+    def near(a: np.ndarray, b: np.ndarray, counts: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return (100 + similar) * np.minimum(counts[a], counts[b]).sum(1) >= similar * (size[a] + size[b])
+
+    spans, found = boxed(group), [np.zeros((2, 0), np.int64)]
+    todo = [(len(high) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while todo:
         level, a, b = todo.pop()
-        high, size, first, last = levels[level]
+        first, last = spans[level]
         apart = (first[a] != last[b]) | (first[b] != last[a])
         a, b = a[apart], b[apart]
-        shared = np.minimum(high[a], high[b]).sum(1)
-        open_ = (100 + similar) * shared >= similar * (size[a] + size[b])
+        open_ = near(a, b, high[level], size[level])
         a, b = a[open_], b[open_]
-        if not level:
-            found.append((order[a], order[b]))
+        if level:
+            a, b = np.repeat(a * FAN, FAN * FAN), np.repeat(b * FAN, FAN * FAN)
+            a, b = a + np.arange(len(a)) // FAN % FAN, b + np.arange(len(b)) % FAN
+            inside = (b < len(high[level - 1])) & ((a < b) | ((a == b) & (level > 1)))
+            a, b = a[inside], b[inside]
+            todo += [(level - 1, a[i : i + TOGETHER], b[i : i + TOGETHER]) for i in range(0, len(a), TOGETHER)]
             continue
-        below = len(levels[level - 1][0])
-        a, b = np.repeat(a * FAN, FAN * FAN), np.repeat(b * FAN, FAN * FAN)
-        a, b = a + np.arange(len(a)) // FAN % FAN, b + np.arange(len(b)) % FAN
-        inside = (a < below) & (b < below) & ((a < b) | ((a == b) & (level > 1)))
-        a, b = a[inside], b[inside]
-        todo += [(level - 1, a[i : i + TOGETHER], b[i : i + TOGETHER]) for i in range(0, len(a), TOGETHER)]
-    a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), ())))
+        open_ = near(a, b, points, size[0])
+        a, b = a[open_], b[open_]
+        if len(a) and not all_pairs:
+            enough, group = joining(a, b, group)
+            a, b, spans = a[enough], b[enough], boxed(group)
+        found.append(np.stack([a, b]))
+    a, b = order[np.concatenate(found, 1)]
     return a, b
 
 
@@ -155,11 +192,11 @@ def linked(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, simi
     owners names a document for every set; the sets are made from its text in docs.
     """
 
-    @F.arrow_udf("name long, shingles binary")
-    def whole(texts: pa.Array) -> pa.Array:
-        sets = [shingles(t, size) for t in utf8(texts)]
-        columns = pa.array([*map(name_of, sets)], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())
-        return pa.StructArray.from_arrays(columns, ["name", "shingles"])
+    @F.arrow_udf("binary")
+    def named(texts: pa.Array, names: pa.Array) -> pa.Array:
+        """The text's set if it is the one of that name: a doc_id may have several texts."""
+        sets = (shingles(t, size) for t in utf8(texts))
+        return pa.array([s.tobytes() if name_of(s) == n else None for s, n in zip(sets, names.to_pylist())], pa.binary())
 
     @F.arrow_udf("boolean")
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -171,21 +208,20 @@ def linked(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, simi
         return pa.array(out, pa.bool_())
 
     wanted = owners.join(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct(), "name")
-    sets = docs.join(wanted, "doc_id").select("name", whole("text").alias("own"))
-    sets = sets.where("own.name = name").dropDuplicates(["name"])  # a doc_id may have several texts
-    sets = written(sets.select("name", "own.shingles"), "shingle-sets")
+    sets = docs.join(wanted, "doc_id").select("name", named("text", "name").alias("shingles"))
+    sets = written(sets.where("shingles is not null").dropDuplicates(["name"]), "shingle-sets")
     for x in "ab":
         pairs = pairs.join(sets.select(F.col("name").alias(x), F.col("shingles").alias(f"set_{x}")), x)
     return pairs.where(alike("set_a", "set_b")).select("a", "b")
 
 
-def pairs_in_trees(rows: DataFrame, similar: int) -> DataFrame:
+def pairs_in_trees(rows: DataFrame, similar: int, all_pairs: bool) -> DataFrame:
     """Pairs (a, b) that may be linked, from one tree for each key of rows (key, name, joined, point)."""
 
     def search(table: pa.Table) -> pa.Table:
         points = np.frombuffer(b"".join(table["point"].to_pylist()), "<i4").reshape(-1, GROUPS)
         name = table["name"].to_numpy()
-        a, b = near_pairs(points, table["joined"].to_numpy(), similar)
+        a, b = near_pairs(points, table["joined"].to_numpy(), similar, all_pairs)
         return pa.table({"a": np.minimum(name[a], name[b]), "b": np.maximum(name[a], name[b])})
 
     return rows.groupBy("key").applyInArrow(search, "a long, b long").distinct()
@@ -206,22 +242,21 @@ def groups(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) -> Data
     sets = found.join(owners, ["name", "doc_id"], "left_semi")
     points = sets.select("name", "point").dropDuplicates(["name"])
 
-    # in every tree, each set is first compared with one other, a different one from tree to tree
-    tree = Window.partitionBy("key").orderBy(F.xxhash64("key", "name"))
     filed = sets.select(F.explode("rare").alias("key"), "name")
-    filed = filed.select("key", "name", F.first("name").over(tree).alias("one"), F.lead("name").over(tree).alias("next"))
-    filed = written(filed.where("name != one or name != next").select("key", "name", "one"), "trees")
-    first = filed.where("name != one").select(F.least("name", "one").alias("a"), F.greatest("name", "one").alias("b"))
-    first = written(bounded(first.distinct(), points, similar), "likely-pairs")
-    links = written(linked(first, docs, owners, size, similar), "links")
+    filed = filed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    filed = written(filed, "trees")
+    two = filed.where("n = 2").groupBy("key").agg(F.min("name").alias("a"), F.max("name").alias("b"))
+    trees = filed.where("n > 2").join(points, "name")
+    likely = pairs_in_trees(trees.withColumn("joined", F.col("name")), similar, all_pairs=False)
+    likely = written(bounded(two.select("a", "b").distinct(), points, similar).unionByName(likely).distinct(), "likely-pairs")
+    links = written(linked(likely, docs, owners, size, similar), "links")
     joined = components(links)
 
-    # then with all that it is not joined to yet
-    rows = filed.join(joined.withColumnRenamed("node", "name"), "name", "left")
-    rows = written(rows.select("key", "name", F.coalesce("component", "name").alias("joined")), "trees")
-    several = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high"))
-    rows = rows.join(several.where("n > 2 and low < high").select("key"), "key").join(points, "name")
-    rest = written(pairs_in_trees(rows, similar).join(first, ["a", "b"], "left_anti"), "likely-pairs")
+    # what those links have not joined, though the points are near
+    trees = trees.join(joined.withColumnRenamed("node", "name"), "name", "left").withColumn("joined", F.coalesce("component", "name"))
+    several = trees.groupBy("key").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("low < high")
+    rest = pairs_in_trees(trees.join(several, "key", "left_semi"), similar, all_pairs=True)
+    rest = written(rest.join(likely, ["a", "b"], "left_anti"), "likely-pairs")
     more = written(linked(rest, docs, owners, size, similar), "links")
     if not more.isEmpty():
         joined = components(links.unionByName(more))

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm import jaccard_join
+from ledgerline.llm.components import local_roots
 from ledgerline.llm.queries import similar_document_groups
 from tests.llm.conftest import SCHEMA, row
 from tests.llm.test_simhash import brute_components
@@ -61,7 +62,7 @@ def test_the_tree_finds_what_comparing_all_points_does():
     rng = np.random.default_rng(4)
     for n in (1, 2, 9, 300):
         centres = rng.poisson(3, (max(n // 20, 1), jaccard_join.GROUPS))
-        points = (centres[rng.integers(0, len(centres), n)] + rng.poisson(0.2, (n, jaccard_join.GROUPS))).astype(np.int32)
+        points = (centres[rng.integers(0, len(centres), n)] + rng.poisson(0.15, (n, jaccard_join.GROUPS))).astype(np.int32)
         joined = rng.integers(0, n // 3 + 1, n)
         a, b = np.triu_indices(n, 1)
         near = 185 * np.minimum(points[a], points[b]).sum(1) >= 85 * (points[a].sum(1) + points[b].sum(1))
@@ -69,6 +70,10 @@ def test_the_tree_finds_what_comparing_all_points_does():
         found = jaccard_join.near_pairs(points, joined)
         assert {frozenset(p) for p in zip(*map(np.ndarray.tolist, found))} == {frozenset(p) for p in zip(a[near].tolist(), b[near].tolist())}
         assert len(found[0]) == near.sum()
+        few = jaccard_join.near_pairs(points, np.arange(n), all_pairs=False)
+        near = 185 * np.minimum(points[a], points[b]).sum(1) >= 85 * (points[a].sum(1) + points[b].sum(1))
+        roots = [local_roots(x, y, n).tolist() for x, y in (few, (a[near], b[near]))]
+        assert roots[0] == roots[1] and len(few[0]) == n - len(set(roots[0]))
 
 
 def test_a_text_in_most_rows(spark):
