@@ -131,6 +131,8 @@ def _with(*ctes: str) -> str:
 
 STOCK_BARS_TRANSFORM_SQL = _with(STOCK_CHAIN) + "\nSELECT * FROM stock_prices"
 
+STOCK_PRICES_INCREMENTAL_UPSERT_SQL = _with(STOCK_CHAIN) + "\nSELECT * EXCLUDE (transformed_at) FROM stock_prices"
+
 STOCK_COERCE_TYPES_SQL = _with(TYPED_BARS) + "\nSELECT * FROM typed_bars"
 
 STOCK_FILL_MISSING_SQL = (

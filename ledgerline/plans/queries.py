@@ -515,6 +515,20 @@ def stock_prices_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_prices_incremental_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """stock_prices from bars that arrive in several batches, each of which adds only what it changes."""
+    root = new_run_folder(spark, "price-tails")
+    bars = _read(spark, data_dir, "raw_bars").repartitionByRange(batches, "ingest_seq")
+    bars.write.parquet(f"{root}/landing")
+
+    def start():
+        stream = streaming.landed_stream(spark, f"{root}/landing", schemas.LANDED["raw_bars"], max_files_per_trigger=1)
+        return streaming.upsert_price_tails(stream, root, f"{root}/checkpoint")
+
+    _stream_twice(start)
+    return streaming.PriceTails(spark, root).current().drop("transformed_at")
+
+
 def news_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_folder(spark, "news-stream")
     _stream_twice(

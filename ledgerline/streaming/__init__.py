@@ -11,8 +11,10 @@ from ledgerline.streaming.jobs import (
     run_to_end,
     upsert_stock_prices,
 )
+from ledgerline.streaming.price_tails import PriceTails, upsert_price_tails
 
 __all__ = [
+    "PriceTails",
     "dedupe_news",
     "ingest_bar_bodies",
     "ingest_quote_bodies",
@@ -21,5 +23,6 @@ __all__ = [
     "one_file_glob",
     "read_upserted_prices",
     "run_to_end",
+    "upsert_price_tails",
     "upsert_stock_prices",
 ]

@@ -20,6 +20,7 @@ WRITES = {
     "stock_prices_keyed_append",
     "portfolio_snapshot_replace",
     "stock_news_backfill",
+    "stock_prices_incremental_upsert",
     "stock_prices_stream_upsert",
     "news_stream_dedupe",
     "crypto_latest_quote_stream",
