@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money_text, strip_unicode
@@ -25,6 +25,9 @@ USER_PORTFOLIO_COLUMNS = (
     "transformed_at",
 )
 
+#: First month with statements of what portfolios were worth.
+STATEMENTS_SINCE = dt.date(2020, 1, 1)
+
 
 def cost_basis(lots: DataFrame) -> DataFrame:
     """quantity and purchase_price as doubles and their product; no lot is dropped."""
@@ -130,11 +133,16 @@ def allocation_by_user(portfolio: DataFrame) -> DataFrame:
     return grouped.select("user_id", "symbol", "cost_basis", F.try_divide(F.col("cost_basis"), user_total).alias("share"))
 
 
+def _asset() -> dict[str, Column]:
+    """_kind and _key of a lot's stock or coin; users type symbols freely, so case and padding are ignored."""
+    kind, symbol = F.lower(strip_unicode("asset_type")), strip_unicode("symbol")
+    return {"_kind": kind, "_key": F.when(kind == "stock", F.upper(symbol)).when(kind == "crypto", F.lower(symbol))}
+
+
 def market_value(portfolio: DataFrame, bars: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every lot at the latest stored close or coin price, and its gain over cost.
 
-    Users type symbols freely, so case and padding are ignored. A lot without a price keeps
-    its row with NULL values.
+    A lot without a price keeps its row with NULL values.
     """
     closes = bars.groupBy(F.lit("stock").alias("_kind"), F.col("symbol").alias("_key")).agg(
         F.max(F.struct("date", F.col("close").alias("price"))).alias("_p")
@@ -145,9 +153,7 @@ def market_value(portfolio: DataFrame, bars: DataFrame, quotes: DataFrame) -> Da
     prices = closes.select("_kind", "_key", "_p.price", F.col("_p.date").alias("price_date")).unionByName(
         coins.select("_kind", "_key", "_p.price", F.to_date("_p.timestamp").alias("price_date"))
     )
-    kind, symbol = F.lower(strip_unicode("asset_type")), strip_unicode("symbol")
-    key = F.when(kind == "stock", F.upper(symbol)).when(kind == "crypto", F.lower(symbol))
-    lots = portfolio.withColumns({"_kind": kind, "_key": key}).join(prices, ["_kind", "_key"], "left")
+    lots = portfolio.withColumns(_asset()).join(prices, ["_kind", "_key"], "left")
     valued = lots.withColumn("market_value", F.col("quantity") * F.col("price"))
     valued = valued.withColumn("gain", F.col("market_value") - F.col("cost_basis"))
     return valued.select(
@@ -163,3 +169,69 @@ def market_value(portfolio: DataFrame, bars: DataFrame, quotes: DataFrame) -> Da
         "gain",
         (F.try_divide("gain", "cost_basis") * 100).alias("gain_pct"),
     )
+
+
+def _month(day: Column) -> Column:
+    """Months since year 0, so that the next month is the next number."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def _until_next(rows: DataFrame, keys: tuple[str, ...], last: int) -> DataFrame:
+    """rows (keys, _month, ...) for their month and all after it, up to the next row of their keys."""
+    following = F.lead("_month").over(Window.partitionBy(*keys).orderBy("_month")) - 1
+    rows = rows.withColumn("_until", F.coalesce(following, F.lit(last)))
+    return rows.withColumn("_month", F.explode(F.sequence("_month", "_until"))).drop("_until")
+
+
+def monthly_value(
+    portfolio: DataFrame,
+    bars: DataFrame,
+    quotes: DataFrame,
+    as_of: dt.datetime | str | None = None,
+    since: dt.date = STATEMENTS_SINCE,
+) -> DataFrame:
+    """Month-end statements: per user, what the lots held cost and what they were worth then.
+
+    A lot is held from its purchase_date on. Its price is the newest close or quote up to the end
+    of the month, as in :func:`market_value`; priced_lots counts the lots whose quantity,
+    purchase_price and price are known, and both sums are over these. Statements start with the
+    month of ``since`` and end with the last month that is over at ``as_of``.
+
+    No lot ever meets a list of prices: prices are first reduced to the newest of each month and
+    lots to one row per user, asset and month of purchase. Both then stand until their next row,
+    and meet by asset and month.
+    """
+    day = as_of_value(as_of).date() + dt.timedelta(days=1)  # a month's last day completes it
+    first, last = since.year * 12 + since.month - 1, day.year * 12 + day.month - 2
+    if last < first:
+        bars, quotes, portfolio = bars.limit(0), quotes.limit(0), portfolio.limit(0)
+    closes = bars.select(F.lit("stock").alias("_kind"), F.col("symbol").alias("_key"), F.col("date").cast("timestamp").alias("_at"), F.col("close").alias("price"))
+    coins = quotes.select(F.lit("crypto").alias("_kind"), F.col("crypto_id").alias("_key"), F.col("timestamp").alias("_at"), F.col("price_usd").alias("price"))
+    month = F.greatest(_month(F.col("_at")), F.lit(first))
+    prices = closes.unionByName(coins).withColumn("_month", month).where(F.col("_month") <= last)
+    prices = prices.groupBy("_kind", "_key", "_month").agg(F.max(F.struct("_at", "price")).alias("_p"))
+    prices = _until_next(prices.select("_kind", "_key", "_month", "_p.price"), ("_kind", "_key"), last)
+
+    # a lot whose quantity or purchase_price is unknown has no cost_basis
+    known = F.col("cost_basis").isNotNull()
+    held = portfolio.withColumns(_asset() | {"_month": F.greatest(_month(F.col("purchase_date")), F.lit(first))})
+    held = held.where(F.col("purchase_date").isNotNull() & (F.col("_month") <= last)).groupBy("user_id", "_kind", "_key", "_month")
+    held = held.agg(
+        F.count("*").alias("lots"),
+        F.count_if(known).alias("priced_lots"),
+        F.sum("cost_basis").alias("cost_basis"),
+        F.sum(F.when(known, F.col("quantity"))).alias("quantity"),
+    )
+    asset = ("user_id", "_kind", "_key")
+    so_far = Window.partitionBy(*asset).orderBy("_month")
+    held = held.withColumns({c: F.sum(c).over(so_far) for c in ("lots", "priced_lots", "cost_basis", "quantity")})
+    valued = _until_next(held, asset, last).join(prices, ["_kind", "_key", "_month"], "left")
+    priced = F.col("price").isNotNull()
+    statements = valued.groupBy("user_id", "_month").agg(
+        F.sum("lots").alias("lots"),
+        F.sum(F.when(priced, F.col("priced_lots")).otherwise(0)).alias("priced_lots"),
+        F.sum(F.when(priced, F.col("cost_basis"))).alias("cost_basis"),
+        F.sum(F.col("quantity") * F.col("price")).alias("market_value"),
+    )
+    end = F.last_day(F.make_date((F.col("_month") / 12).cast("int"), F.col("_month") % 12 + 1, F.lit(1)))
+    return statements.select("user_id", end.alias("month_end"), "lots", "priced_lots", "cost_basis", "market_value")

@@ -549,6 +549,30 @@ FROM user_portfolio LEFT JOIN latest ON kind = lower({_strip('asset_type')})
   AND name = CASE kind WHEN 'stock' THEN upper({_strip('symbol')}) ELSE lower({_strip('symbol')}) END"""
 )
 
+PORTFOLIO_MONTHLY_VALUE_SQL = (
+    _with(STOCK_CHAIN, CRYPTO_PRICES, USER_PORTFOLIO)
+    + f""", prices AS (
+  SELECT 'stock' AS kind, symbol AS name, date AS day, close AS price FROM stock_prices
+  UNION ALL
+  SELECT 'crypto', crypto_id, CAST(timestamp AS DATE), arg_max(price_usd, (timestamp, price_usd))
+  FROM crypto_prices GROUP BY crypto_id, CAST(timestamp AS DATE)
+),
+held AS (
+  SELECT *, lower({_strip('asset_type')}) AS kind,
+         CASE lower({_strip('asset_type')}) WHEN 'stock' THEN upper({_strip('symbol')}) ELSE lower({_strip('symbol')}) END AS name
+  FROM user_portfolio
+  JOIN (SELECT last_day(CAST(m AS DATE)) AS month_end FROM range(DATE '2020-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) t(m))
+    ON purchase_date <= month_end
+),
+valued AS (
+  SELECT held.*, CASE WHEN cost_basis IS NOT NULL THEN price END AS price
+  FROM held ASOF LEFT JOIN prices ON held.kind = prices.kind AND held.name = prices.name AND held.month_end >= prices.day
+)
+SELECT user_id, month_end, count(*) AS lots, count(price) AS priced_lots,
+       sum(CASE WHEN price IS NOT NULL THEN cost_basis END) AS cost_basis, sum(quantity * price) AS market_value
+FROM valued GROUP BY user_id, month_end"""
+)
+
 NEWS_KEYWORD_RETURNS_SQL = (
     _with(STOCK_CHAIN, MARKET_NEWS)
     + """, reactions AS (

@@ -604,6 +604,13 @@ def portfolio_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def portfolio_monthly_value(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """What every user's lots cost and were worth at the end of each month."""
+    return portfolio.monthly_value(
+        user_portfolio(spark, data_dir), _stored_closes(spark, data_dir), crypto_prices(spark, data_dir), as_of
+    )
+
+
 def news_keyword_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next trading day's return after headlines with each market keyword."""
     return news.keyword_returns(market_news(spark, data_dir), stock_prices(spark, data_dir))
