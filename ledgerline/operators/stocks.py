@@ -32,6 +32,8 @@ PRICE_COLUMNS = ("open", "high", "low", "close")
 SHORT_MA, LONG_MA, VOLATILITY_ROWS = 7, 30, 30
 # Arrival-ordered windows bucket rows by this many consecutive ingest_seq values.
 ARRIVAL_BUCKET = 1 << 20
+# Earlier rows that the indicators of a row depend on.
+LOOKBACK_ROWS = max(LONG_MA - 1, VOLATILITY_ROWS)
 
 # Dashboard lookback ranges in calendar days; any other range starts at ALL_TIME_FLOOR.
 LOOKBACK_DAYS = {"Last 7 Days": 7, "Last 30 Days": 30, "Last 90 Days": 90}
@@ -120,12 +122,11 @@ def with_indicators(
     for follow-on windows in the same partitioning.
     """
     order_cols, bucket = _order(order)
-    lookback = max(LONG_MA - 1, VOLATILITY_ROWS)
     if segment_rows is None:
         # No hot ticker expected: one segment per symbol, one shuffle of the rows.
         seg = filled.withColumns({"_seg": F.lit(0).cast("bigint"), "_halo": F.lit(False)})
     else:
-        seg = segment_with_halo(filled, ["symbol"], bucket, lookback, segment_rows)
+        seg = segment_with_halo(filled, ["symbol"], bucket, LOOKBACK_ROWS, segment_rows)
     # Segments are balanced by construction, so the window stage keeps the full
     # configured parallelism instead of letting adaptive execution merge it into
     # a few tasks (the windows are CPU-bound; small input does not mean cheap).
@@ -183,6 +184,23 @@ def transform_typed_bars(
     )
 
 
+def transform_recent_bars(raw: DataFrame, since: dt.date, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """The rows of :func:`transform_bars` dated ``since`` or later, without computing older history.
+
+    The windows need a few rows from before. Counts per symbol and month tell from which month on
+    there are enough of them, and only bars from then on are parsed, shuffled and sorted. That is
+    little even for a dominant ticker, so one plain window per symbol will do.
+    """
+    month = F.trunc("date", "month").alias("month")
+    older = raw.where(F.col("date") < F.lit(since)).where(parse_number("close").isNotNull())
+    months = older.groupBy("symbol", month).agg(F.count("*").alias("n"))
+    newer = Window.partitionBy("symbol").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    months = months.withColumn("enough", F.coalesce(F.sum("n").over(newer), F.lit(0)) >= LOOKBACK_ROWS)
+    starts = months.where("not enough").groupBy("symbol").agg(F.min("month").alias("_start"))
+    needed = raw.join(starts, "symbol", "left").where(F.col("date") >= F.coalesce("_start", F.lit(since)))
+    return transform_bars(needed.drop("_start"), as_of, segment_rows=None).where(F.col("date") >= F.lit(since))
+
+
 def dedupe_bars(valid: DataFrame) -> DataFrame:
     """First arrival per (symbol, date) among valid bars, with partial aggregation."""
     cols = [c for c in valid.columns if c not in ("symbol", "date")]

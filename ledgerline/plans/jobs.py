@@ -3,10 +3,10 @@
 ``daily_transform_load`` takes staged rows (bars, quotes, headlines, holdings),
 ``daily_market_etl`` starts one step earlier, from landed JSON bodies, HTML
 pages and holdings. Both write the four warehouse tables plus one
-pipeline_metrics row and are safe to re-run with the same run id after a stop:
-stock_prices and market_news appends skip keys already stored, crypto_prices
-and pipeline_metrics rows are replaced per run, and user_portfolio is a
-snapshot. Rows written are counted by observations on the writes themselves.
+pipeline_metrics row. All five become visible together at the end of the run, or
+not at all. Both are safe to run again with the same run id: stock_prices and
+market_news appends skip keys already stored, crypto_prices and pipeline_metrics
+rows are replaced per run, and user_portfolio is a snapshot. Rows written are counted by observations on the writes themselves.
 Rejected inputs go to a new folder per attempt under ``<root>/_rejects``.
 """
 
@@ -72,34 +72,36 @@ def load_tables(
 ) -> DataFrame:
     """Write the transformed datasets and the run's metrics row; returns rows read and written per table.
 
-    Each dataset is computed once, into a staged table that is counted and loaded from. The
-    metrics row counts what the run stored over all its attempts, so a run that was stopped and
-    run again leaves the row that one complete run would.
+    Readers see them all from the moment the run is complete. Each dataset is computed once, into
+    a staged table that is counted and loaded from. The metrics row counts what the run stored
+    over all its attempts that count, so a run that was stopped and run again leaves the row that
+    one complete run would.
     """
     warehouse.create_tables()
     first = first_attempt(warehouse, run_id)
-    loaded, yielded = dict.fromkeys(TABLE_ORDER, 0), 0
-    for table, rows in transformed.items():
-        rows = staged(rows, table)
-        yielded += _count(rows)
-        if table == "user_portfolio":
-            loaded[table] = warehouse.replace(table, rows, rejects_folder(warehouse, table, run_id))
-        elif table in schemas.KEYS:
-            loaded[table] = warehouse.append_keyed(table, rows, run_id, days=rows)
-        else:
-            loaded[table] = warehouse.append_run(table, rows, run_id)
-    stored = dict(loaded)
-    if not first:
-        stored |= {t: warehouse.run_rows(t, run_id) for t in transformed if t in schemas.KEYS}
-    log_metrics(
-        warehouse,
-        run_id,
-        as_of,
-        sum(extracted.values()),
-        yielded,
-        sum(stored.values()),
-        time.monotonic() - started,
-    )
+    with warehouse.publishing(run_id):
+        loaded, yielded = dict.fromkeys(TABLE_ORDER, 0), 0
+        for table, rows in transformed.items():
+            rows = staged(rows, table)
+            yielded += _count(rows)
+            if table == "user_portfolio":
+                loaded[table] = warehouse.replace(table, rows, rejects_folder(warehouse, table, run_id))
+            elif table in schemas.KEYS:
+                loaded[table] = warehouse.append_keyed(table, rows, run_id, days=rows)
+            else:
+                loaded[table] = warehouse.append_run(table, rows, run_id)
+        stored = dict(loaded)
+        if not first:
+            stored |= {t: warehouse.run_rows(t, run_id) for t in transformed if t in schemas.KEYS}
+        log_metrics(
+            warehouse,
+            run_id,
+            as_of,
+            sum(extracted.values()),
+            yielded,
+            sum(stored.values()),
+            time.monotonic() - started,
+        )
     return warehouse.spark.createDataFrame(
         [(t, extracted.get(t, 0), loaded[t]) for t in TABLE_ORDER],
         "table_name string, records_extracted bigint, records_loaded bigint",

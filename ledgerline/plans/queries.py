@@ -8,6 +8,7 @@ run time, so every figure is reproducible from the inputs alone.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,8 +116,9 @@ def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_history_last_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close, return and both averages of every symbol over the 90 days before the run."""
+    since = stocks.lookback_cutoff("Last 90 Days")
     return stocks.history(
-        stock_prices(spark, data_dir),
+        stocks.transform_recent_bars(_read(spark, data_dir, "raw_bars"), since),
         range_name="Last 90 Days",
         columns=("date", "symbol", "close", "daily_return", "ma_7", "ma_30"),
     )
@@ -400,6 +402,37 @@ def daily_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_run_publish(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Rows that readers find in each table after a run, after one that stops half-way, and after its rerun.
+
+    The first run gets what had arrived before ``cutoff``. The second one gets the rest and all
+    holdings, which at first cannot be read, so that it stops with three of its tables written.
+    """
+    wh = _warehouse(spark, "daily-publish")
+    reader = Warehouse(spark, wh.root)
+    arrived = {"raw_bars": "extraction_timestamp", "raw_quotes": "timestamp", "raw_news": "scraped_at", "holdings": "created_at"}
+    feeds = {name: _read(spark, data_dir, name) for name in arrived}
+    early = F.lit(f"{cutoff}+00:00").cast("timestamp")
+    before = {name: df.where(F.col(arrived[name]) < early) for name, df in feeds.items()}
+    after = {name: df.where(F.col(arrived[name]) >= early) for name, df in feeds.items()} | {"holdings": feeds["holdings"]}
+    unreadable = feeds["holdings"].withColumn("user_id", F.raise_error(F.lit("holdings cannot be read")).cast("bigint"))
+    counts = []
+
+    def look(phase: str) -> None:
+        tables = reader.row_counts().where(F.col("table_name").isin(*jobs.TABLE_ORDER)).collect()
+        counts.extend((phase, r["table_name"], r["row_count"]) for r in tables)
+
+    jobs.daily_transform_load(wh, *before.values(), run_id="run 1")
+    look("run 1")
+    try:
+        jobs.daily_transform_load(wh, *(after | {"holdings": unreadable}).values(), run_id="run 2")
+    except PySparkException:
+        look("run 2 stopped")
+    jobs.daily_transform_load(wh, *after.values(), run_id="run 2")
+    look("run 2 complete")
+    return spark.createDataFrame(counts, "phase string, table_name string, row_count bigint")
+
+
 def daily_market_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "daily-market-etl")
     return jobs.daily_market_etl(

@@ -17,8 +17,14 @@ Writers:
 * :meth:`Warehouse.append_keyed` skips rows whose business key is already stored
   (stock_prices by (symbol, date), market_news by (symbol, title));
 * :meth:`Warehouse.append_run` replaces all rows of one run, whatever their days;
-* :meth:`Warehouse.replace` swaps the whole user_portfolio snapshot, but keeps the
-  old one when the input is empty.
+* :meth:`Warehouse.replace` stores a new user_portfolio snapshot beside the old one and
+  then points readers to it; an empty input keeps the old one.
+
+What readers see is decided by ``<root>/_journal``, to which a write adds one small file
+when it is complete. Inside :meth:`Warehouse.publishing`, all tables written wait for one
+such entry: readers see the whole run or none of it, and rows of a run that stopped
+half-way stay hidden for good. A run that is run again stores them anew. The journal
+expects one writer at a time.
 
 Every writer checks the table's required columns inside the write itself and
 counts the rows it writes with an ``Observation``, so neither costs an extra pass.
@@ -30,7 +36,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +45,8 @@ from ledgerline import schemas
 RUN_COLUMN = "load_run"
 RUN_PARTITIONED = frozenset({"crypto_prices", "pipeline_metrics"})
 ADDED_COLUMNS = "table_name string, name string, type string"
+# One entry for the start of each attempt at a run, and one for everything that becomes visible.
+JOURNAL = "entry long, run_id string, attempt string, complete boolean, snapshot string"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -85,6 +93,45 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempt: str | None = None
+        self._snapshot: str | None = None
+
+    # What readers see
+
+    def _journal(self) -> list[Row]:
+        path = f"{self.root}/_journal"
+        if not path_exists(self.spark, path):
+            return []
+        return self.spark.read.schema(JOURNAL).parquet(path).orderBy("entry").collect()
+
+    def _note(self, run_id: str | None, complete: bool) -> None:
+        last = max((e["entry"] for e in self._journal()), default=0)
+        row = (last + 1, run_id, self._attempt, complete, self._snapshot)
+        self.spark.createDataFrame([row], JOURNAL).coalesce(1).write.mode("append").parquet(f"{self.root}/_journal")
+
+    @contextmanager
+    def publishing(self, run_id: str) -> Iterator[None]:
+        """Show readers whatever is written inside only at the end, all at once, or never if it fails.
+
+        This warehouse object itself reads what it has written so far.
+        """
+        self._attempt, self._snapshot = f"{run_id}~{uuid.uuid4().hex[:12]}", None
+        try:
+            self._note(run_id, complete=False)
+            yield
+            self._note(run_id, complete=True)
+        finally:
+            self._attempt = self._snapshot = None
+
+    def _hidden(self, table: str) -> list[str]:
+        """Attempts whose rows of ``table`` are not to be seen: unfinished ones and, where a run's
+        rows replace those of the same run, all but the last."""
+        journal = self._journal()
+        done = {e["attempt"]: e["run_id"] for e in journal if e["attempt"] and e["complete"]}
+        hidden = {e["attempt"] for e in journal if e["attempt"]} - done.keys()
+        if table in RUN_PARTITIONED:
+            hidden |= done.keys() - {run: attempt for attempt, run in done.items()}.values()
+        return sorted(hidden - {self._attempt})
 
     # Layout
 
@@ -169,17 +216,31 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The stored rows of ``table`` with its declared columns, then those that appends added."""
         hidden = {*self.partition_columns(table), RUN_COLUMN} - {*schemas.WAREHOUSE[table].fieldNames()}
-        return self._stored(table).drop(*hidden)
+        return self._visible(table).drop(*hidden)
+
+    def _visible(self, table: str) -> DataFrame:
+        rows = self._stored(table)
+        hidden = self._hidden(table) if RUN_COLUMN in rows.columns else []
+        return rows.where(F.col(RUN_COLUMN).isNull() | ~F.col(RUN_COLUMN).isin(hidden)) if hidden else rows
+
+    def _location(self, table: str) -> str:
+        """Where the current rows of ``table`` are: those of a replaced table in its last snapshot."""
+        if schemas.PARTITION_DAY[table]:
+            return self.path(table)
+        snapshots = [e["snapshot"] for e in self._journal() if e["complete"] and e["snapshot"]]
+        snapshot = self._snapshot or (snapshots[-1] if snapshots else None)
+        return f"{self.path(table)}/{snapshot}" if snapshot else self.path(table)
 
     def _stored(self, table: str) -> DataFrame:
         # Many day folders are listed by a job of one task per folder, unless told otherwise.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with _setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            return self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
+            return self.spark.read.schema(self._stored_schema(table)).parquet(self._location(table))
 
     def run_rows(self, table: str, run_id: str) -> int:
-        """Rows of ``table`` that run ``run_id`` stored, over all its attempts."""
-        return self._stored(table).where(F.col(RUN_COLUMN) == run_id).count()
+        """Rows of ``table`` that run ``run_id`` stored, over all its attempts that count."""
+        attempts = [e["attempt"] for e in self._journal() if e["attempt"] and e["run_id"] == run_id]
+        return self._visible(table).where(F.col(RUN_COLUMN).isin(run_id, *attempts)).count()
 
     def register_views(self) -> None:
         """Expose the five tables to SQL under their own names (session-scoped views)."""
@@ -200,8 +261,9 @@ class Warehouse:
         guard = F.when(missing_required(table), F.raise_error(F.lit(msg))).otherwise(F.col(first))
         return df.withColumn(first, guard.cast(df.schema[first].dataType))
 
-    def _write(self, table: str, df: DataFrame, mode: str, run_id: str | None = None) -> int:
-        """Write ``df``, or with ``run_id`` that run's part of the table; returns the rows written."""
+    def _write(self, table: str, df: DataFrame, mode: str, run_id: str | None = None, folder: str = "") -> int:
+        """Write ``df`` into the table's folder or one inside it, or with ``run_id`` as that run's part
+        of the table; returns the rows written."""
         obs = Observation(f"{table}_{uuid.uuid4().hex[:8]}")
         parts = self.partition_columns(table)
         cols = dict.fromkeys([*schemas.WAREHOUSE[table].fieldNames(), *parts])
@@ -212,7 +274,7 @@ class Warehouse:
             df = df.withColumns({c: F.col(c).cast(t) for c, t in added.items()}) if added else df
             cols |= dict.fromkeys(added)
         counted = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-        path = self.path(table)
+        path = f"{self.path(table)}/{folder}".rstrip("/")
         if run_id:
             path = f"{path}/{RUN_COLUMN}={run_folder_name(self.spark, run_id)}"
             parts, counted = [p for p in parts if p != RUN_COLUMN], counted.drop(RUN_COLUMN)
@@ -250,7 +312,7 @@ class Warehouse:
         if days is not None and day[0] in keys:
             stored = stored.join(days.select(day[0]).distinct(), day[0], "left_semi")
         fresh = incoming.join(stored, keys, "left_anti")
-        return self._write(table, self._with_partitions(table, fresh, run_id), "append")
+        return self._write(table, self._with_partitions(table, fresh, self._attempt or run_id), "append")
 
     def append_run(self, table: str, df: DataFrame, run_id: str) -> int:
         """Store ``df`` as run ``run_id``'s rows, replacing whatever that run stored before.
@@ -260,6 +322,7 @@ class Warehouse:
         """
         if table not in RUN_PARTITIONED:
             raise ValueError(f"{table} is not partitioned by run")
+        run_id = self._attempt or run_id
         staged = self._with_partitions(table, self._checked(table, df), run_id)
         return self._write(table, staged, "overwrite", run_id)
 
@@ -267,7 +330,8 @@ class Warehouse:
         """Replace the whole table with the rows of ``df`` that have all required values.
 
         An input without such rows leaves the stored snapshot untouched and returns 0. Rows
-        lacking required values are written to ``rejects_to`` when given.
+        lacking required values are written to ``rejects_to`` when given. The old snapshot is never
+        touched: readers are pointed to the new one when it is complete.
         """
         bad = missing_required(table)
         if rejects_to:
@@ -275,8 +339,13 @@ class Warehouse:
         good = df.where(~bad)
         if good.isEmpty():
             return 0
-        staged = self._with_partitions(table, good)
-        return self._write(table, staged, "overwrite")
+        snapshot = f"_snapshot-{uuid.uuid4().hex[:12]}"  # not listed with the table's own files
+        stored = self._write(table, self._with_partitions(table, good), "errorifexists", folder=snapshot)
+        self._snapshot = snapshot
+        if not self._attempt:
+            self._note(None, complete=True)
+            self._snapshot = None
+        return stored
 
     def row_counts(self) -> DataFrame:
         """COUNT(*) of every stored table."""

@@ -31,8 +31,6 @@ from ledgerline import schemas
 from ledgerline.operators import stocks
 from ledgerline.plans.warehouse import path_exists
 
-#: Earlier rows that the indicators of a row depend on.
-LOOKBACK = max(stocks.LONG_MA - 1, stocks.VOLATILITY_ROWS)
 FOLD_EVERY = 100
 
 BARS = (
@@ -79,7 +77,7 @@ class PriceTails:
         newer = Window.partitionBy("symbol").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
         # the month of the earliest bar itself may have none before it, so it does not count
         own = F.trunc("since", "month") == F.col("month")
-        needed = F.coalesce(F.sum(F.when(own, 0).otherwise(F.col("n"))).over(newer), F.lit(0)) < LOOKBACK
+        needed = F.coalesce(F.sum(F.when(own, 0).otherwise(F.col("n"))).over(newer), F.lit(0)) < stocks.LOOKBACK_ROWS
         return months.withColumn("needed", needed).where("needed").groupBy("symbol", "since").agg(F.min("month").alias("start"))
 
     def add(self, staged: DataFrame, batch: int, as_of: dt.datetime | str | None = None, fold: bool = False) -> None:

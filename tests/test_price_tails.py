@@ -81,3 +81,10 @@ def test_a_batch_that_stops_half_way_is_invisible_and_can_run_again(spark, tmp_p
         assert same_as_batch(stored, old.unionByName(new))
     stored.add(bars(spark, [3], 900, close="none"), 2)
     assert same_as_batch(stored, old.unionByName(new))
+
+
+@pytest.mark.parametrize("since", [dt.date(2019, 1, 1), dt.date(2024, 2, 29), dt.date(2025, 12, 31)])
+def test_recent_bars_equal_those_of_the_whole_history(spark, odd_dir, since):
+    raw = read_landed(spark, odd_dir, "raw_bars")
+    want = stocks.transform_bars(raw).where(F.col("date") >= F.lit(since))
+    assert not diff_rows(stocks.transform_recent_bars(raw, since).collect(), want.collect())

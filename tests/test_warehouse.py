@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import jobs
+from ledgerline.plans import queries as Q
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.tables import read_landed
 from ledgerline.operators import crypto, portfolio, stocks
@@ -137,3 +138,37 @@ def test_run_stopped_half_way_ends_as_one_run_would(spark, tmp_path, small_dir,
     for table in ("stock_prices", "crypto_prices", "market_news", "user_portfolio"):
         assert whole.read(table).exceptAll(stopped.read(table)).isEmpty()
         assert whole.read(table).count() == stopped.read(table).count() > 0
+
+
+def test_a_replace_that_fails_keeps_the_old_snapshot(spark, warehouse, small_dir):
+    lots = portfolio.transform_portfolio(read_landed(spark, small_dir, "holdings"))
+    n = warehouse.replace("user_portfolio", lots)
+    held = warehouse.read("user_portfolio")
+    bad = lots.withColumn("symbol", F.when(F.col("holding_id") % 7 == 3, F.raise_error(F.lit("made up for the test"))).otherwise(F.col("symbol")))
+    with pytest.raises(Exception, match="made up"):
+        warehouse.replace("user_portfolio", bad)
+    assert warehouse.read("user_portfolio").count() == n
+    fewer = warehouse.replace("user_portfolio", lots.where("user_id > 3"))
+    assert warehouse.read("user_portfolio").count() == fewer < n
+    assert held.count() == n  # a reader that has started keeps its snapshot
+
+
+def test_readers_see_a_run_whole_or_not_at_all(spark, tmp_path, small_dir):
+    columns = {"raw_bars": "extraction_timestamp", "raw_quotes": "timestamp", "raw_news": "scraped_at", "holdings": "created_at"}
+    for name, c in columns.items():  # the newest bars of each fetch, as every day is a partition
+        rows = read_landed(spark, small_dir, name).where(F.col(c).between("2024-01-01", "2025-12-31"))
+        rows = rows.where(F.datediff(c, "date") < 8) if name == "raw_bars" else rows
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    counts = {}
+    for r in Q.daily_run_publish(spark, str(tmp_path)).collect():
+        counts.setdefault(r.phase, {})[r.table_name] = r.row_count
+    assert counts["run 1"] == counts["run 2 stopped"] and min(counts["run 1"].values()) > 0
+    wh = Warehouse(spark, str(tmp_path / "unstopped"))
+    feeds = [read_landed(spark, str(tmp_path), name) for name in columns]
+    cutoff = F.lit("2025-01-01 00:00:00+00:00").cast("timestamp")
+    jobs.daily_transform_load(wh, *(f.where(F.col(c) < cutoff) for f, c in zip(feeds, columns.values())), run_id="1")
+    after = [f.where(F.col(c) >= cutoff) for f, c in zip(feeds[:3], columns.values())]
+    jobs.daily_transform_load(wh, *after, feeds[3], run_id="2")
+    assert counts["run 2 complete"] == {t: wh.read(t).count() for t in jobs.TABLE_ORDER}
+    assert counts["run 2 complete"]["stock_prices"] > counts["run 1"]["stock_prices"]
+    assert wh.read("pipeline_metrics").count() == 2
