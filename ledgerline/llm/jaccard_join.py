@@ -91,14 +91,25 @@ def described(docs: DataFrame, size: int, similar: int) -> DataFrame:
             found = shingles(text, size)
             order = np.argsort(levels.value[cells(found)], kind="stable")
             rare = found[order[: len(found) - -(-similar * len(found) // 100) + 1]].view(np.int64)
-            point = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=GROUPS).astype("<i4").tobytes()
-            rows.append((len(found), name_of(found), point, rare))
+            point = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=GROUPS)
+            rows.append((len(found), name_of(found), packed(point), rare))
         columns = zip(*rows) if rows else [()] * len(kinds)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], [*kinds])
 
     return docs.select("doc_id", describe("text").alias("found")).select("doc_id", "found.*")
 
 
+def packed(point: np.ndarray) -> bytes:
+    """A point in one byte for each count, or four if one is too large for that."""
+    return point.astype("u1" if point.max() < 256 else "<i4").tobytes()
+
+
+def unpacked(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The points as rows of counts."""
+    rows = (np.frombuffer(p, "u1" if len(p) == GROUPS else "<i4") for p in points.to_pylist())
+    return np.array([*rows], np.int32).reshape(-1, GROUPS)
+
+
 def name_of(found: np.ndarray) -> int | None:
     """A hash of a whole set of shingles; null for an empty one."""
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64)) if len(found) else None
@@ -178,7 +189,7 @@ def bounded(pairs: DataFrame, points: DataFrame, similar: int) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def near(a: pa.Array, b: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), "<i4").reshape(-1, GROUPS) for x in (a, b))
+        a, b = unpacked(a), unpacked(b)
         return pa.array((100 + similar) * np.minimum(a, b).sum(1) >= similar * (a.sum(1) + b.sum(1)))
 
     for x in "ab":
@@ -219,9 +230,8 @@ def pairs_in_trees(rows: DataFrame, similar: int, all_pairs: bool) -> DataFrame:
     """Pairs (a, b) that may be linked, from one tree for each key of rows (key, name, joined, point)."""
 
     def search(table: pa.Table) -> pa.Table:
-        points = np.frombuffer(b"".join(table["point"].to_pylist()), "<i4").reshape(-1, GROUPS)
         name = table["name"].to_numpy()
-        a, b = near_pairs(points, table["joined"].to_numpy(), similar, all_pairs)
+        a, b = near_pairs(unpacked(table["point"]), table["joined"].to_numpy(), similar, all_pairs)
         return pa.table({"a": np.minimum(name[a], name[b]), "b": np.maximum(name[a], name[b])})
 
     return rows.groupBy("key").applyInArrow(search, "a long, b long").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerline.llm import jaccard_join
@@ -80,3 +81,9 @@ def test_a_text_in_most_rows(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "one two three four five").otherwise(F.col("id").cast("string")).alias("text"))
     got = {r.doc_id: r.component_id for r in jaccard_join.groups(docs).collect()}
     assert got == {i: 1 if i % 3 else i for i in range(3000)}
+
+
+def test_points_keep_large_counts():
+    points = np.zeros((3, jaccard_join.GROUPS), np.int64)
+    points[1, 5], points[2, 7] = 255, 70_000
+    assert (jaccard_join.unpacked(pa.array(map(jaccard_join.packed, points))) == points).all()
