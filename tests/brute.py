@@ -90,6 +90,8 @@ def bar_rows(data_dir: str) -> list[tuple]:
         if not ok or len(names) != 5:
             continue
         for pos, (day, fields) in enumerate(entries):
+            if not fields:
+                continue
             d = {}
             for k, v in fields:
                 d.setdefault(k, _scalar_text(v))
@@ -135,10 +137,10 @@ def history_rows(data_dir: str) -> list[tuple]:
         if not prices or not isinstance(prices[0], list):
             continue
         p = prices[0]
-        if not all(isinstance(e, list) and 1 <= len(e) <= 2 for e in p):
+        if not all(isinstance(e, list) for e in p) or max(map(len, p), default=0) != 2:
             continue
         for pos, e in enumerate(p):
-            ms = number(_scalar_text(e[0]))
+            ms = number(_scalar_text(e[0])) if e else None
             ts = None
             if ms is not None:
                 ts = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=int(ms))
