@@ -18,11 +18,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import Memo, Pieces, utf8
+from ledgerline.llm.common import Memo, Pieces, encoded, slices
 
 WORD_END = "</w>"
 #: Ranks after every merge: two parts that no merge joins.
@@ -64,7 +65,8 @@ class WordBpe:
         spec = json.loads(vocabulary)
         model = spec["model"]
         self.ids = model["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in self.ids.items()}
+        tokens = {i: t for t, i in self.ids.items()}
+        self.tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.string())
         merges = (tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"])
         self.ranks = {m: r for r, m in enumerate(merges)}
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
@@ -131,8 +133,12 @@ class WordBpe:
         """Ids of a whole text in UTF-8, as the bytes of 32-bit integers."""
         return b"".join(map(self.chunks.__getitem__, text.split()))
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; null for null."""
+        places = lists.offsets.to_numpy()
+        tokens = self.tokens.take(lists.values.slice(places[0], places[-1] - places[0]))
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(places - places[0]), tokens), " ")
+        return pc.if_else(lists.is_valid(), texts, None)
 
     def trim(self) -> None:
         self.fragments.trim()
@@ -145,13 +151,6 @@ def worker_bpe(vocabulary: str) -> WordBpe:
     return WordBpe(vocabulary)
 
 
-def slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
-    """The same values in arrays of few rows, as results are larger than the texts."""
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
-
-
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """A list of ids for each result of WordBpe.encode()."""
     ends = np.cumsum([0, *map(len, encoded)]) // 4
@@ -166,7 +165,7 @@ def encode(spark: SparkSession, text: Column, vocabulary: str | None = None) ->
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = worker_bpe(shared.value)
         for texts in slices(batches):
-            yield id_lists([bpe.encode(t) for t in utf8(texts)])
+            yield encoded(texts, bpe.chunks)
             bpe.trim()
 
     return ids(text)
@@ -180,6 +179,6 @@ def decode(spark: SparkSession, ids: Column, vocabulary: str | None = None) -> C
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = worker_bpe(shared.value)
         for lists in slices(batches):
-            yield pa.array([None if x is None else bpe.decode(x) for x in (v.as_py() for v in lists)], pa.string())
+            yield bpe.decode(lists)
 
     return text(ids)

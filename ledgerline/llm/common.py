@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -85,6 +87,31 @@ class Pieces(Memo):
         return self.make(piece)
 
 
+def slices(batches: Iterator[pa.Array], most: int = 1 << 24) -> Iterator[pa.Array]:
+    """The same texts (or lists) in arrays of about `most` bytes (or entries), or of one longer row."""
+    for batch in batches:
+        length = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
+        steps = np.cumsum(length(batch).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+        starts = np.flatnonzero(np.diff(steps, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def encoded(texts: pa.Array, pieces: Memo) -> pa.ListArray:
+    """Each text's ids, put together from those of its pieces between white space; null has none.
+
+    Each distinct piece is looked up once, and gives its ids as the bytes of 32-bit integers.
+    """
+    words = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = words.flatten().dictionary_encode()
+    known = map(pieces.__getitem__, coded.dictionary.cast(pa.binary()).to_pylist())
+    ids = pa.array(known, pa.large_binary()).take(coded.indices)
+    places = words.offsets.to_numpy() - words.offsets[0].as_py()
+    _, ends, data = ids.buffers()
+    ends = np.frombuffer(ends, np.int64)[places] // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, data]))
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """An unsigned 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -6,11 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import bpe
+from ledgerline.llm.common import encoded, slices
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -29,7 +31,7 @@ def test_equals_the_library_on_random_characters(library):
         expected = library.encode(text, add_special_tokens=False).ids
         ids = np.frombuffer(own.encode(text.encode()), np.int32).tolist()
         assert ids == expected
-        assert own.decode(ids) == library.decode(expected, skip_special_tokens=False)
+        assert own.decode(pa.array([ids], pa.list_(pa.int32())))[0].as_py() == library.decode(expected, skip_special_tokens=False)
 
 
 def test_fragments_are_cut_where_no_token_joins(library):
@@ -45,6 +47,19 @@ def test_columns_of_whole_texts(spark, odd_docs, library):
         assert back == library.decode(got, skip_special_tokens=False)
 
 
+def test_batches_in_slices(library):
+    """Texts with white space at their ends, in arrays that begin inside others."""
+    own = bpe.WordBpe(bpe.vocabulary_text(PATH))
+    texts = pa.array(["left out", None, " two  words ", "", "\t\x0b\x0c", "one", "a long text " * 9, "the end\n"]).slice(1)
+    parts = [encoded(some, own.chunks) for some in slices([texts], 10)]
+    assert len(parts) > 2
+    ids = pa.chunked_array(parts).combine_chunks()
+    assert ids.to_pylist() == [library.encode(t or "", add_special_tokens=False).ids for t in texts.to_pylist()]
+    lists = pa.concat_arrays([ids, pa.array([None], ids.type), ids]).slice(2)
+    back = [text for some in slices([lists], 5) for text in own.decode(some).to_pylist()]
+    assert back == [None if x is None else library.decode(x, skip_special_tokens=False) for x in lists.to_pylist()]
+
+
 def test_null_ids_and_empty_table(spark, no_docs):
     nothing = spark.sql("select cast(null as array<int>) as ids")
     assert nothing.select(bpe.decode(spark, F.col("ids"), PATH)).first()[0] is None
