@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from ledgerline.llm.bpe import id_lists, printable_bytes, vocabulary_text
-from ledgerline.llm.common import Pieces, utf8
+from ledgerline.llm.common import Pieces, encoded, slices
 
 #: Ids in a block, and in a chunk (a longer document has a chunk of its own).
 BLOCK = 1 << 16
@@ -75,6 +75,15 @@ def worker_pieces(vocabulary: str) -> Pieces:
     return Pieces(encode)
 
 
+def id_bytes(texts: pa.Array, pieces: Pieces) -> Iterator[bytes]:
+    """The ids of each text, as the bytes of 32-bit integers."""
+    for some in slices([texts]):
+        lists = encoded(some, pieces)
+        pieces.trim()
+        ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        yield from (ids[a:b].tobytes() for a, b in zip(ends, ends[1:]))
+
+
 def write(docs: DataFrame, path: str, end_id: int = 1, vocabulary: str | None = None) -> None:
     """Encode every whole text with the tokenizers library and write the files under path.
 
@@ -98,10 +107,9 @@ def write(docs: DataFrame, path: str, end_id: int = 1, vocabulary: str | None =
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
-                held.append((doc_id, b"".join(map(pieces.__getitem__, text.split())) + end))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), id_bytes(batch["text"], pieces)):
+                held.append((doc_id, ids + end))
                 size += len(held[-1][1]) // 4
-                pieces.trim()
                 if size >= CHUNK:
                     yield chunk()
                     held, size, seq = [], 0, seq + 1
