@@ -23,6 +23,9 @@ MARKET_NEWS_COLUMNS = (
 )
 
 
+STAGED_COLUMNS = ("ingest_seq", "symbol", "title", "url", "source", "scraped_at")
+
+
 def clean_title(raw: DataFrame) -> DataFrame:
     """Title stripped of Unicode white space at both ends, and its length in code points."""
     title = strip_unicode("title")
@@ -62,9 +65,30 @@ def first_per_title(cleaned: DataFrame) -> DataFrame:
 
 def transform_news(raw: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Staged headlines to ``market_news`` rows, one per (symbol, stripped title)."""
-    cleaned = clean_title(raw.select("ingest_seq", "symbol", "title", "url", "source", "scraped_at"))
-    kept = with_flags(first_per_title(cleaned))
-    return kept.withColumn("transformed_at", as_of_column(as_of)).select(*MARKET_NEWS_COLUMNS)
+    return market_news_rows(first_per_title(clean_title(raw.select(*STAGED_COLUMNS))), as_of)
+
+
+def market_news_rows(first: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Headlines with clean titles as ``market_news`` rows."""
+    return with_flags(first).withColumn("transformed_at", as_of_column(as_of)).select(*MARKET_NEWS_COLUMNS)
+
+
+def titles_seen(raw: DataFrame) -> DataFrame:
+    """For a stream of staged headlines: each (symbol, stripped title), its first arrival, and the
+    times of the first and the last micro-batch that brought it.
+
+    The stream's state keeps this for good, so that new_titles() needs no stored table.
+    """
+    cleaned = clean_title(raw.select(*STAGED_COLUMNS)).where(F.col("title").isNotNull())
+    rest = [c for c in cleaned.columns if c not in ("symbol", "title", "ingest_seq")]
+    timed = cleaned.withColumn("seen", F.current_timestamp())  # the same throughout a micro-batch
+    first = F.min(F.struct("seen", "ingest_seq", *rest)).alias("first")
+    return timed.groupBy("symbol", "title").agg(first, F.max("seen").alias("last"))
+
+
+def new_titles(seen: DataFrame) -> DataFrame:
+    """Of the titles that a micro-batch brought, as titles_seen() gives them, those met for the first time."""
+    return seen.where(F.col("first.seen") == F.col("last")).select("symbol", "title", "first.*").drop("seen")
 
 
 def rejected_headlines(raw: DataFrame) -> DataFrame:

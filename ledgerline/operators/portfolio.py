@@ -235,3 +235,21 @@ def monthly_value(
     )
     end = F.last_day(F.make_date((F.col("_month") / 12).cast("int"), F.col("_month") % 12 + 1, F.lit(1)))
     return statements.select("user_id", end.alias("month_end"), "lots", "priced_lots", "cost_basis", "market_value")
+
+
+def news_digest(portfolio: DataFrame, headlines: DataFrame, limit: int = 20) -> DataFrame:
+    """Every user's newest ``limit`` headlines about the stocks they hold, numbered from 1.
+
+    No user needs more than the newest ``limit`` headlines of a stock, so only these meet the
+    stock's holders, however much is written about it. Both rankings drop rows before they shuffle.
+    """
+
+    def newest(rows: DataFrame, by: str) -> DataFrame:
+        order = Window.partitionBy(by).orderBy(F.desc("scraped_at"), "symbol", "title")
+        return rows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= limit)
+
+    held = portfolio.where("user_id is not null").select("user_id", *(c.alias(name) for name, c in _asset().items()))
+    held = held.where(F.col("_kind") == "stock").select("user_id", F.col("_key").alias("symbol")).distinct()
+    found = newest(held.join(newest(headlines, "symbol").drop("position"), "symbol"), "user_id")
+    sentiment = F.when(F.col("has_bullish"), "bullish").when(F.col("has_bearish"), "bearish").otherwise("neutral")
+    return found.select("user_id", "position", "symbol", "title", "url", "source", "scraped_at", sentiment.alias("sentiment"))

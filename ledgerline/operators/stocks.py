@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_number, parse_whole_number
@@ -411,3 +411,26 @@ def combine_batches(bars: DataFrame, symbols: Sequence[str] | None = None) -> Da
         (F.col("_start") + F.col("_pos") - 1).alias("row_no"),
         "payload_id", "pos", "date", "symbol", *PRICE_COLUMNS, "volume", "extraction_timestamp",
     )
+
+
+def moving_average_backtest(prices: DataFrame) -> DataFrame:
+    """Per symbol, what holding it only while its 7-day average is above its 30-day one would have
+    returned, beside always holding it.
+
+    A bar's averages decide about the next bar, so no day acts on its own close. Trading is free.
+    The window sorts one bar a day and symbol, so a symbol that is fetched often costs no more.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("date")
+    above = F.col("ma_7") > F.col("ma_30") * (1 + 1e-9)  # equal averages differ in their last digits
+
+    def held(days_ago: int) -> Column:
+        return F.coalesce(F.lag(above, days_ago + 1).over(by_day), F.lit(False))
+
+    days = prices.select("symbol", "date", "close", held(0).alias("held"), held(1).alias("held_before"), F.ln(F.col("close") / F.lag("close").over(by_day)).alias("growth"))
+    return days.groupBy("symbol").agg(
+        F.count("*").alias("bars"),
+        F.count_if("held").alias("bars_held"),
+        F.count_if(F.col("held") & ~F.col("held_before")).alias("trades"),
+        F.expm1(F.coalesce(F.sum(F.when(F.col("held"), F.col("growth"))), F.lit(0.0))).alias("strategy_return"),
+        (F.max_by("close", "date") / F.min_by("close", "date") - 1).alias("hold_return"),
+    )

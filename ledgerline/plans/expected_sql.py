@@ -466,6 +466,8 @@ NEWS_STREAM_DEDUPE_SQL = (
 
 CRYPTO_LATEST_QUOTE_STREAM_SQL = CRYPTO_LATEST_QUOTE_SQL
 
+CRYPTO_PRICES_STREAM_LOAD_SQL = _with(CRYPTO_PRICES) + "\nSELECT * EXCLUDE (transformed_at) FROM crypto_prices"
+
 CRYPTO_PRICES_APPEND_SQL = _with(CRYPTO_PRICES) + "\nSELECT count(*) AS records_loaded FROM crypto_prices"
 
 BARS_CSV_STAGE_ROUNDTRIP_SQL = "SELECT * FROM raw_bars"
@@ -591,6 +593,32 @@ NEWS_KEYWORD_RETURNS_SQL = (
     )
 )
 
+MOVING_AVERAGE_BACKTEST_SQL = (
+    _with(STOCK_CHAIN)
+    + """, signals AS (
+  SELECT *, lag(close) OVER w AS before, coalesce(lag(ma_7 > ma_30 * (1 + 1e-9)) OVER w, false) AS held
+  FROM stock_prices WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+runs AS (SELECT *, held AND NOT lag(held) OVER (PARTITION BY symbol ORDER BY date) AS bought FROM signals)
+SELECT symbol, count(*) AS bars, count(*) FILTER (held) AS bars_held, count(*) FILTER (bought) AS trades,
+       coalesce(product(close / before) FILTER (held), 1) - 1 AS strategy_return,
+       arg_max(close, date) / arg_min(close, date) - 1 AS hold_return
+FROM runs GROUP BY symbol"""
+)
+
+PORTFOLIO_NEWS_DIGEST_SQL = (
+    _with(MARKET_NEWS)
+    + f""", held AS (
+  SELECT DISTINCT CAST(user_id AS BIGINT) AS user_id, upper({_strip('symbol')}) AS symbol
+  FROM holdings WHERE user_id IS NOT NULL AND lower({_strip('asset_type')}) = 'stock'
+)
+SELECT user_id, CAST(row_number() OVER newest AS INT) AS position, symbol, title, url, source, scraped_at,
+       CASE WHEN has_bullish THEN 'bullish' WHEN has_bearish THEN 'bearish' ELSE 'neutral' END AS sentiment
+FROM held JOIN market_news USING (symbol)
+WINDOW newest AS (PARTITION BY user_id ORDER BY scraped_at DESC NULLS LAST, symbol, title)
+QUALIFY position <= 20"""
+)
+
 
 # Queries whose row order is part of the result.
 ORDERED = frozenset(

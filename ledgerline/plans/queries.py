@@ -567,11 +567,23 @@ def news_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     _stream_twice(
         lambda: streaming.dedupe_news(_landed_stream(spark, data_dir, "raw_news"), root, f"{root}/checkpoint")
     )
-    return spark.read.parquet(f"{root}/market_news").select(
+    return Warehouse(spark, root).read("market_news").select(
         "symbol", "title", "title_length", "has_bullish", "has_bearish", "source", "scraped_at"
     )
 
 
+def crypto_prices_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crypto_prices table as a stream of staged quotes has loaded it, each quote once."""
+    root = new_run_folder(spark, "quote-load-stream")
+
+    def start():
+        quotes = crypto.transform_quotes(_landed_stream(spark, data_dir, "raw_quotes"))
+        return streaming.load_table(quotes, root, "crypto_prices", f"{root}/checkpoint")
+
+    _stream_twice(start)
+    return Warehouse(spark, root).read("crypto_prices").drop("transformed_at")
+
+
 def crypto_latest_quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_folder(spark, "latest-quote-stream")
     _stream_twice(
@@ -647,3 +659,13 @@ def portfolio_monthly_value(spark: SparkSession, data_dir: str, as_of: str | Non
 def news_keyword_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next trading day's return after headlines with each market keyword."""
     return news.keyword_returns(market_news(spark, data_dir), stock_prices(spark, data_dir))
+
+
+def moving_average_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's return when held by the signal of its moving averages, and when always held."""
+    return stocks.moving_average_backtest(stock_prices(spark, data_dir))
+
+
+def portfolio_news_digest(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """The newest headlines about the stocks that each user holds."""
+    return portfolio.news_digest(user_portfolio(spark, data_dir), market_news(spark, data_dir), limit)

@@ -123,6 +123,10 @@ class Warehouse:
         finally:
             self._attempt = self._snapshot = None
 
+    def completed(self, run_id: str) -> bool:
+        """Whether everything that run ``run_id`` published is visible."""
+        return any(e["complete"] and e["run_id"] == run_id for e in self._journal())
+
     def _hidden(self, table: str) -> list[str]:
         """Attempts whose rows of ``table`` are not to be seen: unfinished ones and, where a run's
         rows replace those of the same run, all but the last."""
@@ -292,7 +296,7 @@ class Warehouse:
 
     def append(self, table: str, df: DataFrame) -> int:
         """Plain append; returns the rows written."""
-        return self._write(table, self._with_partitions(table, self._checked(table, df)), "append")
+        return self._write(table, self._with_partitions(table, self._checked(table, df), self._attempt), "append")
 
     def append_keyed(
         self, table: str, df: DataFrame, run_id: str | None = None, days: DataFrame | None = None

@@ -6,6 +6,7 @@ from ledgerline.streaming.jobs import (
     ingest_quote_bodies,
     landed_stream,
     latest_quotes,
+    load_table,
     one_file_glob,
     read_upserted_prices,
     run_to_end,
@@ -20,6 +21,7 @@ __all__ = [
     "ingest_quote_bodies",
     "landed_stream",
     "latest_quotes",
+    "load_table",
     "one_file_glob",
     "read_upserted_prices",
     "run_to_end",

@@ -24,6 +24,7 @@ WRITES = {
     "stock_prices_stream_upsert",
     "news_stream_dedupe",
     "crypto_latest_quote_stream",
+    "crypto_prices_stream_load",
 }
 NAMES = sorted(n for n in EXPECTED_SQL if hasattr(Q, n))
 
