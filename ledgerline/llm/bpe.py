@@ -140,11 +140,6 @@ class WordBpe:
         texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(places - places[0]), tokens), " ")
         return pc.if_else(lists.is_valid(), texts, None)
 
-    def trim(self) -> None:
-        self.fragments.trim()
-        self.chunks.trim()
-
-
 @lru_cache(maxsize=1)
 def worker_bpe(vocabulary: str) -> WordBpe:
     """The encoder of this process, which keeps what it has encoded from task to task."""
@@ -166,7 +161,6 @@ def encode(spark: SparkSession, text: Column, vocabulary: str | None = None) ->
         bpe = worker_bpe(shared.value)
         for texts in slices(batches):
             yield encoded(texts, bpe.chunks)
-            bpe.trim()
 
     return ids(text)
 

@@ -43,7 +43,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 class Memo(dict):
-    """Remembers make(key); trim() forgets keys not met lately, beyond about twice `limit`.
+    """Remembers make(key) for the last keys met, between `limit` and twice as many.
 
     Full, it sets its entries aside and starts anew, taking back those that are asked for
     again: frequent keys stay, and keys met once go.
@@ -56,17 +56,15 @@ class Memo(dict):
         value = self.older.get(key)
         if value is None:
             value = self.find(key)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
         self[key] = value
         return value
 
     def find(self, key):
         return self.make(key)
 
-    def trim(self) -> None:
-        if len(self) > self.limit:
-            self.older = dict(self)
-            self.clear()
-
 
 class Pieces(Memo):
     """Remembers make(piece) for runs of text without white space, for encoders that ignore
@@ -87,7 +85,7 @@ class Pieces(Memo):
         return self.make(piece)
 
 
-def slices(batches: Iterator[pa.Array], most: int = 1 << 24) -> Iterator[pa.Array]:
+def slices(batches: Iterator[pa.Array], most: int = 1 << 23) -> Iterator[pa.Array]:
     """The same texts (or lists) in arrays of about `most` bytes (or entries), or of one longer row."""
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length

@@ -79,7 +79,6 @@ def id_bytes(texts: pa.Array, pieces: Pieces) -> Iterator[bytes]:
     """The ids of each text, as the bytes of 32-bit integers."""
     for some in slices([texts]):
         lists = encoded(some, pieces)
-        pieces.trim()
         ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
         yield from (ids[a:b].tobytes() for a, b in zip(ends, ends[1:]))
 
