@@ -507,7 +507,7 @@ SELECT payload_id, symbol,
             ELSE 'Unknown error' END AS reason,
        fetched_at
 FROM bar_bodies
-WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+WHERE body IS NOT NULL AND json_valid(body)
   AND NOT json_exists(body, '$."Time Series (Daily)"')"""
 
 
