@@ -513,7 +513,7 @@ def _stream_twice(start) -> None:
 def _landed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
     location = streaming.one_file_glob(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return streaming.landed_stream(spark, location, schemas.LANDED[name], max_files_per_trigger=1)
+    return streaming.landed_stream(spark, location, schemas.LANDED[name])
 
 
 def bar_bodies_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,10 +42,10 @@ TAILS = "symbol string, since date, whole boolean, batch long"
 
 
 class PriceTails:
-    """The stored tails under ``root``."""
+    """The stored tails under ``root``; with ``buckets``, each batch's rows lie in so many files by symbol."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
 
     def _read(self, name: str, schema) -> DataFrame:
         path = f"{self.root}/{name}"
@@ -97,7 +97,7 @@ class PriceTails:
         if fold:
             stored = self.current().join(since, "symbol", "left").where("since is null or date < since")
             tails = tails.unionByName(stored.drop("since"))
-        self._write(tails, "prices", batch)
+        self._write(tails.repartition(self.buckets, "symbol") if self.buckets else tails, "prices", batch)
         self._write(since.withColumn("whole", F.lit(fold)).coalesce(1), "tails", batch)
         starts.unpersist()
 
@@ -108,10 +108,11 @@ def upsert_price_tails(
     checkpoint: str,
     as_of: dt.datetime | str | None = None,
     fold_every: int = FOLD_EVERY,
+    buckets: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the rows under ``table_root`` equal to the batch transform of all bars seen so far."""
-    stored = PriceTails(staged_bars.sparkSession, table_root)
+    stored = PriceTails(staged_bars.sparkSession, table_root, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored.add(batch, batch_id, as_of, fold=batch_id % fold_every == fold_every - 1)

@@ -60,6 +60,16 @@ def test_a_late_bar_changes_only_what_follows_it(spark, tmp_path):
     assert (start.since, start.start) == (dt.date(2024, 4, 10), dt.date(2024, 3, 1))
 
 
+def test_the_upsert_stream_leaves_rows_before_new_bars_as_stored(spark, tmp_path):
+    landing, root = f"{tmp_path}/landing", f"{tmp_path}/table"
+    for day, days in ((1, range(100)), (2, range(100, 110))):
+        bars(spark, days, 1000 * day).write.mode("append").parquet(landing)
+        stream = streaming.landed_stream(spark, landing, schemas.LANDED["raw_bars"])
+        streaming.run_to_end(lambda: streaming.upsert_stock_prices(stream, root, f"{root}/ck", f"2025-01-0{day}T00:00:00"))
+    stamps = streaming.read_upserted_prices(spark, root).groupBy(F.dayofmonth("transformed_at")).count()
+    assert {tuple(r) for r in stamps.collect()} == {(1, 100), (2, 10)}
+
+
 def test_a_batch_that_stops_half_way_is_invisible_and_can_run_again(spark, tmp_path, monkeypatch):
     stored = streaming.PriceTails(spark, str(tmp_path))
     old, new = bars(spark, range(50)), bars(spark, range(40, 60), 500, close="11")
