@@ -8,6 +8,8 @@ run time, so every figure is reproducible from the inputs alone.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -551,14 +553,20 @@ def stock_prices_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_prices_incremental_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """stock_prices from bars that arrive in several batches, each of which adds only what it changes."""
     root = new_run_folder(spark, "price-tails")
-    bars = _read(spark, data_dir, "raw_bars").repartitionByRange(batches, "ingest_seq")
-    bars.write.parquet(f"{root}/landing")
+    bars, seq = _read(spark, data_dir, "raw_bars"), F.col("ingest_seq")
+    cuts = bars.approxQuantile("ingest_seq", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
 
     def start():
-        stream = streaming.landed_stream(spark, f"{root}/landing", schemas.LANDED["raw_bars"], max_files_per_trigger=1)
+        stream = streaming.landed_stream(spark, f"{root}/landing", schemas.LANDED["raw_bars"])
         return streaming.upsert_price_tails(stream, root, f"{root}/checkpoint")
 
-    _stream_twice(start)
+    # Each batch lands when those before it are stored, written by as many tasks as read it.
+    for after, last in pairwise([None, *cuts, None]):
+        due = F.lit(True) if last is None else (seq <= last) | seq.isNull()
+        landed = bars.where(due if after is None else due & (seq > after))
+        landed.write.mode("append").parquet(f"{root}/landing")
+        streaming.run_to_end(start)
+    streaming.run_to_end(start)
     return streaming.PriceTails(spark, root).current().drop("transformed_at")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas, streaming
 from ledgerline.operators import stocks
+from ledgerline.plans import queries
 from ledgerline.sources.tables import read_landed
 from tests.compare import diff_rows
 from tests.test_streaming import _land_in_parts
@@ -93,6 +94,23 @@ def test_a_batch_that_stops_half_way_is_invisible_and_can_run_again(spark, tmp_p
     assert same_as_batch(stored, old.unionByName(new))
 
 
+def test_each_batch_lands_from_many_tasks(spark, tmp_path, monkeypatch):
+    """No task gets a whole batch: the bars of six files land in at least as many."""
+    monkeypatch.setattr(queries, "new_run_folder", lambda *_: f"{tmp_path}/run")
+    for k in range(6):
+        part = bars(spark, range(10 * k, 10 * k + 10), 10 * k).coalesce(1)
+        part.write.mode("append").parquet(f"{tmp_path}/raw_bars.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        got = queries.stock_prices_incremental_upsert(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = stocks.transform_bars(read_landed(spark, str(tmp_path), "raw_bars")).drop("transformed_at").collect()
+    assert len(want) == 60 and not diff_rows(got, want)
+    assert len([*(tmp_path / "run/landing").glob("*.parquet")]) >= 6
+    assert len([*(tmp_path / "run/prices").glob("batch=*")]) == 3
+
+
 @pytest.mark.parametrize("since", [dt.date(2019, 1, 1), dt.date(2024, 2, 29), dt.date(2025, 12, 31)])
 def test_recent_bars_equal_those_of_the_whole_history(spark, odd_dir, since):
     raw = read_landed(spark, odd_dir, "raw_bars")
