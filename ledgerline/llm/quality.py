@@ -29,6 +29,9 @@ SPACE, FEATURES, ROUNDS, SURE = 1 << 20, 200, 3, 0.98
 STEMS = (4, 6, 7)
 #: Labelled and unlabelled documents in the training sample.
 LABELLED, UNLABELLED = 6000, 3000
+#: How the features of sampled documents reach the driver: bytes take a fraction of the room that
+#: lists of numbers do, and big-endian ones sort as the numbers would.
+PACKED = np.dtype(">i4")
 
 UPPER = bytes(range(65, 91))
 #: Keeps ASCII symbols and turns everything else into a space.
@@ -166,13 +169,13 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
         for b in batches:
             texts, about = utf8(b["text"]), (b["lang"].to_pylist(), b["source"].to_pylist())
             views = [content_features(t) for t in texts], [page_features(*x) for x in zip(texts, *about)]
-            lists = [pa.array([v.astype(np.int32) for v in view], pa.list_(pa.int32())) for view in views]
-            yield pa.RecordBatch.from_arrays([b["doc_id"], b["low"], b["toxic"], *lists], ["id", "low", "toxic", "a", "b"])
+            packed = [pa.array([v.astype(PACKED).tobytes() for v in view], pa.binary()) for view in views]
+            yield pa.RecordBatch.from_arrays([b["doc_id"], b["low"], b["toxic"], *packed], ["id", "low", "toxic", "a", "b"])
 
     chosen = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(sample), "doc_id")
     rows = chosen.select("doc_id", "text", "lang", "source", F.col("low").cast("int"), F.col("toxic").cast("int"))
-    rows = sorted(rows.mapInArrow(features, "id long, low int, toxic int, a array<int>, b array<int>").collect())
-    views = [[np.array(r[k], np.int32) for r in rows] for k in (3, 4)]
+    rows = sorted(rows.mapInArrow(features, "id long, low int, toxic int, a binary, b binary").collect())
+    views = [[np.frombuffer(r[k], PACKED).astype(np.int32) for r in rows] for k in (3, 4)]
     own = np.array([r[1] is not None and k % 4 == 0 for k, r in enumerate(rows)], bool)
     model = Model(*(np.zeros((SPACE, len(QUESTIONS)), np.float32) for _ in range(2)), np.full(len(QUESTIONS), -20.0))
     for q in range(len(QUESTIONS)):

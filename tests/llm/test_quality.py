@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +69,17 @@ def test_labelled_documents_take_no_place_of_others(spark, monkeypatch):
     first = docs.orderBy(F.xxhash64("doc_id")).limit(40)
     quality.train(docs, first.selectExpr("doc_id", "int(doc_id div 4 % 2) as quality", "0 as toxic"))
     assert free == [5]
+
+
+def test_the_sample_takes_little_room_on_the_driver(spark):
+    """A million features, which would take over 30 MB as Python numbers."""
+    rows = [row(i, " ".join(f"{i}x{k}" for k in range(3000))) for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    tracemalloc.start()
+    try:
+        model = quality.train(docs, labels)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most - model.content.nbytes - model.page.nbytes < 20e6
