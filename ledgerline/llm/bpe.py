@@ -44,6 +44,11 @@ def printable_bytes() -> list[str]:
     return [chr(b if b in own else next(spare)) for b in range(256)]
 
 
+def token_ids(spec: dict) -> dict[str, int]:
+    """The id of each token, added ones included."""
+    return spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+
+
 def merged_everywhere(parts: list[str], left: str, right: str) -> list[str]:
     """parts with every left followed by right made one."""
     out: list[str] = []
@@ -58,15 +63,28 @@ def merged_everywhere(parts: list[str], left: str, right: str) -> list[str]:
     return out
 
 
-class WordBpe:
-    """Encodes text to ids and back for a vocabulary with word ends and no decoder."""
+class Tokens:
+    """Turns ids back into text for a vocabulary without a decoder. Takes far less room than an encoder."""
+
+    def __init__(self, spec: dict):
+        tokens = {i: t for t, i in token_ids(spec).items()}
+        self.tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.string())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; null for null."""
+        places = lists.offsets.to_numpy()
+        tokens = self.tokens.take(lists.values.slice(places[0], places[-1] - places[0]))
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(places - places[0]), tokens), " ")
+        return pc.if_else(lists.is_valid(), texts, None)
+
+
+class WordBpe(Tokens):
+    """Encodes text to ids and back for a vocabulary with word ends."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
-        model = spec["model"]
-        self.ids = model["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
-        tokens = {i: t for t, i in self.ids.items()}
-        self.tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.string())
+        super().__init__(spec)
+        model, self.ids = spec["model"], token_ids(spec)
         merges = (tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"])
         self.ranks = {m: r for r, m in enumerate(merges)}
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
@@ -133,12 +151,12 @@ class WordBpe:
         """Ids of a whole text in UTF-8, as the bytes of 32-bit integers."""
         return b"".join(map(self.chunks.__getitem__, text.split()))
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        """The text of each list of ids; null for null."""
-        places = lists.offsets.to_numpy()
-        tokens = self.tokens.take(lists.values.slice(places[0], places[-1] - places[0]))
-        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(places - places[0]), tokens), " ")
-        return pc.if_else(lists.is_valid(), texts, None)
+
+@lru_cache(maxsize=1)
+def worker_tokens(vocabulary: str) -> Tokens:
+    """The decoder of this process."""
+    return Tokens(json.loads(vocabulary))
+
 
 @lru_cache(maxsize=1)
 def worker_bpe(vocabulary: str) -> WordBpe:
@@ -171,8 +189,8 @@ def decode(spark: SparkSession, ids: Column, vocabulary: str | None = None) -> C
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = worker_bpe(shared.value)
+        tokens = worker_tokens(shared.value)
         for lists in slices(batches):
-            yield bpe.decode(lists)
+            yield tokens.decode(lists)
 
     return text(ids)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.session import new_run_folder
+from ledgerline.session import new_run_folder, setting
 
 #: The white space that separates words: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -42,6 +43,15 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """What runs inside hands Python 4 MB of rows at a time.
+
+    By default it is up to 64 MB, which Spark and the worker of each running task both hold,
+    once for every step in Python.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 class Memo(dict):
     """Remembers make(key) for the last keys met, between `limit` and twice as many.
 

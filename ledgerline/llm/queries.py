@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerline.llm import bpe, decontaminate, exact_dedup, jaccard_join, language_id, quality, simhash, substring_dedup, suffix_dedup, token_files, whitening
-from ledgerline.llm.common import WHITE_SPACE, utf8
+from ledgerline.llm.common import WHITE_SPACE, small_batches, utf8, written
 from ledgerline.session import new_run_folder
 
 
@@ -32,12 +32,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     ids = docs.select("doc_id", bpe.encode(spark, F.col("text")).alias("ids"))
     decoded = ids.select("doc_id", "ids", bpe.decode(spark, F.col("ids")).alias("decoded"))
-    return decoded.select(
+    digests = decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    with small_batches(spark):
+        return written(digests, "encoded-documents")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +57,14 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to files and check them in from there."""
     path = new_run_folder(spark, "token-files")
     token_files.write(table(spark, data_dir, "documents"), path)
-    return token_files.read(spark, path).select(
+    stored = token_files.read(spark, path).select(
         "doc_id",
         "start",
         F.size("ids").cast("long").alias("n_tokens"),
         token_files.ids_crc32("ids").alias("ids_crc32"),
     )
+    with small_batches(spark):
+        return written(stored, "stored-ids")
 
 
 @F.arrow_udf(StringType())

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from ledgerline.llm.bpe import id_lists, printable_bytes, vocabulary_text
-from ledgerline.llm.common import Pieces, encoded, slices
+from ledgerline.llm.common import Pieces, encoded, slices, small_batches
 
 #: Ids in a block, and in a chunk (a longer document has a chunk of its own).
 BLOCK = 1 << 16
@@ -117,7 +117,8 @@ def write(docs: DataFrame, path: str, end_id: int = 1, vocabulary: str | None =
 
     ordered = docs.select("doc_id", "text").where("doc_id is not null").repartitionByRange("doc_id")
     files = ordered.sortWithinPartitions("doc_id").mapInArrow(chunks, CHUNKS)
-    files.write.option("compression", "none").parquet(f"{path}/chunks")
+    with small_batches(docs.sparkSession):
+        files.write.option("compression", "none").parquet(f"{path}/chunks")
     index(docs.sparkSession, path).write.parquet(f"{path}/index")
 
 
@@ -144,7 +145,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 ids, ends = ids_of(row["planes"]), np.cumsum([0, *row["lengths"]])
                 lists = id_lists([ids[a:b].tobytes() for a, b in zip(ends, ends[1:])])
                 yield pa.RecordBatch.from_arrays(

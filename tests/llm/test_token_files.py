@@ -48,3 +48,12 @@ def test_pieces_are_encoded_as_by_the_library():
     for word in signs + [f"Ab{c}" for c in signs] + [f"{c}re{c}," for c in signs] + ["ΟΔΟΣ", "ПРИВЕТ", "İstanbul", "e\u0301te"]:
         ids = np.frombuffer(pieces[word.encode()], "<u4").tolist()
         assert ids == library.encode(word, add_special_tokens=False).ids, word
+
+
+def test_long_texts_are_encoded_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    """Each document's only id here is the size of the batch that it was encoded with."""
+    monkeypatch.setattr(token_files, "id_bytes", lambda texts, _: [np.array([texts.nbytes], "<u4").tobytes()] * len(texts))
+    docs = spark.createDataFrame([row(i, "long " * 200_000) for i in range(20)], SCHEMA)
+    token_files.write(docs, str(tmp_path / "t"))
+    sizes = [r.ids[0] for r in token_files.read(spark, str(tmp_path / "t")).collect()]
+    assert len(sizes) == 20 and max(sizes) < 8e6
