@@ -73,7 +73,8 @@ def test_labelled_documents_take_no_place_of_others(spark, monkeypatch):
 
 def test_the_sample_takes_little_room_on_the_driver(spark):
     """A million features, which would take over 30 MB as Python numbers."""
-    rows = [row(i, " ".join(f"{i}x{k}" for k in range(3000))) for i in range(300)]
+    letters = str.maketrans("0123456789", "abcdefghij")
+    rows = [row(i, " ".join(str(3000 * i + k) for k in range(3000)).translate(letters)) for i in range(300)]
     docs = spark.createDataFrame(rows, SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     tracemalloc.start()
