@@ -6,7 +6,8 @@ suffixes that start alike, at equal places. The suffixes of all documents are so
 the cluster, which brings those with equal beginnings (heads) together, each with the words
 around its head that its windows reach.
 
-A count-min sketch of suffix heads first drops suffixes that occur in a single document.
+A count-min sketch of suffix heads first drops suffixes that occur in a single document. Where a
+text repeats itself, its suffixes that are alike and overlap go on as one, with their last place.
 Sorting by whole suffixes spreads even a very common passage over many tasks; windows of a
 head that several tasks have are settled between them afterwards.
 
@@ -17,7 +18,7 @@ a passage with many copies makes one row for each, not one for each pair.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -37,19 +38,17 @@ HEAD, BESIDE = MIN_WORDS - STRETCH + 1, STRETCH - 1
 HELD = 50_000
 
 SUFFIX = pa.schema([
-    ("doc_id", pa.int64()), ("at", pa.int32()), ("head", pa.int64()), ("after", pa.binary()), ("before", pa.binary()),
+    ("doc_id", pa.int64()), ("at", pa.int32()), ("until", pa.int32()), ("head", pa.int64()),
+    ("after", pa.binary()), ("before", pa.binary()),
 ])
-#: A match; or a window that other tasks may have as well, with the words it has before the head
-#: and its smallest and largest document here; or the suffixes that have the windows of a number.
+#: A match; or, of heads that other tasks may have as well, by part: a window with its smallest
+#: and largest document here, or a suffix.
 MATCH = pa.schema([
     ("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("other_id", pa.int64()),
-    ("number", pa.int64()), ("window", pa.int64()), ("n", pa.int32()), ("low", pa.int64()), ("high", pa.int64()),
-    ("docs", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())),
+    ("part", pa.int64()), ("window", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), *list(SUFFIX)[1:],
 ])
-MATCHES = (
-    "doc_id long, first int, last int, other_id long, number long, window long, n int, low long, high long, "
-    "docs array<long>, places array<int>"
-)
+FOUND, PLACED = "first int, last int, other_id long", "at int, until int, head long, after binary, before binary"
+MATCHES = f"doc_id long, {FOUND}, part long, window long, low long, high long, {PLACED}"
 
 
 def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -94,6 +93,21 @@ def around(words: np.ndarray, at: np.ndarray, reach: np.ndarray) -> tuple[np.nda
     return padded[at + HEAD + step] * (step < BESIDE - fewest), padded[at - 1 - step] * (step < most)
 
 
+def stretches(at: np.ndarray, alike: Iterable[tuple]) -> tuple[list[int], list[int]]:
+    """Which suffixes of a text stay, and the last place of each: of suffixes that are alike and
+    less than a window apart, the first one stays for all."""
+    own, until, seen = [], [], {}
+    for i, (place, key) in enumerate(zip(at.tolist(), alike)):
+        k = seen.get(key)
+        if k is not None and place - until[k] < MIN_WORDS:
+            until[k] = place
+        else:
+            seen[key] = len(own)
+            own.append(i)
+            until.append(place)
+    return own, until
+
+
 def windows(head: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ma.MaskedArray:
     """A hash of each window of MIN_WORDS words that has the head in it, by the number of its
     words before the head; masked where the window belongs to another suffix."""
@@ -134,45 +148,56 @@ def whole_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         yield held, [cut, held["head"][0].as_py()]
 
 
+def windows_of(suffixes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each suffix's windows, with the suffix's row and the words before the head."""
+    after, before = (np.frombuffer(b"".join(suffixes[c].to_pylist()), ">u4").astype("u4").reshape(-1, BESIDE) for c in ("after", "before"))
+    hashes = windows(suffixes["head"].to_numpy(), after, before)
+    place = np.flatnonzero(~hashes.mask)
+    return hashes.data.ravel()[place], *np.divmod(place, hashes.shape[1])
+
+
+def matches(suffixes: pa.RecordBatch, row: np.ndarray, n: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+    """Windows of a suffix that follow each other and have the same partner, as one match."""
+    doc, at, until = (suffixes[c].to_numpy() for c in ("doc_id", "at", "until"))
+    other = np.where(low == doc[row], high, low)
+    new = (row[1:] != row[:-1]) | (n[1:] != n[:-1] + 1) | (other[1:] != other[:-1])
+    start, end = np.flatnonzero(np.r_[True, new][: len(row)]), np.flatnonzero(np.r_[new, True][: len(row)])
+    own = row[start]
+    return batch_of(MATCH, doc_id=doc[own], first=at[own] - n[end], last=until[own] - n[start] + MIN_WORDS - 1, other_id=other[start])
+
+
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of suffixes with equal heads, and the windows of heads that other tasks may have."""
-    number = TaskContext.get().partitionId() << 40
-    for batch, cut in whole_heads(batches):
-        doc, at, head = (batch[c].to_numpy() for c in ("doc_id", "at", "head"))
-        after, before = (np.frombuffer(b"".join(batch[c].to_pylist()), ">u4").astype("u4").reshape(len(doc), -1) for c in ("after", "before"))
-        hashes = windows(head, after, before)
-        place = np.flatnonzero(~hashes.mask)
-        value = hashes.data.ravel()[place]
+    """Matches of suffixes with equal heads; of heads that other tasks may have, windows and suffixes."""
+    first_part = TaskContext.get().partitionId() << 40
+    for part, (batch, cut) in enumerate(whole_heads(batches), first_part):
+        value, row, n = windows_of(batch)
         order = np.argsort(value, kind="stable")
-        value, place = value[order], place[order]
-        row, n = np.divmod(place, hashes.shape[1])
-        begin = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
-        sizes, has = np.diff(np.r_[begin, len(value)]), doc[row]
-        low, high = (np.repeat(pick.reduceat(has, begin), sizes) for pick in (np.minimum, np.maximum))
-        elsewhere = np.isin(head, cut)[row]
-
-        # windows of a suffix that follow each other and have the same partner are one match
-        shared = np.flatnonzero((low != high) & ~elsewhere)
-        shared = shared[np.argsort(place[shared])]
-        row_, n_, other = row[shared], n[shared], np.where(low == has, high, low)[shared]
-        new = (row_[1:] != row_[:-1]) | (n_[1:] != n_[:-1] + 1) | (other[1:] != other[:-1])
-        start, end = np.flatnonzero(np.r_[True, new][: len(row_)]), np.flatnonzero(np.r_[new, True][: len(row_)])
-        own = row_[start]
-        yield batch_of(MATCH, doc_id=doc[own], first=at[own] - n_[end], last=at[own] - n_[start] + MIN_WORDS - 1, other_id=other[start])
-
-        # windows that the same suffixes have share a number
-        asked = np.flatnonzero(elsewhere[begin])
-        if len(asked):
-            marks = np.random.default_rng(0).integers(0, 1 << 63, len(doc), np.uint64)
-            _, one, group = np.unique(np.add.reduceat(marks[row], begin)[asked], return_index=True, return_inverse=True)
-            i = begin[asked]
-            yield batch_of(MATCH, number=number + group, window=value[i], n=n[i], low=low[i], high=high[i])
-            i, size = i[one], sizes[asked[one]]
-            ends = np.r_[0, np.cumsum(size)].astype(np.int32)
-            members = row[np.repeat(i - ends[:-1], size) + np.arange(ends[-1])]
-            docs, places = (pa.ListArray.from_arrays(ends, pa.array(x[members])) for x in (doc, at))
-            yield batch_of(MATCH, number=number + np.arange(len(one)), docs=docs, places=places)
-            number += len(one)
+        begin = np.flatnonzero(np.r_[True, np.diff(value[order]) != 0])
+        sizes, has = np.diff(np.r_[begin, len(value)]), batch["doc_id"].to_numpy()[row[order]]
+        low, high = np.empty((2, len(value)), np.int64)
+        low[order], high[order] = (np.repeat(pick.reduceat(has, begin), sizes) for pick in (np.minimum, np.maximum))
+        elsewhere = np.isin(batch["head"].to_numpy(), cut)
+        near = (low != high) & ~elsewhere[row]
+        yield matches(batch, row[near], n[near], low[near], high[near])
+        if elsewhere.any():
+            one = order[begin]
+            one = one[elsewhere[row[one]]]
+            yield batch_of(MATCH, part=np.full(len(one), part), window=value[one], low=low[one], high=high[one])
+            asked = batch.filter(pa.array(elsewhere))
+            yield batch_of(MATCH, part=np.full(len(asked), part), **{c: asked[c] for c in SUFFIX.names})
+
+
+def settle(suffixes: pa.Table, known: pa.Table) -> pa.Table:
+    """Matches of a part's suffixes, given the smallest and largest document of shared windows."""
+    known = known.sort_by("window")
+    window, low, high = (known[c].to_numpy() for c in ("window", "low", "high"))
+    batch = pa.RecordBatch.from_arrays([suffixes[c].combine_chunks() for c in SUFFIX.names], schema=SUFFIX)
+    value, row, n = windows_of(batch)
+    i = np.searchsorted(window, value)
+    found = np.r_[window, 0][i] == value
+    found &= i < len(window)
+    i = i[found]
+    return pa.Table.from_batches([matches(batch, row[found], n[found], low[i], high[i])]).select(["doc_id", "first", "last", "other_id"])
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -197,39 +222,31 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                 words, at, head, reach = suffixes_of(text)
                 kept = repeated(head)
                 at, head = at[kept], head[kept]
-                texts = {c: [x.tobytes() for x in side] for c, side in zip(("after", "before"), around(words, at, reach[:, kept]))}
-                yield batch_of(SUFFIX, doc_id=np.full(len(at), doc_id), at=at, head=head.view(np.int64), **texts)
+                after, before = ([x.tobytes() for x in side] for side in around(words, at, reach[:, kept]))
+                own, until = stretches(at, zip(head.tolist(), after, before))
+                texts = {"after": [after[i] for i in own], "before": [before[i] for i in own]}
+                yield batch_of(SUFFIX, doc_id=np.full(len(own), doc_id), at=at[own], until=until, head=head[own].view(np.int64), **texts)
 
     # dealing rows out by range reads them twice
-    found = written(docs.mapInArrow(suffixes, "doc_id long, at int, head long, after binary, before binary"), "suffixes")
+    found = written(docs.mapInArrow(suffixes, f"doc_id long, {PLACED}"), "suffixes")
     order = ("head", "after", "before", "doc_id")
     ordered = found.repartitionByRange(*order).sortWithinPartitions(*order)
     compared = written(ordered.mapInArrow(compare, MATCHES), "suffix-matches")
-    near = compared.where("doc_id is not null").select("doc_id", "first", "last", "other_id")
+    near = compared.where("first is not null").select("doc_id", "first", "last", "other_id")
     return merged(near.unionByName(equal_windows(compared)))
 
 
 def equal_windows(compared: DataFrame) -> DataFrame:
     """Matches of windows with a head that several tasks have.
 
-    The suffixes stay in the rows of the tasks that found them, so a very common window meets
-    others as one row from each task.
+    A very common window meets others as one row from each part, and each part's suffixes, of
+    which a task holds that many at once anyway, then take what is known of their windows.
     """
-    rows = compared.where("window is not null").select("window", "number", "n", "low", "high")
+    rows = compared.where("window is not null").select("part", "window", "low", "high")
     ends = rows.groupBy("window").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-    # windows of a suffix that follow each other and have the same ends are one match
-    alike = ("number", "low", "high")
-    run = F.col("n") - F.row_number().over(Window.partitionBy(*alike).orderBy("n"))
-    known = rows.select("window", "number", "n").join(ends, "window").withColumn("run", run)
-    known = known.groupBy(*alike, "run").agg(F.min("n").alias("fewest"), F.max("n").alias("most"))
-    suffixes = compared.where("docs is not null").select("number", "docs", "places").join(known, "number")
-    each = suffixes.select("low", "high", "fewest", "most", F.inline(F.arrays_zip("docs", "places")).alias("doc_id", "at"))
-    return each.select(
-        "doc_id",
-        (F.col("at") - F.col("most")).alias("first"),
-        (F.col("at") - F.col("fewest") + MIN_WORDS - 1).alias("last"),
-        F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low")).alias("other_id"),
-    )
+    known = rows.select(F.col("part").alias("asking"), "window").join(ends, "window")
+    suffixes = compared.where("head is not null").select("part", *SUFFIX.names)
+    return suffixes.groupBy("part").cogroup(known.groupBy("asking")).applyInArrow(settle, f"doc_id long, {FOUND}")
 
 
 def merged(found: DataFrame) -> DataFrame:

@@ -105,6 +105,40 @@ def test_every_window_is_tied_to_its_smallest_document(spark):
     assert {(r.doc_id, r.other_id, n) for r in found for n in range(r.first, r.last + 1)} == expected
 
 
+def stored_tables(monkeypatch):
+    """The tables that the operator stores on its way, by their labels."""
+    tables, written = {}, suffix_dedup.written
+    monkeypatch.setattr(suffix_dedup, "written", lambda df, label: tables.setdefault(label, written(df, label)))
+    return tables
+
+
+def test_repetitive_text_is_one_match_and_not_one_at_every_word(spark, monkeypatch):
+    rng, tables = random.Random(6), stored_tables(monkeypatch)
+    texts = {d: words(rng, 5 + d) + ["x", "y"] * 1000 + words(rng, 9) for d in range(4)}
+    docs = spark.createDataFrame([row(d, " ".join(t)) for d, t in texts.items()], SCHEMA)
+    found = {tuple(r)[:4] for r in suffix_dedup.shared_passages(docs).collect()}
+    assert found == {(d, 5 + d, 2004 + d, 0 if d else 3) for d in texts}
+    assert tables["suffixes"].count() < 100
+
+
+def test_copies_with_small_changes_make_few_matches_for_each_suffix(spark, monkeypatch):
+    """Windows of a suffix with the same partner are one match, also where many tasks have them."""
+    rng, tables = random.Random(8), stored_tables(monkeypatch)
+    common = words(rng, 70)
+    texts = {d: [*common] for d in range(2000)}
+    for d in range(10, 1990):
+        texts[d][rng.randrange(70)] = f"own{d}"
+    docs = spark.createDataFrame([row(d, " ".join(t)) for d, t in texts.items()], SCHEMA).repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = suffix_dedup.shared_passages(docs).where("doc_id < 10 or doc_id >= 1990").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {tuple(r)[:4] for r in found} == {(d, 0, 69, 0 if d else 1999) for d in (*range(10), *range(1990, 2000))}
+    matches = suffix_dedup.equal_windows(tables["suffix-matches"]).count()
+    assert 0 < matches < 1.5 * tables["suffixes"].count()
+
+
 def test_parts_end_where_a_head_does(monkeypatch):
     """Only a head with very many suffixes is cut, and then named with each part."""
     monkeypatch.setattr(suffix_dedup, "HELD", 5)
